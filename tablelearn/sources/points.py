@@ -198,10 +198,23 @@ def parse_positional(lines: DataFrame, line_col: str = "line") -> Parsed:
 
 
 def dense_from_sparse(size: Column | str, indices: Column | str, values: Column | str) -> Column:
-    """Array of length ``size`` holding ``values`` at ``indices`` and 0.0 elsewhere."""
+    """Array of length ``size`` holding ``values`` at ``indices`` and 0.0 elsewhere.
+
+    Indices must be strictly ascending, as the parsers guarantee.  The array is
+    built in one linear sweep: before each entry, a run of zeros as long as
+    the gap from the previous index, then the trailing zeros.
+    """
     size = F.col(size) if isinstance(size, str) else size
     indices = F.col(indices) if isinstance(indices, str) else indices
     values = F.col(values) if isinstance(values, str) else values
-    lookup = F.map_from_arrays(indices, values)
-    positions = F.when(size > 0, F.sequence(F.lit(0), size - 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(positions, lambda i: F.coalesce(F.try_element_at(lookup, i), F.lit(0.0)))
+    n = F.size(indices)
+    previous = F.concat(F.array(F.lit(-1)), F.slice(indices, 1, F.greatest(n - 1, F.lit(0))))
+    pieces = F.transform(
+        F.arrays_zip(indices.alias("i"), previous.alias("p"), values.alias("v")),
+        lambda e: F.concat(F.array_repeat(F.lit(0.0), e["i"] - e["p"] - 1), F.array(e["v"])),
+    )
+    last = F.coalesce(F.element_at(F.concat(F.array(F.lit(-1)), indices), -1), F.lit(-1))
+    body = F.flatten(F.concat(pieces, F.array(F.array().cast("array<double>"))))
+    return F.when(n == 0, F.array_repeat(F.lit(0.0), size)).otherwise(
+        F.concat(body, F.array_repeat(F.lit(0.0), size - last - 1))
+    )
