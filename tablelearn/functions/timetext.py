@@ -71,7 +71,7 @@ def hour_of_seconds(secs: str | Column) -> Column:
 
 def timestamp_from_parts(day: str | Column, secs: str | Column) -> Column:
     """Wall-clock ``timestamp_ntz`` of a date plus seconds since midnight."""
-    return F.timestampadd("SECOND", _col(secs), _col(day).cast("timestamp_ntz"))
+    return F.timestamp_add("SECOND", _col(secs), _col(day).cast("timestamp_ntz"))
 
 
 def wall_clock_ts(date_text: str | Column, clock_text: str | Column) -> Column:
