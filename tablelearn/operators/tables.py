@@ -38,8 +38,24 @@ class MergeResult:
     partitions: list = field(default_factory=list)
 
 
-def write_partitions(df: DataFrame, path: str, partition: str) -> None:
-    """Replace exactly the partitions present in ``df``; others stay untouched."""
+# Target rows per written file; a partition value larger than this is
+# spread over several writer tasks.
+ROWS_PER_FILE = 1_000_000
+
+
+def write_partitions(df: DataFrame, path: str, partition: str, rows: int | None = None, parts: int | None = None) -> None:
+    """Replace exactly the partitions present in ``df``; others stay untouched.
+
+    When the row and partition counts are known, rows are first shuffled by
+    (partition value, salt) with as many salts as a partition value needs
+    files of about ``ROWS_PER_FILE`` rows: each value gets a few large files
+    instead of one small file per upstream task, and a very large value is
+    still written by several tasks in parallel.
+    """
+    if rows is not None and parts:
+        salts = max(1, -(-rows // (parts * ROWS_PER_FILE)))
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns if c != partition]), F.lit(salts))
+        df = df.repartition(F.col(partition), salt)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -64,9 +80,10 @@ def merge_latest(
         checkpoint_root(spark)
         batch = batch.checkpoint(eager=True)
         days = [r[0] for r in batch.select(partition).distinct().collect()]
+        rows = batch.count()
         if days:
-            write_partitions(batch, path, partition)
-        return MergeResult(batch.count(), days)
+            write_partitions(batch, path, partition, rows, len(days))
+        return MergeResult(rows, days)
 
     existing = spark.read.parquet(path).select(*columns)
     stored = existing.select(
@@ -88,7 +105,7 @@ def merge_latest(
     affected = existing.where(F.col(partition).isin(days))
     merged = latest_per_key(affected.unionByName(winners.select(*columns)), key, version, columns)
     merged = merged.checkpoint(eager=True)
-    write_partitions(merged, path, partition)
+    write_partitions(merged, path, partition, merged.count(), len(days))
     return MergeResult(winners.count(), days)
 
 

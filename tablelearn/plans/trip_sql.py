@@ -361,3 +361,38 @@ SELECT pair_id, fare_1, fare_2,
   CASE WHEN fare_1 > fare_2 THEN 'trip1' WHEN fare_1 < fare_2 THEN 'trip2' WHEN fare_1 = fare_2 THEN 'equal' END AS higher_fare
 FROM f
 """
+
+# Typed, valid rows reduced to the newest version per trip (ingest, upsert and
+# streaming ingest all end in this table).
+TYPED_LATEST = f"""
+{parsed('trip_records')},
+typed AS (
+  SELECT trip_id, CAST(pd AS TIMESTAMP) + to_seconds(ps) AS pickup_ts, CAST(dd AS TIMESTAMP) + to_seconds(ds) AS dropoff_ts,
+         pd AS pickup_day, distance, fare, tip, ingest_ts
+  FROM p
+  WHERE pd IS NOT NULL AND ps IS NOT NULL AND dd IS NOT NULL AND ds IS NOT NULL
+    AND distance IS NOT NULL AND NOT isnan(distance) AND fare IS NOT NULL AND tip IS NOT NULL AND trip_id IS NOT NULL
+),
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY ingest_ts DESC) AS rn FROM typed) WHERE rn = 1
+)"""
+
+TRIP_INGEST_SQL = f"""
+WITH {TYPED_LATEST}
+SELECT trip_id, pickup_ts, dropoff_ts, pickup_day, distance, fare, tip, ingest_ts FROM latest
+"""
+
+HOURLY_WINDOWS_SQL = f"""
+WITH {TYPED_LATEST}
+SELECT date_trunc('hour', pickup_ts) AS window_start, date_trunc('hour', pickup_ts) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS trip_count, sum(fare) AS fare_total
+FROM latest GROUP BY 1, 2
+"""
+
+TRIPS_CSV_SCAN_SQL = """
+SELECT trip_id, NULLIF(pickup_date, '') AS pickup_date, NULLIF(pickup_time, '') AS pickup_time,
+       NULLIF(dropoff_date, '') AS dropoff_date, NULLIF(dropoff_time, '') AS dropoff_time,
+       distance, fare, tip, ingest_ts
+FROM trip_records
+"""

@@ -79,7 +79,7 @@ def _libsvm_entries(lines: DataFrame, line_col: str, num_features: int | None) -
     tok = _tokenize(lines, line_col)
     df = tok.select(
         "line_id",
-        F.col("tok")[0].alias("label_tok"),
+        F.try_element_at("tok", F.lit(1)).alias("label_tok"),
         F.slice("tok", 2, F.greatest(F.size("tok") - 1, F.lit(0))).alias("ent"),
     ).withColumns(
         {
@@ -178,7 +178,7 @@ def parse_dense(lines: DataFrame, line_col: str = "line", width: int = 16, comma
     return _split(
         df,
         reason,
-        [F.col("line_id"), F.col("num")[0].alias("label"), F.slice("num", 2, width).alias("features")],
+        [F.col("line_id"), F.try_element_at("num", F.lit(1)).alias("label"), F.slice("num", 2, width).alias("features")],
     )
 
 
