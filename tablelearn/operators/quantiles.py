@@ -4,18 +4,17 @@ The exact quantile q_p of n values is the value at 1-based position
 ``max(1, ceil(p * n))`` in ascending order: the smallest v such that at least
 a share p of the values are <= v.  It is always a data value.
 
-Exact quantiles are found in three distributed passes instead of holding
-every distinct value in one aggregation buffer:
-
-1. one aggregate gives n and an approximate bracket [lo, hi] per target from
-   ``percentile_approx`` (rank error about n / accuracy on each side);
-2. one aggregate counts the values below each bracket;
-3. only the values inside a bracket (about 6 n / accuracy rows per target)
-   are grouped by value and ranked with a window partitioned by target.
-
-If a bracket misses its target (it cannot under the sketch's guarantee, but
-the check is cheap) that target is redone over its whole column.  Results
-are small, driver-sized dictionaries keyed by (column, p).
+Exact quantiles never hold every distinct value in one buffer.  Each target
+(column, p) keeps a bracket [lo, hi] known to contain its answer, starting
+with the whole column.  One aggregate pass per round computes, for every
+open target at once, how many values fall below and inside its bracket, an
+approximate count of distinct values inside, and ``percentile_approx`` of
+the values inside at the target's relative position; the bracket then
+shrinks to the approximate answer plus or minus a few rank errors, a factor
+of about ``accuracy / 6`` per round.  Once a bracket holds at most
+``COLLECT_LIMIT`` distinct values, its values are grouped (a value repeated
+in a third of all rows is one row) and the answer is read off exactly on the
+driver.  Results are small dictionaries keyed by (column, p).
 """
 
 from __future__ import annotations
@@ -24,13 +23,14 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 DEFAULT_PROBABILITIES = (0.01, 0.25, 0.5, 0.75, 0.99)
 BRACKET_ACCURACY = 10000
+# Largest number of distinct bracket values grouped and resolved on the driver.
+COLLECT_LIMIT = 100_000
+MAX_ROUNDS = 8
 
 
 def target_position(p: float, n: int) -> int:
@@ -49,15 +49,28 @@ def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _target_schema() -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("tid", T.IntegerType()),
-            T.StructField("column_name", T.StringType()),
-            T.StructField("lo", T.DoubleType()),
-            T.StructField("hi", T.DoubleType()),
-        ]
-    )
+class _Target:
+    def __init__(self, tid: int, column: str, p: float):
+        self.tid, self.column, self.p = tid, column, p
+        self.lo: float | None = None
+        self.hi: float | None = None
+        self.n = 0
+        self.position = 0
+        self.answer: float | None = None
+        self.done = False
+
+    def inside(self) -> Column:
+        cond = F.col("column_name") == F.lit(self.column)
+        if self.lo is not None:
+            cond = cond & (F.col("value") >= F.lit(self.lo))
+        if self.hi is not None:
+            cond = cond & (F.col("value") <= F.lit(self.hi))
+        return cond
+
+    def below(self) -> Column:
+        if self.lo is None:
+            return F.lit(False)
+        return (F.col("column_name") == F.lit(self.column)) & (F.col("value") < F.lit(self.lo))
 
 
 def exact_quantiles(
@@ -67,80 +80,90 @@ def exact_quantiles(
     accuracy: int = BRACKET_ACCURACY,
 ) -> dict[tuple[str, float], float | None]:
     """Exact q_p for every (column, p); None when the column has no values."""
-    spark = df.sparkSession
     columns = list(columns)
     probs = [float(p) for p in probabilities]
     values = _long_values(df, columns)
-
+    targets = [_Target(i, c, p) for i, (c, p) in enumerate((c, p) for c in columns for p in probs)]
     eps = 3.0 / accuracy
-    bracket_probs = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-eps, eps)})
-    stats = {
-        r["column_name"]: r
-        for r in values.groupBy("column_name")
-        .agg(
-            F.count("*").alias("n"),
-            F.percentile_approx("value", bracket_probs, accuracy).alias("qs"),
-        )
-        .collect()
-    }
-    result: dict[tuple[str, float], float | None] = {}
-    targets = []  # (tid, column, p, t, lo, hi)
-    for c in columns:
-        if c not in stats:
-            for p in probs:
-                result[(c, p)] = None
-            continue
-        n = stats[c]["n"]
-        qs = dict(zip(bracket_probs, stats[c]["qs"]))
-        for p in probs:
-            lo = qs[min(1.0, max(0.0, p - eps))]
-            hi = qs[min(1.0, max(0.0, p + eps))]
-            targets.append([len(targets), c, p, target_position(p, n), lo, hi])
-
-    pending = targets
-    for attempt in range(2):
-        if not pending:
+    for _ in range(MAX_ROUNDS):
+        open_targets = [t for t in targets if not t.done]
+        if not open_targets:
             break
-        found = _refine(spark, values, pending)
-        missing = []
-        for tid, c, p, t, lo, hi in pending:
-            if tid in found:
-                result[(c, p)] = found[tid]
+        aggs = []
+        for t in open_targets:
+            inside = t.inside()
+            aggs += [
+                F.count_if(inside).alias(f"in{t.tid}"),
+                F.count_if(t.below()).alias(f"be{t.tid}"),
+                F.approx_count_distinct(F.when(inside, F.col("value"))).alias(f"nd{t.tid}"),
+            ]
+        row = values.agg(*aggs).first()
+        to_collect = []
+        to_narrow = []
+        for t in open_targets:
+            count_in, below = row[f"in{t.tid}"], row[f"be{t.tid}"]
+            if t.lo is None and t.hi is None:
+                t.n = count_in
+                if t.n == 0:
+                    t.done = True
+                    continue
+                t.position = target_position(t.p, t.n)
+            rank = t.position - below
+            if not (0 < rank <= count_in):
+                # The bracket missed (it cannot under the sketch's bound); reopen it.
+                t.lo = t.hi = None
+                continue
+            t.rank = rank
+            t.count_in = count_in
+            if row[f"nd{t.tid}"] <= COLLECT_LIMIT:
+                to_collect.append(t)
             else:
-                missing.append([tid, c, p, t, -math.inf, math.inf])
-        pending = missing
-    for tid, c, p, *_ in pending:
-        result[(c, p)] = None
-    return result
-
-
-def _refine(spark: SparkSession, values: DataFrame, targets: list) -> dict[int, float]:
-    # Values below each bracket: one pass, one conditional counter per target.
-    below_aggs = [
-        F.count_if((F.col("column_name") == F.lit(c)) & (F.col("value") < F.lit(float(lo)))).alias(f"b{tid}")
-        for tid, c, _p, _t, lo, _hi in targets
-    ]
-    below_row = values.agg(*below_aggs).first()
-    # Position of each target inside its bracket.
-    tdf = spark.createDataFrame(
-        [(tid, c, float(lo), float(hi), int(t - below_row[f"b{tid}"])) for tid, c, _p, t, lo, hi in targets],
-        _target_schema().add("need", T.LongType()),
-    )
-    # Values inside each bracket, ranked per target.
-    inside = (
-        values.join(F.broadcast(tdf), "column_name")
-        .where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-        .groupBy("tid", "need", "value")
+                to_narrow.append(t)
+        if to_collect:
+            _resolve(values, to_collect)
+        if to_narrow:
+            sketches = []
+            for t in to_narrow:
+                rel = t.rank / t.count_in
+                probs_t = [max(0.0, rel - eps), min(1.0, rel + eps)]
+                sketches.append(
+                    F.percentile_approx(F.when(t.inside(), F.col("value")), probs_t, accuracy).alias(f"q{t.tid}")
+                )
+            qrow = values.agg(*sketches).first()
+            for t in to_narrow:
+                lo, hi = qrow[f"q{t.tid}"]
+                if lo is not None and (t.lo is None or lo >= t.lo):
+                    t.lo = lo
+                if hi is not None and (t.hi is None or hi <= t.hi):
+                    t.hi = hi
+    for t in targets:
+        if not t.done:
+            raise RuntimeError(f"quantile of {t.column} at {t.p} did not converge")
+    return {(t.column, t.p): t.answer for t in targets}
+
+
+def _resolve(values: DataFrame, targets: list[_Target]) -> None:
+    """Group each bracket's values and read the answer at the target's rank."""
+    tagged = F.array(*[F.when(t.inside(), F.lit(t.tid)) for t in targets])
+    grouped = (
+        values.select(F.explode(F.filter(tagged, lambda x: x.isNotNull())).alias("tid"), "value")
+        .groupBy("tid", "value")
         .agg(F.count("*").alias("cnt"))
-    )
-    w = Window.partitionBy("tid").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.withColumn("cum", F.sum("cnt").over(w))
-    hits = (
-        ranked.where((F.col("cum") >= F.col("need")) & (F.col("cum") - F.col("cnt") < F.col("need")) & (F.col("need") >= 1))
-        .select("tid", "value")
         .collect()
     )
-    return {r["tid"]: r["value"] for r in hits}
+    by_target: dict[int, list[tuple[float, int]]] = {}
+    for r in grouped:
+        by_target.setdefault(r["tid"], []).append((r["value"], r["cnt"]))
+    for t in targets:
+        cum = 0
+        for value, cnt in sorted(by_target.get(t.tid, [])):
+            cum += cnt
+            if cum >= t.rank:
+                t.answer = value
+                t.done = True
+                break
+        if not t.done:
+            t.lo = t.hi = None
 
 
 def approx_quantiles(
