@@ -204,8 +204,16 @@ def trip_projection(
 
 
 def head_trips(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
-    """The n current trips with the smallest trip_id, in trip_id order."""
-    return current_trips(spark, base_dir).orderBy("trip_id").limit(n)
+    """The n current trips with the smallest trip_id, in trip_id order.
+
+    The n smallest ids come from a one-column distinct and a bounded top-n;
+    only the delivered rows of those n trips are then reduced to their
+    newest version, so full rows of other trips are never shuffled.
+    """
+    raw = raw_trips(spark, base_dir)
+    first_ids = raw.select("trip_id").distinct().orderBy("trip_id").limit(n)
+    rows = raw.join(F.broadcast(first_ids), "trip_id", "left_semi")
+    return trips.current_trips(rows).orderBy("trip_id")
 
 
 def trip_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -28,6 +28,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to storage shared by all executors")
         configured = tempfile.mkdtemp(prefix="tablelearn-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
