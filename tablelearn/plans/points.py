@@ -179,13 +179,15 @@ def svm_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _dense_task(spark: SparkSession, base_dir: str, fit) -> DataFrame:
     data = dense_points_parse(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    n = data.count()
-    if n == 0:
-        return spark.createDataFrame([(0, None, None)], "rows long, training_error double, weights array<double>")
-    model = fit(data)
-    scored = classify(data, model)
-    err = scored.agg(F.avg((F.col("prediction") != F.col("label")).cast("double"))).first()[0]
-    data.unpersist()
+    try:
+        n = data.count()
+        if n == 0:
+            return spark.createDataFrame([(0, None, None)], "rows long, training_error double, weights array<double>")
+        model = fit(data)
+        scored = classify(data, model)
+        err = scored.agg(F.avg((F.col("prediction") != F.col("label")).cast("double"))).first()[0]
+    finally:
+        data.unpersist()
     return spark.createDataFrame([(n, err, model.weights)], "rows long, training_error double, weights array<double>")
 
 

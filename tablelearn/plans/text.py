@@ -65,8 +65,11 @@ def text_vocabulary(spark: SparkSession, base_dir: str, size: int = DEFAULT_VOCA
 
 def text_count_vectors(spark: SparkSession, base_dir: str, size: int = DEFAULT_VOCABULARY) -> DataFrame:
     """Sparse term counts of every line over the capped vocabulary."""
-    tokens = line_tokens(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    vocab = T.vocabulary(tokens, "line_id", size).persist(StorageLevel.MEMORY_AND_DISK)
+    tokens = line_tokens(spark, base_dir)
+    # The capped vocabulary is at most ``size`` rows; it is fixed once and
+    # joined to the tokens as a small broadcast table.
+    vocab_rows = [tuple(r) for r in T.vocabulary(tokens, "line_id", size).collect()]
+    vocab = spark.createDataFrame(vocab_rows, "term_index int, term string, total_count long, doc_count long")
     return T.count_vectors(tokens, "line_id", vocab)
 
 
@@ -76,12 +79,13 @@ def text_topic_task(
 ) -> DataFrame:
     """Topic mixture of every line under an LDA model of the lines, with the
     leading words of each line's dominant topic."""
-    tokens = line_tokens(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    tokens = line_tokens(spark, base_dir)
     vocab_rows = T.vocabulary(tokens, "line_id", size).orderBy("term_index").collect()
     terms = [r["term"] for r in vocab_rows]
     vectors = T.vectors_from_tokens(tokens, terms).persist(StorageLevel.MEMORY_AND_DISK)
     fit = T.fit_lda(vectors, k, max_iter=max_iter, seed=seed)
     topics = T.describe_topics(fit, top_words).collect()
+    vectors.unpersist()
     words = {r["topic"]: [terms[i] for i in r["term_indices"]] for r in topics}
     word_map = F.create_map(
         *[x for t in sorted(words) for x in (F.lit(t), F.array(*[F.lit(w) for w in words[t]]))]
