@@ -38,24 +38,28 @@ class MergeResult:
     partitions: list = field(default_factory=list)
 
 
-# Target rows per written file; a partition value larger than this is
-# spread over several writer tasks.
+# Target rows per written file; a partition value with more rows than this
+# is written by several tasks, in proportion to its own size.
 ROWS_PER_FILE = 1_000_000
 
 
-def write_partitions(df: DataFrame, path: str, partition: str, rows: int | None = None, parts: int | None = None) -> None:
+def write_partitions(df: DataFrame, path: str, partition: str, sized: bool = False) -> None:
     """Replace exactly the partitions present in ``df``; others stay untouched.
 
-    When the row and partition counts are known, rows are first shuffled by
-    (partition value, salt) with as many salts as a partition value needs
-    files of about ``ROWS_PER_FILE`` rows: each value gets a few large files
-    instead of one small file per upstream task, and a very large value is
-    still written by several tasks in parallel.
+    With ``sized``, rows are first shuffled by (partition value, salt), where
+    each value gets as many salts as it needs files of about
+    ``ROWS_PER_FILE`` rows.  The salt counts come from one small aggregate
+    (a row per partition value), so a value holding a third of all rows is
+    still written by many tasks, and a small value by one.
     """
-    if rows is not None and parts:
-        salts = max(1, -(-rows // (parts * ROWS_PER_FILE)))
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns if c != partition]), F.lit(salts))
-        df = df.repartition(F.col(partition), salt)
+    if sized:
+        counts = df.groupBy(partition).agg(F.count("*").alias("n")).collect()
+        salts = {r[partition]: max(1, -(-r["n"] // ROWS_PER_FILE)) for r in counts}
+        if salts:
+            per_value = F.create_map(*[x for k, v in salts.items() for x in (F.lit(k), F.lit(v))])
+            others = [F.col(c) for c in df.columns if c != partition]
+            salt = F.pmod(F.xxhash64(*others), F.coalesce(F.element_at(per_value, F.col(partition)), F.lit(1)))
+            df = df.repartition(F.col(partition), salt)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -82,7 +86,7 @@ def merge_latest(
         days = [r[0] for r in batch.select(partition).distinct().collect()]
         rows = batch.count()
         if days:
-            write_partitions(batch, path, partition, rows, len(days))
+            write_partitions(batch, path, partition, sized=True)
         return MergeResult(rows, days)
 
     existing = spark.read.parquet(path).select(*columns)
@@ -105,10 +109,10 @@ def merge_latest(
     affected = existing.where(F.col(partition).isin(days))
     merged = latest_per_key(affected.unionByName(winners.select(*columns)), key, version, columns)
     merged = merged.checkpoint(eager=True)
-    write_partitions(merged, path, partition, merged.count(), len(days))
+    write_partitions(merged, path, partition, sized=True)
     return MergeResult(winners.count(), days)
 
 
 def write_batch_partition(df: DataFrame, path: str, label: str, column: str = "batch") -> None:
     """Write ``df`` as the partition ``column=label``, replacing an earlier write of the same label."""
-    write_partitions(df.withColumn(column, F.lit(str(label))), path, column)
+    write_partitions(df.withColumn(column, F.lit(str(label))), path, column, sized=True)

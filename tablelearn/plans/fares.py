@@ -182,3 +182,17 @@ def fare_fraction_sweep(spark: SparkSession, base_dir: str, fractions=SWEEP_FRAC
     return spark.createDataFrame(
         rows, "fraction double, model string, sample_rows long, train_rows long, test_rows long, rmse double, r2 double"
     )
+
+
+def fare_model_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Signed, unscaled weights of both fitted fare models, one row per term.
+
+    The intercept is reported as the term ``intercept``; features follow in
+    model order.
+    """
+    fm = fit_fare_models(spark, base_dir)
+    rows = []
+    for model in (fm.m1, fm.m2):
+        rows.append((model.name, "intercept", model.intercept))
+        rows += [(model.name, f, w) for f, w in zip(model.features, model.coefficients)]
+    return spark.createDataFrame(rows, "model string, term string, coefficient double")

@@ -396,3 +396,22 @@ SELECT trip_id, NULLIF(pickup_date, '') AS pickup_date, NULLIF(pickup_time, '')
        distance, fare, tip, ingest_ts
 FROM trip_records
 """
+
+FARE_MODEL_COEFFICIENTS_SQL = f"""
+WITH {CURRENT}, {CLEANING}, {parsed('clean')},
+sp1 AS (SELECT *, CASE WHEN {SPLIT_HASH} < 0.8 THEN 'train' ELSE 'test' END AS split FROM clean),
+m1 AS (SELECT regr_intercept(fare, distance) AS b1, regr_slope(fare, distance) AS w1 FROM sp1 WHERE split = 'train'),
+sp AS (SELECT distance, ({DURATION}) / 60.0 AS duration, fare FROM p
+       WHERE ({DURATION}) IS NOT NULL AND {SPLIT_HASH} < 0.8),
+c AS (SELECT avg(distance) AS mx, avg(duration) AS mt, avg(fare) AS my,
+             covar_pop(distance, distance) AS sxx, covar_pop(distance, duration) AS sxt, covar_pop(duration, duration) AS stt,
+             covar_pop(distance, fare) AS sxy, covar_pop(duration, fare) AS sty FROM sp),
+m2 AS (SELECT wx, wt, my - wx * mx - wt * mt AS b2 FROM (
+  SELECT (stt * sxy - sxt * sty) / (sxx * stt - sxt * sxt) AS wx, (sxx * sty - sxt * sxy) / (sxx * stt - sxt * sxt) AS wt,
+         mx, mt, my FROM c))
+SELECT 'm1' AS model, 'intercept' AS term, b1 AS coefficient FROM m1
+UNION ALL SELECT 'm1', 'distance', w1 FROM m1
+UNION ALL SELECT 'm2', 'intercept', b2 FROM m2
+UNION ALL SELECT 'm2', 'distance', wx FROM m2
+UNION ALL SELECT 'm2', 'duration', wt FROM m2
+"""

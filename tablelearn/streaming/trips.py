@@ -53,7 +53,7 @@ def refresh_windows(spark: SparkSession, table_path: str, windows_path: str, day
     if not days:
         return
     trips = read_trip_table(spark, table_path).where(F.col("pickup_day").isin(days))
-    write_partitions(hourly_windows(trips), windows_path, WINDOW_PARTITION)
+    write_partitions(hourly_windows(trips), windows_path, WINDOW_PARTITION, sized=True)
 
 
 def read_windows(spark: SparkSession, windows_path: str) -> DataFrame:

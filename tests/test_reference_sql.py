@@ -37,6 +37,7 @@ CASES = {
     "fare_model_distance_duration": (fares.fare_model_distance_duration, trip_sql.FARE_MODEL_DISTANCE_DURATION_SQL),
     "fare_scenario_prices": (fares.fare_scenario_prices, trip_sql.FARE_SCENARIO_PRICES_SQL),
     "fare_pair_compare": (fares.fare_pair_compare, trip_sql.FARE_PAIR_COMPARE_SQL),
+    "fare_model_coefficients": (fares.fare_model_coefficients, trip_sql.FARE_MODEL_COEFFICIENTS_SQL),
     "libsvm_parse": (points.libsvm_parse, point_sql.LIBSVM_PARSE_SQL),
     "libsvm_dense_vectors": (points.libsvm_dense_vectors, point_sql.LIBSVM_DENSE_VECTORS_SQL),
     "term_counts_parse": (points.term_counts_parse, point_sql.TERM_COUNTS_PARSE_SQL),
