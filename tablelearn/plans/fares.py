@@ -19,7 +19,7 @@ from ..operators.linear import LinearModel, Moments, errors_from_moments, fit_fr
 from ..operators.metrics import regression_metrics_many
 from ..operators.sampling import sample_hash, split_label
 from ..sources.tables import read_table
-from .trips import clean_trips
+from .trips import TEXT_TIMES, clean_columns
 
 M1_FEATURES = ["distance"]
 M2_FEATURES = ["distance", "duration"]
@@ -34,7 +34,7 @@ MODEL_COLUMNS = (
 def model_input(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned trips with duration and split, narrowed to what the models read."""
     return (
-        trips.with_duration(clean_trips(spark, base_dir))
+        trips.with_duration(clean_columns(spark, base_dir, TEXT_TIMES))
         .select("trip_id", "distance", "duration", "fare", split_label("trip_id").alias("split"))
     )
 
@@ -104,7 +104,7 @@ def fare_score_trips(
     """Prediction and residual per cleaned trip under a given linear fare model."""
     model = LinearModel("given", M2_FEATURES, intercept, [w_distance, w_duration], 0)
     pred = model.prediction()
-    return trips.with_duration(clean_trips(spark, base_dir)).select(
+    return trips.with_duration(clean_columns(spark, base_dir, TEXT_TIMES)).select(
         "trip_id", pred.alias("prediction"), (F.col("fare") - pred).alias("residual")
     )
 

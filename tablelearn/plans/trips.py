@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions import timetext as tt
 from ..operators import cleaning, trips
 from ..operators.cleaning import present
+from ..operators.dedup import latest_per_key
 from ..operators.quantiles import DEFAULT_PROBABILITIES, approx_quantiles, exact_quantiles, quantile_frame
 from ..operators.sampling import sample_by_key, split_label
 from ..sources.tables import read_table
@@ -34,40 +35,60 @@ def current_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     return trips.current_trips(raw_trips(spark, base_dir))
 
 
+def current_columns(spark: SparkSession, base_dir: str, columns: Sequence[str]) -> DataFrame:
+    """Newest version of each trip with only ``columns`` (plus trip_id and ingest_ts).
+
+    The columns are chosen before the shuffle that picks the newest version,
+    so a job moves only what it reads.
+    """
+    keep = ["trip_id", "ingest_ts"] + [c for c in columns if c not in ("trip_id", "ingest_ts")]
+    return latest_per_key(raw_trips(spark, base_dir).select(*keep), "trip_id", "ingest_ts")
+
+
+def current_measures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest version of each trip, narrowed to its key and measures before the shuffle."""
+    return current_columns(spark, base_dir, MEASURES)
+
+
+def clean_columns(spark: SparkSession, base_dir: str, columns: Sequence[str]) -> DataFrame:
+    """Cleaned trips with only ``columns`` and the measures."""
+    cols = list(dict.fromkeys(list(columns) + list(MEASURES)))
+    return cleaning_plan(spark, base_dir).apply(current_columns(spark, base_dir, cols))
+
+
+TEXT_TIMES = ("pickup_date", "pickup_time", "dropoff_date", "dropoff_time")
+
+
 def cleaning_plan(spark: SparkSession, base_dir: str) -> cleaning.CleaningPlan:
-    return cleaning.plan_cleaning(current_trips(spark, base_dir))
+    """Thresholds of the three cleaning stages, from the trips' measures only."""
+    return cleaning.plan_cleaning(current_measures(spark, base_dir))
 
 
 def clean_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current trips without negative money, fares above the 99th percentile,
     or distance, tip or fare outside 1.5 interquartile ranges."""
-    cur = current_trips(spark, base_dir)
-    return cleaning.plan_cleaning(cur).apply(cur)
+    return cleaning_plan(spark, base_dir).apply(current_trips(spark, base_dir))
 
 
 def clean_trips_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows left after each cleaning stage and the fences that stage used."""
-    cur = current_trips(spark, base_dir)
+    cur = current_measures(spark, base_dir)
     plan = cleaning.plan_cleaning(cur)
     return cleaning.stage_counts(cur.select(*MEASURES), plan)
 
 
 def trip_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Date-time text, duration, pickup hour, time-of-day bucket and hour labels."""
-    return trips.trip_feature_columns(current_trips(spark, base_dir)).select(
+    return trips.trip_feature_columns(current_columns(spark, base_dir, TEXT_TIMES)).select(
         "trip_id", "pickup_datetime", "dropoff_datetime", "duration", "pickup_hour",
         "time_of_day", "pickup_period", "next_hour_period",
     )
 
 
-def _clean_with_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return trips.trip_feature_columns(clean_trips(spark, base_dir))
-
-
 def hourly_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned trips per pickup hour with its start and end labels, in clock order."""
     hourly = (
-        clean_trips(spark, base_dir)
+        clean_columns(spark, base_dir, ["pickup_time"])
         .select(tt.clock_hour("pickup_time").alias("pickup_hour"))
         .where(F.col("pickup_hour").isNotNull())
         .groupBy("pickup_hour")
@@ -88,7 +109,7 @@ def peak_hour(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def trip_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Record count and average fare, tip and distance of cleaned trips."""
-    return clean_trips(spark, base_dir).agg(
+    return clean_columns(spark, base_dir, []).agg(
         F.count("*").alias("total_records"),
         F.avg("fare").alias("average_fare"),
         F.avg("tip").alias("average_tip"),
@@ -99,7 +120,7 @@ def trip_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def trips_by_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trips per ISO weekday of pickup, distinct pickup dates and trips per date."""
     days = (
-        current_trips(spark, base_dir)
+        current_columns(spark, base_dir, ["pickup_date"])
         .select(tt.parse_date_text("pickup_date").alias("d"))
         .where(F.col("d").isNotNull())
     )
@@ -116,7 +137,7 @@ def trips_by_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
 def demand_by_time_of_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned trips, average fare and tip per time-of-day bucket (NULL bucket kept)."""
     return (
-        clean_trips(spark, base_dir)
+        clean_columns(spark, base_dir, ["pickup_time"])
         .withColumn("time_of_day", tt.time_of_day(tt.clock_hour("pickup_time")))
         .groupBy("time_of_day")
         .agg(F.count("*").alias("trip_count"), F.avg("fare").alias("avg_fare"), F.avg("tip").alias("avg_tip"))
@@ -125,7 +146,7 @@ def demand_by_time_of_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def describe_trip_columns(spark: SparkSession, base_dir: str, columns: Sequence[str] = MEASURES) -> DataFrame:
     """Typed count, mean, sample deviation, min and max per column (NULL/NaN left out)."""
-    cur = current_trips(spark, base_dir)
+    cur = current_columns(spark, base_dir, columns)
     aggs = []
     for c in columns:
         v = F.when(present(c), F.col(c))
@@ -244,7 +265,7 @@ def trip_quantiles(
     spark: SparkSession, base_dir: str, columns: Sequence[str] = MEASURES, probabilities: Sequence[float] = DEFAULT_PROBABILITIES
 ) -> DataFrame:
     """Exact quantiles (data values) of current trip measures."""
-    cur = current_trips(spark, base_dir).select(*columns)
+    cur = current_columns(spark, base_dir, columns).select(*columns)
     return quantile_frame(spark, exact_quantiles(cur, columns, probabilities), columns, probabilities)
 
 
@@ -256,13 +277,13 @@ def trip_quantiles_approx(
     relative_error: float = 0.01,
 ) -> DataFrame:
     """Single-pass approximate quantiles with rank error at most relative_error * n."""
-    cur = current_trips(spark, base_dir).select(*columns)
+    cur = current_columns(spark, base_dir, columns).select(*columns)
     return quantile_frame(spark, approx_quantiles(cur, columns, probabilities, relative_error), columns, probabilities)
 
 
 def trip_fill_missing(spark: SparkSession, base_dir: str, columns: Sequence[str] = MEASURES) -> DataFrame:
     """NULL/NaN measures replaced by the column mean of current trips."""
-    cur = current_trips(spark, base_dir)
+    cur = current_columns(spark, base_dir, columns)
     means = cur.agg(*[F.avg(F.when(present(c), F.col(c))).alias(c) for c in columns]).first()
     filled = F.lit(0)
     out = []
@@ -276,7 +297,7 @@ def trip_fill_missing(spark: SparkSession, base_dir: str, columns: Sequence[str]
 
 
 def _clean_with_duration(spark: SparkSession, base_dir: str) -> DataFrame:
-    return trips.with_duration(clean_trips(spark, base_dir)).where(F.col("duration").isNotNull())
+    return trips.with_duration(clean_columns(spark, base_dir, TEXT_TIMES)).where(F.col("duration").isNotNull())
 
 
 def trip_scale_features(spark: SparkSession, base_dir: str, columns: Sequence[str] = ("distance", "duration")) -> DataFrame:
@@ -298,7 +319,7 @@ def trip_assemble_features(
     spark: SparkSession, base_dir: str, features: Sequence[str] = ("distance", "duration"), label: str = "fare"
 ) -> DataFrame:
     """Ordered feature array and label of cleaned trips with all features present."""
-    df = trips.with_duration(clean_trips(spark, base_dir))
+    df = trips.with_duration(clean_columns(spark, base_dir, TEXT_TIMES))
     keep = F.lit(True)
     for c in features:
         keep = keep & present(c)
