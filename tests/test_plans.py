@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablelearn.operators.dedup import latest_per_key
 from tablelearn.plans import points, runs, text, trips
