@@ -176,3 +176,17 @@ si AS (SELECT CASE WHEN n_own <= 1 THEN 0.0 WHEN a = 0 AND b = 0 THEN 0.0 ELSE (
 SELECT (SELECT count(*) FROM best) AS points, CAST((SELECT count(*) FROM sizes) AS INT) AS clusters,
   CASE WHEN (SELECT count(*) FROM sizes) < 2 THEN NULL ELSE (SELECT avg(s) FROM si) END AS silhouette
 """
+
+LIBSVM_QUARANTINE_SQL = f"""
+WITH {_tokens('libsvm_points')},
+e AS (SELECT line_id, tok[1] AS label_tok, tok[2:] AS ent FROM tok),
+v AS (SELECT line_id, label_tok, ent, list_transform(ent, lambda x: TRY_CAST(split_part(x, ':', 1) AS INT)) AS idx FROM e),
+r AS (
+  SELECT line_id,
+    CASE WHEN NOT regexp_full_match(label_tok, '{NUMBER}') THEN 'bad_label'
+         WHEN NOT coalesce(list_bool_and(list_transform(ent, lambda x: regexp_full_match(x, '[0-9]+:{NUMBER}'))), true) THEN 'bad_entry'
+         WHEN NOT coalesce(list_bool_and(list_transform(idx, lambda i: i IS NOT NULL AND i >= 1)), true) THEN 'index_below_one'
+         WHEN idx <> list_sort(list_distinct(idx)) THEN 'not_ascending' END AS reason
+  FROM v)
+SELECT line_id, reason FROM r WHERE reason IS NOT NULL
+"""

@@ -415,3 +415,32 @@ UNION ALL SELECT 'm2', 'intercept', b2 FROM m2
 UNION ALL SELECT 'm2', 'distance', wx FROM m2
 UNION ALL SELECT 'm2', 'duration', wt FROM m2
 """
+
+FRACTIONS = ", ".join(f"({i / 10:.1f})" for i in range(1, 11))
+
+FARE_FRACTION_SWEEP_SQL = f"""
+WITH {CURRENT}, {CLEANING}, {parsed('clean')},
+d AS (SELECT distance, ({DURATION}) / 60.0 AS duration, fare, {SAMPLE_HASH} AS hs, {SPLIT_HASH} AS hp
+      FROM p WHERE ({DURATION}) IS NOT NULL),
+fr AS (SELECT * FROM (VALUES {FRACTIONS}) f(fraction)),
+x AS (SELECT fraction, d.* FROM fr JOIN d ON d.hs < fr.fraction),
+sizes AS (SELECT fraction, count(*) AS sample_rows, count(*) FILTER (WHERE hp < 0.8) AS train_rows,
+                 count(*) FILTER (WHERE hp >= 0.8) AS test_rows FROM x GROUP BY fraction),
+m1 AS (SELECT fraction, regr_intercept(fare, distance) AS b1, regr_slope(fare, distance) AS w1 FROM x WHERE hp < 0.8 GROUP BY fraction),
+c AS (SELECT fraction, avg(distance) AS mx, avg(duration) AS mt, avg(fare) AS my,
+             covar_pop(distance, distance) AS sxx, covar_pop(distance, duration) AS sxt, covar_pop(duration, duration) AS stt,
+             covar_pop(distance, fare) AS sxy, covar_pop(duration, fare) AS sty FROM x WHERE hp < 0.8 GROUP BY fraction),
+m2 AS (SELECT fraction, wx, wt, my - wx * mx - wt * mt AS b2 FROM (
+  SELECT fraction, (stt * sxy - sxt * sty) / (sxx * stt - sxt * sxt) AS wx, (sxx * sty - sxt * sxy) / (sxx * stt - sxt * sxt) AS wt,
+         mx, mt, my FROM c)),
+e AS (SELECT x.fraction, avg((fare - b1 - w1 * distance) ^ 2) AS mse1,
+             avg((fare - b2 - wx * distance - wt * duration) ^ 2) AS mse2, var_pop(fare) AS vy
+      FROM x JOIN m1 USING (fraction) JOIN m2 USING (fraction) WHERE hp >= 0.8 GROUP BY x.fraction)
+SELECT CAST(s.fraction AS DOUBLE) AS fraction, 'm1' AS model, sample_rows, train_rows, test_rows,
+       sqrt(mse1) AS rmse, CASE WHEN vy > 0 THEN 1 - mse1 / vy END AS r2
+FROM sizes s LEFT JOIN e USING (fraction)
+UNION ALL
+SELECT CAST(s.fraction AS DOUBLE), 'm2', sample_rows, train_rows, test_rows,
+       sqrt(mse2), CASE WHEN vy > 0 THEN 1 - mse2 / vy END
+FROM sizes s LEFT JOIN e USING (fraction)
+"""

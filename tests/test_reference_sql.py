@@ -38,6 +38,8 @@ CASES = {
     "fare_scenario_prices": (fares.fare_scenario_prices, trip_sql.FARE_SCENARIO_PRICES_SQL),
     "fare_pair_compare": (fares.fare_pair_compare, trip_sql.FARE_PAIR_COMPARE_SQL),
     "fare_model_coefficients": (fares.fare_model_coefficients, trip_sql.FARE_MODEL_COEFFICIENTS_SQL),
+    "fare_fraction_sweep": (fares.fare_fraction_sweep, trip_sql.FARE_FRACTION_SWEEP_SQL),
+    "libsvm_quarantine": (points.libsvm_quarantine, point_sql.LIBSVM_QUARANTINE_SQL),
     "libsvm_parse": (points.libsvm_parse, point_sql.LIBSVM_PARSE_SQL),
     "libsvm_dense_vectors": (points.libsvm_dense_vectors, point_sql.LIBSVM_DENSE_VECTORS_SQL),
     "term_counts_parse": (points.term_counts_parse, point_sql.TERM_COUNTS_PARSE_SQL),
