@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from ..operators import metrics as M
 from ..operators.linear import fit_least_squares
-from ..operators.models import LinearWeights, classify, fit_least_squares_ml, fit_linear_svm, fit_logistic
+from ..operators.models import (LinearWeights, classify, fit_least_squares_vectors, fit_linear_svm, fit_logistic,
+                                fit_logistic_vectors, margin_of)
 from ..operators.sampling import split_label
 from ..sources import points as PT
-from ..sources.tables import read_table
+from ..sources.tables import read_table, scratch_path
 
 
 def _lines(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -99,25 +100,32 @@ def _split_points(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _sparse_split(spark: SparkSession, base_dir: str, label: str) -> tuple[DataFrame, int]:
+    """LIBSVM points as sparse vectors with their split, and the feature count."""
+    parsed = PT.parse_libsvm(_lines(spark, base_dir, "libsvm_points")).rows
+    size = parsed.agg(F.max("size")).first()[0] or 0
+    rows = parsed.withColumn("split", split_label("line_id"))
+    vectors = PT.sparse_vectors(rows, scratch_path(spark, label), "split", max(size, 1))
+    return vectors.persist(StorageLevel.MEMORY_AND_DISK), size
+
+
 def regression_metrics_rows(spark: SparkSession, base_dir: str) -> list[tuple]:
     """(metric, item, value) rows of least squares on an 80/20 split of LIBSVM points."""
-    data = _split_points(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    data, size = _sparse_split(spark, base_dir, "libsvm-regression")
     try:
         counts = data.agg(
             F.count_if(F.col("split") == "train").alias("train"),
             F.count_if(F.col("split") == "test").alias("test"),
-            F.max("size").alias("size"),
         ).first()
         rows = [
             ("train_rows", None, float(counts["train"])),
             ("test_rows", None, float(counts["test"])),
-            ("num_features", None, float(counts["size"] or 0)),
+            ("num_features", None, float(size)),
         ]
-        train = data.where(F.col("split") == "train")
         if counts["train"] == 0:
             return rows
-        model = fit_least_squares_ml(train, "features", "label")
-        scored = data.withColumn("prediction", model.margin("features"))
+        model = fit_least_squares_vectors(data.where(F.col("split") == "train"))
+        scored = model.transform(data)
         met = M.regression_metrics_many(
             scored,
             "label",
@@ -129,9 +137,10 @@ def regression_metrics_rows(spark: SparkSession, base_dir: str) -> list[tuple]:
         rows.append(("train_mse", None, met["train"]["mse"]))
         for name in ("mse", "rmse", "mae", "r2"):
             rows.append((name, None, met["test"][name]))
-        rows.append(("intercept", None, model.intercept))
-        for j in range(min(3, len(model.weights))):
-            rows.append(("coefficient", f"feature_{j}", model.weights[j]))
+        rows.append(("intercept", None, float(model.intercept)))
+        weights = model.coefficients.toArray()
+        for j in range(min(3, len(weights))):
+            rows.append(("coefficient", f"feature_{j}", float(weights[j])))
         return rows
     finally:
         data.unpersist()
@@ -143,7 +152,7 @@ def regression_task(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def classification_metrics_rows(spark: SparkSession, base_dir: str) -> list[tuple]:
     """(metric, value) rows of logistic regression on an 80/20 split of LIBSVM points."""
-    data = _split_points(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    data, _ = _sparse_split(spark, base_dir, "libsvm-classification")
     try:
         counts = data.agg(
             F.count_if(F.col("split") == "train").alias("train"),
@@ -152,8 +161,10 @@ def classification_metrics_rows(spark: SparkSession, base_dir: str) -> list[tupl
         rows = [("train_rows", float(counts["train"])), ("test_rows", float(counts["test"]))]
         if counts["train"] == 0 or counts["test"] == 0:
             return rows
-        model = fit_logistic(data.where(F.col("split") == "train"), max_iter=100)
-        test = classify(data.where(F.col("split") == "test"), model)
+        model = fit_logistic_vectors(data.where(F.col("split") == "train"), max_iter=100)
+        test = model.transform(data.where(F.col("split") == "test")).withColumn(
+            "margin", margin_of("rawPrediction")
+        ).withColumn("prediction", F.when(F.col("margin") > 0, 1.0).otherwise(0.0))
         met = M.weighted_classification_metrics(M.confusion_counts(test))
         for name in ("accuracy", "precision", "recall", "f1"):
             rows.append((name, met[name]))
