@@ -59,3 +59,19 @@ def test_dense_expansion_round_trip(spark):
                                "size int, indices array<int>, values array<double>")
     got = [r[0] for r in df.select(PT.dense_from_sparse("size", "indices", "values")).collect()]
     assert got == [[0.0, 2.0, 0.0, 4.0, 0.0], [0.0, 0.0, 0.0], [1.0, 0.0, 0.0, 2.0]]
+
+
+def test_sparse_vectors_match_dense_expansion(spark, scratch):
+    import os
+
+    from pyspark.ml.functions import vector_to_array
+
+    lines = ["1 1:5 3:0 4:2.5", "0 2:1e-3 5:3", "1"]
+    parsed = PT.parse_libsvm(_lines(spark, lines)).rows.withColumn("part", PT.F.lit("a"))
+    vec = PT.sparse_vectors(parsed, os.path.join(scratch, "sparse-roundtrip"), "part", 5)
+    got = sorted((r["label"], r["x"]) for r in vec.select("label", vector_to_array("features").alias("x")).collect())
+    want = sorted(
+        (r["label"], r["x"])
+        for r in parsed.select("label", PT.dense_from_sparse("size", "indices", "values").alias("x")).collect()
+    )
+    assert got == want
