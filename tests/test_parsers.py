@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tablelearn.sources import points as PT
 
 
@@ -67,7 +69,7 @@ def test_sparse_vectors_match_dense_expansion(spark, scratch):
     from pyspark.ml.functions import vector_to_array
 
     lines = ["1 1:5 3:0 4:2.5", "0 2:1e-3 5:3", "1"]
-    parsed = PT.parse_libsvm(_lines(spark, lines)).rows.withColumn("part", PT.F.lit("a"))
+    parsed = PT.parse_libsvm(_lines(spark, lines)).rows.withColumn("part", F.lit("a"))
     vec = PT.sparse_vectors(parsed, os.path.join(scratch, "sparse-roundtrip"), "part", 5)
     got = sorted((r["label"], r["x"]) for r in vec.select("label", vector_to_array("features").alias("x")).collect())
     want = sorted(
