@@ -131,3 +131,24 @@ def test_stream_restart_neither_loses_nor_doubles(spark, scratch):
     win = {(r["window_start"].hour, r["trip_count"], r["fare_total"]) for r in stream.read_windows(spark, windows).collect()}
     assert win == {(9, 1, 12.0), (8, 1, 7.0)}
     assert ingest.read_trip_table(spark, table).where(F.col("trip_id") == 1).count() == 1
+
+
+def test_all_tasks_writes_nothing_when_a_task_fails(spark, scratch, monkeypatch, sf_small):
+    from tablelearn.plans import tasks
+
+    path = os.path.join(scratch, "history-failing")
+    done = []
+
+    def rows_or_fail(spark_, base_dir, task):
+        if task == "clustering":
+            raise RuntimeError("made-up failure of one task for the test")
+        done.append(task)
+        return [(None, "made_up_metric", None, 1.0)]
+
+    monkeypatch.setattr(tasks, "task_rows", rows_or_fail)
+    try:
+        tasks.all_tasks(spark, sf_small, path, run_id="r-fail")
+    except RuntimeError:
+        pass
+    assert done == ["regression", "classification"]
+    assert R.read_history(spark, path).count() == 0
