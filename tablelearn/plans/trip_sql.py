@@ -444,3 +444,14 @@ SELECT CAST(s.fraction AS DOUBLE), 'm2', sample_rows, train_rows, test_rows,
        sqrt(mse2), CASE WHEN vy > 0 THEN 1 - mse2 / vy END
 FROM sizes s LEFT JOIN e USING (fraction)
 """
+
+TRIP_REDELIVERIES_SQL = """
+WITH v AS (SELECT trip_id, ingest_ts, count(*) AS copies FROM trip_records GROUP BY ALL),
+t AS (SELECT trip_id, count(*) AS versions, sum(copies) AS rows FROM v GROUP BY trip_id)
+SELECT count(*) AS trips, CAST(sum(rows) AS BIGINT) AS delivered_rows,
+       count(*) FILTER (WHERE rows > 1) AS redelivered_trips,
+       CAST(sum(rows - versions) AS BIGINT) AS exact_copy_rows,
+       count(*) FILTER (WHERE versions > 1) AS corrected_trips,
+       CAST(sum(versions - 1) AS BIGINT) AS superseded_versions
+FROM t
+"""

@@ -341,3 +341,26 @@ def trip_spearman(spark: SparkSession, base_dir: str, features: Sequence[str] =
     mat = Correlation.corr(vec, "v", "spearman").head()[0].toArray()
     rows = [(fi, fj, float(mat[i][j])) for i, fi in enumerate(features) for j, fj in enumerate(features)]
     return spark.createDataFrame(rows, "feature_i string, feature_j string, rho double")
+
+
+def trip_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often trips were delivered again: exact copies versus corrected versions.
+
+    One row: trips, delivered_rows, redelivered_trips (trips with more than
+    one delivered row), exact_copy_rows (rows repeating an earlier row of the
+    same trip and ingest time), corrected_trips (trips with more than one
+    ingest time) and superseded_versions (versions older than a trip's newest).
+    Both levels are grouped aggregates with map-side combine.
+    """
+    per_version = raw_trips(spark, base_dir).groupBy("trip_id", "ingest_ts").agg(F.count("*").alias("copies"))
+    per_trip = per_version.groupBy("trip_id").agg(
+        F.count("*").alias("versions"), F.sum("copies").alias("rows")
+    )
+    return per_trip.agg(
+        F.count("*").alias("trips"),
+        F.sum("rows").cast("long").alias("delivered_rows"),
+        F.count_if(F.col("rows") > 1).alias("redelivered_trips"),
+        F.sum(F.col("rows") - F.col("versions")).cast("long").alias("exact_copy_rows"),
+        F.count_if(F.col("versions") > 1).alias("corrected_trips"),
+        F.sum(F.col("versions") - 1).cast("long").alias("superseded_versions"),
+    )

@@ -20,6 +20,7 @@ CASES = {
     "trips_by_weekday": (trips.trips_by_weekday, trip_sql.TRIPS_BY_WEEKDAY_SQL),
     "demand_by_time_of_day": (trips.demand_by_time_of_day, trip_sql.DEMAND_BY_TIME_OF_DAY_SQL),
     "describe_trip_columns": (trips.describe_trip_columns, trip_sql.DESCRIBE_TRIP_COLUMNS_SQL),
+    "trip_redeliveries": (trips.trip_redeliveries, trip_sql.TRIP_REDELIVERIES_SQL),
     "trip_validation_report": (trips.trip_validation_report, trip_sql.TRIP_VALIDATION_REPORT_SQL),
     "trip_quarantine": (trips.trip_quarantine, trip_sql.TRIP_QUARANTINE_SQL),
     "trip_projection": (trips.trip_projection, trip_sql.TRIP_PROJECTION_SQL),
