@@ -166,9 +166,11 @@ def umass_coherence(top: DataFrame, docs: DataFrame) -> DataFrame:
 
     ``docs`` holds one row per document with ``indices`` of its terms of
     nonzero count.  D(v) and D(v, w) are document frequencies; only pairs of
-    a topic's own top terms are counted: each document's relevant terms are
-    exploded and joined to the (small) table of top-term pairs, and the
-    partner term is looked up in the same document's term array.
+    a topic's own top terms are counted -- at most n (n - 1) / 2 per topic
+    for n top terms, whatever the corpus size.  Each document's relevant
+    terms are exploded and joined to that small pair table (broadcast), and
+    the partner term is looked up in the same document's term array, so no
+    pairs of documents or of a document's terms are ever formed.
     """
     spark = top.sparkSession
     ranked = top.select("topic", F.posexplode("term_indices").alias("rank", "term"))

@@ -8,6 +8,7 @@ from tablelearn.sources import points as PT
 
 
 def _lines(spark, lines):
+    # The lines in these tests are made up to exercise each parsing rule.
     return spark.createDataFrame([(i + 1, s) for i, s in enumerate(lines)], "line_id long, line string")
 
 

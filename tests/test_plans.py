@@ -48,7 +48,7 @@ def test_narrow_jobs_read_few_columns(spark, sf_small):
 
 
 def test_hot_key_keeps_newest_version(spark):
-    # One trip id holds a third of all rows, with many versions.
+    # Made-up rows: one trip id holds a third of all rows, with many versions.
     rows = [(1, i, float(i)) for i in range(3000)] + [(k, 0, float(k)) for k in range(2, 6002)]
     df = spark.createDataFrame(rows, "trip_id long, ingest_ts long, fare double").repartition(8)
     out = {r["trip_id"]: (r["ingest_ts"], r["fare"]) for r in latest_per_key(df, "trip_id", "ingest_ts").collect()}

@@ -14,6 +14,7 @@ def _one(spark, expr, rows, schema="x string"):
 
 
 def test_date_text(spark):
+    # Made-up date texts, including impossible and foreign layouts.
     rows = [("1/5/2016",), ("01/05/2016",), (" 12/31/2016 ",), ("2/30/2017",), ("13/1/2016",),
             ("2016-07-04",), ("",), ("N/A",), (None,), ("2/29/2016",)]
     got = _one(spark, tt.parse_date_text("x"), rows)

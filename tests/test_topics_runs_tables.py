@@ -60,6 +60,7 @@ def test_dominant_topic_threshold_is_strict(spark):
 
 
 def _run_rows(run_id, ts, value):
+    # Made-up run history rows for the tests.
     return [(run_id, ts, "regression", "linear_regression", None, "mse", None, value)]
 
 
@@ -83,6 +84,7 @@ def test_latest_run_breaks_ts_ties_by_run_id(spark):
     assert runs == {"a": (1, 0), "b": (1, 1), "0": (1, 0)}
 
 
+# Made-up keyed rows: trip id, value, version and day.
 SCHEMA = "trip_id long, v double, ts long, day date"
 
 
