@@ -13,7 +13,6 @@ capped, so the broadcast side is bounded by the cap.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -172,7 +171,6 @@ def umass_coherence(top: DataFrame, docs: DataFrame) -> DataFrame:
     the partner term is looked up in the same document's term array, so no
     pairs of documents or of a document's terms are ever formed.
     """
-    spark = top.sparkSession
     ranked = top.select("topic", F.posexplode("term_indices").alias("rank", "term"))
     relevant = ranked.select("term").distinct()
     doc_terms = docs.select(F.col("indices").alias("doc_terms"), F.explode("indices").alias("term"))
@@ -222,8 +220,3 @@ def dominant_topics(mix: DataFrame, key: str = "line_id", threshold: float = 0.1
 def lookup(mix: DataFrame, requested: DataFrame, key: str = "line_id") -> DataFrame:
     """Mixtures of the distinct requested keys that exist (a semi join)."""
     return mix.join(requested.select(key).distinct(), key, "left_semi")
-
-
-def perplexity_check(log_likelihood: float, tokens: float) -> float:
-    """Log perplexity implied by a likelihood bound: -bound / tokens."""
-    return -log_likelihood / tokens if tokens else math.nan
