@@ -18,6 +18,7 @@ from ..operators import trips
 from ..operators.linear import LinearModel, Moments, errors_from_moments, fit_from_moments, fit_least_squares_many, grouped_moments
 from ..operators.metrics import regression_metrics_many
 from ..operators.sampling import sample_hash, split_label
+from ..operators.tables import table_exists
 from ..sources.tables import read_table
 from .trips import TEXT_TIMES, clean_columns
 
@@ -134,14 +135,52 @@ def compare_pairs(pairs: DataFrame, m2: LinearModel | None) -> DataFrame:
     )
 
 
-def fare_scenario_prices(spark: SparkSession, base_dir: str) -> DataFrame:
-    fm = fit_fare_models(spark, base_dir)
-    return price_scenarios(read_table(spark, base_dir, "fare_scenarios"), fm.m1, fm.m2)
+COEFFICIENT_SCHEMA = "model string, term string, coefficient double, train_rows long"
 
 
-def fare_pair_compare(spark: SparkSession, base_dir: str) -> DataFrame:
+def save_models(spark: SparkSession, models: list[LinearModel], path: str) -> None:
+    """Keep fitted models as a small coefficient table at ``path`` (which must not exist yet)."""
+    rows = []
+    for m in models:
+        rows.append((m.name, "intercept", m.intercept, m.train_rows))
+        rows += [(m.name, f, w, m.train_rows) for f, w in zip(m.features, m.coefficients)]
+    spark.createDataFrame(rows, COEFFICIENT_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(path)
+
+
+def load_models(spark: SparkSession, path: str) -> dict[str, LinearModel]:
+    """Models saved by ``save_models``, by name."""
+    out: dict[str, LinearModel] = {}
+    for r in spark.read.schema(COEFFICIENT_SCHEMA).parquet(path).collect():
+        m = out.setdefault(r["model"], LinearModel(r["model"], [], None, [], r["train_rows"]))
+        if r["term"] == "intercept":
+            m.intercept = r["coefficient"]
+        else:
+            m.features.append(r["term"])
+            m.coefficients.append(r["coefficient"])
+    return out
+
+
+def fitted_models(spark: SparkSession, base_dir: str, models_path: str | None = None) -> tuple[LinearModel, LinearModel]:
+    """m1 and m2: loaded from ``models_path`` when saved there, else fitted once (and saved)."""
+    if models_path is not None and table_exists(spark, models_path):
+        saved = load_models(spark, models_path)
+        return saved.get("m1"), saved.get("m2")
     fm = fit_fare_models(spark, base_dir)
-    return compare_pairs(read_table(spark, base_dir, "scenario_pairs"), fm.m2)
+    if models_path is not None:
+        save_models(spark, [fm.m1, fm.m2], models_path)
+    return fm.m1, fm.m2
+
+
+def fare_scenario_prices(spark: SparkSession, base_dir: str, models_path: str | None = None) -> DataFrame:
+    """Fares of the hypothetical trips under both fitted models."""
+    m1, m2 = fitted_models(spark, base_dir, models_path)
+    return price_scenarios(read_table(spark, base_dir, "fare_scenarios"), m1, m2)
+
+
+def fare_pair_compare(spark: SparkSession, base_dir: str, models_path: str | None = None) -> DataFrame:
+    """Both fares of each pair of hypothetical trips under m2, and which is higher."""
+    _, m2 = fitted_models(spark, base_dir, models_path)
+    return compare_pairs(read_table(spark, base_dir, "scenario_pairs"), m2)
 
 
 def fare_fraction_sweep(spark: SparkSession, base_dir: str, fractions=SWEEP_FRACTIONS) -> DataFrame:

@@ -104,3 +104,30 @@ def test_svm_separates_separable_points(spark):
     m = fit_linear_svm(df, reg_param=0.0, max_iter=200)
     out = classify(df, m)
     assert out.where(F.col("prediction") != F.col("label")).count() == 0
+
+
+def test_saved_fare_models_price_like_fresh_ones(spark, scratch, sf_small):
+    import os
+
+    from tablelearn.plans import fares
+
+    path = os.path.join(scratch, "fare-models")
+    fresh = {r["scenario_id"]: (r["fare_m1"], r["fare_m2"]) for r in fares.fare_scenario_prices(spark, sf_small, path).collect()}
+    assert os.path.isdir(path)
+    reused = {r["scenario_id"]: (r["fare_m1"], r["fare_m2"]) for r in fares.fare_scenario_prices(spark, sf_small, path).collect()}
+    assert fresh.keys() == reused.keys()
+    for k in fresh:
+        for a, b in zip(fresh[k], reused[k]):
+            assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-12)
+
+
+def test_pricing_without_a_model_is_an_error(spark):
+    import pytest
+
+    from tablelearn.operators.linear import LinearModel
+    from tablelearn.plans import fares
+
+    df = spark.createDataFrame([(1, 2.0, 3.0)], "scenario_id long, distance double, duration double")
+    unfitted = LinearModel("m1", ["distance"], None, [None], 0)
+    with pytest.raises(ValueError):
+        fares.price_scenarios(df, unfitted, unfitted)
