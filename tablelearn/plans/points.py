@@ -102,9 +102,9 @@ def _split_points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _sparse_split(spark: SparkSession, base_dir: str, label: str) -> tuple[DataFrame, int]:
     """LIBSVM points as sparse vectors with their split, and the feature count."""
-    parsed = PT.parse_libsvm(_lines(spark, base_dir, "libsvm_points")).rows
-    size = parsed.agg(F.max("size")).first()[0] or 0
-    rows = parsed.withColumn("split", split_label("line_id"))
+    parsed = PT.parse_libsvm(_lines(spark, base_dir, "libsvm_points"))
+    size = parsed.size or 0
+    rows = parsed.rows.withColumn("split", split_label("line_id"))
     vectors = PT.sparse_vectors(rows, scratch_path(spark, label), "split", max(size, 1))
     return vectors.persist(StorageLevel.MEMORY_AND_DISK), size
 

@@ -41,10 +41,11 @@ QUARANTINE_SCHEMA = "line_id long, reason string"
 
 @dataclass
 class Parsed:
-    """Good rows and quarantined lines of one parse."""
+    """Good rows and quarantined lines of one parse (and the table width, when known)."""
 
     rows: DataFrame
     quarantine: DataFrame
+    size: int | None = None
 
 
 def _tokens(line: Column, separators: str = r"\s+") -> Column:
@@ -141,7 +142,7 @@ def parse_libsvm(lines: DataFrame, line_col: str = "line", num_features: int | N
     rows = parsed.rows.select(
         "line_id", "label", F.lit(size).cast("int").alias("size"), "indices", "values"
     )
-    return Parsed(rows, parsed.quarantine)
+    return Parsed(rows, parsed.quarantine, size)
 
 
 def parse_term_counts(lines: DataFrame, line_col: str = "line", num_features: int | None = None) -> Parsed:
@@ -156,7 +157,7 @@ def parse_term_counts(lines: DataFrame, line_col: str = "line", num_features: in
         F.col("values").alias("counts"),
         F.aggregate("values", F.lit(0.0), lambda acc, v: acc + v).alias("tokens"),
     )
-    return Parsed(rows, parsed.quarantine)
+    return Parsed(rows, parsed.quarantine, size)
 
 
 def parse_dense(lines: DataFrame, line_col: str = "line", width: int = 16, comma_separated: bool = False) -> Parsed:
