@@ -1,0 +1 @@
+"""Column expressions: date and clock text parsing, hour labels, key hashing, text tokens."""

@@ -1,0 +1 @@
+"""DataFrame operators: dedup, quantiles, cleaning, fits, metrics, clustering, topics, merges."""

@@ -1,0 +1 @@
+"""Named jobs (spark, folder) -> DataFrame over the Parquet tables, with reference SQL."""
