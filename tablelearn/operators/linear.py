@@ -4,9 +4,11 @@ For a handful of features the normal equations need only first and second
 moments, which Spark computes in one pass of built-in aggregates with
 map-side partial aggregation (``avg``, ``covar_pop``, or sums of products
 when there is no intercept).  The d x d system is solved on the driver; its
-size depends on the number of features, never on the rows.  Many fits that
-share one input -- a learning curve over nested samples, train/holdout
-variants -- are done in the same pass with conditional aggregates.
+size depends on the number of features, never on the rows.  A few fits that
+share one input (train/holdout variants) are done in the same pass with
+conditional aggregates; many fits over unions of row groups (a learning
+curve over nested samples) merge the groups' moments on the driver
+(``Moments``), after one grouped pass.
 
 Scoring is a plain Column expression ``b + sum(w_i * x_i)``, so it stays in
 generated code and a NULL input gives a NULL prediction.  Wide sparse
