@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
@@ -264,9 +265,17 @@ def trip_sample(spark: SparkSession, base_dir: str, fraction: float = 0.5, seed:
 def trip_quantiles(
     spark: SparkSession, base_dir: str, columns: Sequence[str] = MEASURES, probabilities: Sequence[float] = DEFAULT_PROBABILITIES
 ) -> DataFrame:
-    """Exact quantiles (data values) of current trip measures."""
-    cur = current_columns(spark, base_dir, columns).select(*columns)
-    return quantile_frame(spark, exact_quantiles(cur, columns, probabilities), columns, probabilities)
+    """Exact quantiles (data values) of current trip measures.
+
+    The newest versions of the measures are deduplicated once and kept
+    (memory, spilling to disk) for the few aggregate rounds of the search.
+    """
+    cur = current_columns(spark, base_dir, columns).select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        values = exact_quantiles(cur, columns, probabilities)
+    finally:
+        cur.unpersist()
+    return quantile_frame(spark, values, columns, probabilities)
 
 
 def trip_quantiles_approx(
