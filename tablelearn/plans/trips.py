@@ -72,10 +72,17 @@ def clean_trips(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_trips_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows left after each cleaning stage and the fences that stage used."""
-    cur = current_measures(spark, base_dir)
-    plan = cleaning.plan_cleaning(cur)
-    return cleaning.stage_counts(cur.select(*MEASURES), plan)
+    """Rows left after each cleaning stage and the fences that stage used.
+
+    The deduplicated measures are kept for the threshold rounds and the
+    final count, so the newest-version shuffle runs once.
+    """
+    cur = current_measures(spark, base_dir).select(*MEASURES).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        plan = cleaning.plan_cleaning(cur)
+        return cleaning.stage_counts(cur, plan)
+    finally:
+        cur.unpersist()
 
 
 def trip_features(spark: SparkSession, base_dir: str) -> DataFrame:
