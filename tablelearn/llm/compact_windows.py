@@ -32,10 +32,9 @@ FILTER_BITS = 27
 PLACE = np.uint64((1 << 28) - 1)
 
 _random = np.random.Generator(np.random.PCG64(7))
-BYTE_CODES = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
-PLACE_CODES = _random.integers(1, 1 << 63, 1024, dtype=np.uint64) | np.uint64(1)
 WORD_CODES = _random.integers(1, 1 << 63, SHINGLE, dtype=np.uint64) | np.uint64(1)
-SEEDS = _random.integers(1, 1 << 63, FUNCTIONS, dtype=np.uint64)
+SEEDS = _random.integers(1, 1 << 63, FUNCTIONS, dtype=np.uint64) | np.uint64(1)
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 PASSAGE_SCHEMA = "doc_id long, start_word int, words int, first_doc_id long, first_start_word int, similarity double"
 
@@ -47,27 +46,39 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """A hash of every word, from its bytes taken eight at a time."""
+    data = b" ".join([*words, bytes(8)])
+    starts = np.r_[0, np.flatnonzero(np.frombuffer(data, np.uint8) == 32) + 1]
+    left = np.diff(starts) - 1
+    at = starts[:-1]
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    found = mix((eight[at] & FIRST_BYTES[np.minimum(left, 8)]) + left.astype(np.uint64))
+    longer = np.flatnonzero(left > 8)
+    while len(longer):
+        at, left = at + 8, left - 8
+        found[longer] = mix(found[longer] ^ (eight[at[longer]] & FIRST_BYTES[np.minimum(left[longer], 8)]))
+        longer = longer[left[longer] > 8]
+    return found
+
+
 def shingles(text: str) -> np.ndarray:
     """The hash of every run of five words, in any case and spacing."""
     words = text.lower().encode("utf-8", "surrogatepass").split()
     if len(words) < SHINGLE:
         return np.empty(0, np.uint64)
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    starts = np.cumsum(lengths) - lengths
-    data = np.frombuffer(b"".join(words), np.uint8)
-    place = (np.arange(len(data)) - np.repeat(starts, lengths)) & 1023
-    word = mix(np.add.reduceat(BYTE_CODES[data] * PLACE_CODES[place], starts))
+    word = word_hashes(words)
     n = len(words) - SHINGLE + 1
     return mix(sum(word[i : i + n] * WORD_CODES[i] for i in range(SHINGLE)))
 
 
 def running_min(values: np.ndarray, width: int) -> np.ndarray:
-    """The smallest of each ``width`` values in a row."""
-    n, reach = len(values) - width + 1, 1
+    """The smallest of each ``width`` values in a row, along the last axis."""
+    n, reach = values.shape[-1] - width + 1, 1
     while 2 * reach <= width:
-        values = np.minimum(values[:-reach], values[reach:])
+        values = np.minimum(values[..., :-reach], values[..., reach:])
         reach *= 2
-    return np.minimum(values[:n], values[width - reach : width - reach + n])
+    return np.minimum(values[..., :n], values[..., width - reach : width - reach + n])
 
 
 def windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,17 +88,18 @@ def windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.
     their smallest hash.  The key also covers the five words behind it, so that
     a common phrase alone joins nothing.
     """
-    found = []
-    place = np.arange(len(hashes), dtype=np.uint64)
-    behind = np.r_[hashes[SHINGLE:], np.zeros(min(SHINGLE, len(hashes)), np.uint64)]
     if len(hashes) < width:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    for seed in SEEDS:
-        least = running_min((mix(hashes ^ seed) & ~PLACE) | place, width)
-        first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
-        at = (least[first] & PLACE).astype(np.int64)
-        found.append((mix(hashes[at] ^ mix(behind[at] + seed)), first, np.r_[first[1:], len(least)] - 1))
-    return tuple(np.concatenate(x) for x in zip(*found))
+    place = np.arange(len(hashes), dtype=np.uint64)
+    least = running_min((hashes * SEEDS[:, None] & ~PLACE) | place, width)
+    begins = np.ones(least.shape, bool)
+    np.not_equal(least[:, 1:], least[:, :-1], out=begins[:, 1:])
+    function, first = np.nonzero(begins)
+    last = np.r_[first[1:] - 1, -1]
+    last[last < 0] = least.shape[1] - 1
+    at = (least[function, first] & PLACE).astype(np.int64)
+    behind = np.where(at + SHINGLE < len(hashes), hashes[np.minimum(at + SHINGLE, len(hashes) - 1)], 0)
+    return mix(hashes[at] ^ mix(behind + SEEDS[function])), first, last
 
 
 def sections(hashes: np.ndarray, width: int, repeats: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -191,7 +203,7 @@ def repeated_passages(documents: DataFrame, least_words: int = 50, similarity: f
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 hashes = shingles(text.as_py() or "")
                 for start, end, keys in sections(hashes, width, repeats.value):
-                    rows.append((doc_id, start, hashes[start:end].tobytes(), keys.view(np.int64)))
+                    rows.append((doc_id, start, hashes[start:end].astype(np.uint32).tobytes(), keys.view(np.int64)))
             columns = zip(*rows) if rows else ([], [], [], [])
             types = (pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types)], ["doc_id", "start", "hashes", "keys"])
@@ -200,20 +212,20 @@ def repeated_passages(documents: DataFrame, least_words: int = 50, similarity: f
         for frame in frames:
             rows = []
             for doc_id, start, hashes, first_doc, first_start, first_hashes in frame.itertuples(index=False, name=None):
-                own, other = (np.frombuffer(x, np.uint64) for x in (hashes, first_hashes))
+                own, other = (np.frombuffer(x, np.uint32) for x in (hashes, first_hashes))
                 for a, b, place, alike in shared_passages(own, other, width, similarity):
                     rows.append((doc_id, start + a, b - a + SHINGLE - 1, first_doc, first_start + place, alike))
             yield pd.DataFrame(rows, columns=[x.split()[0] for x in PASSAGE_SCHEMA.split(", ")])
 
     found = texts.mapInArrow(cut, "doc_id long, start int, hashes binary, keys array<long>")
-    found = checkpointed(found.dropDuplicates(["doc_id", "start"]))
+    found = checkpointed(found)
     keys = found.select("doc_id", "start", F.explode("keys").alias("key"))
     first = keys.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first"))
     pairs = keys.join(first, "key").select(
         "doc_id", "start", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")
     )
     pairs = pairs.where("doc_id != first_doc_id").distinct()
-    own = found.select("doc_id", "start", "hashes")
+    own = found.select("doc_id", "start", "hashes").dropDuplicates(["doc_id", "start"])
     other = own.toDF("first_doc_id", "first_start", "first_hashes")
     both = pairs.join(own, ["doc_id", "start"]).join(other, ["first_doc_id", "first_start"])
     passages = both.select("doc_id", "start", "hashes", "first_doc_id", "first_start", "first_hashes").mapInPandas(
