@@ -11,9 +11,11 @@ from __future__ import annotations
 import functools
 import json
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,63 +23,78 @@ from pyspark.sql import functions as F
 from tablelearn.llm.packing import byte_letters
 
 NO_MERGE = 1 << 30
-WORDS_KEPT = 400_000
+KEPT = 200_000
+TEXTS_AT_ONCE = 500
+
+
+class Remembered(dict):
+    """Results of ``find`` by argument; emptied when full, so that memory stays bounded."""
+
+    def __init__(self, find: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= KEPT:
+            self.clear()
+        found = self[key] = self.find(key)
+        return found
 
 
 class WordEncoder:
-    """Ids of texts under a lower-casing word-end BPE file of the tokenizers library."""
+    """Ids of texts under a lower-casing word-end BPE file of the tokenizers library.
+
+    Ids are held as little-endian 32-bit bytes, which join into a text's ids.
+    """
 
     def __init__(self, tokenizer_json: str) -> None:
         settings = json.loads(tokenizer_json)
         model = settings["model"]
-        self.end = model["end_of_word_suffix"] or ""
-        self.vocab: dict[str, int] = model["vocab"]
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
+        vocab: dict[str, int] = model["vocab"]
+        end = model["end_of_word_suffix"] or ""
         self.special = {x["content"]: x["id"] for x in settings["added_tokens"]}
-        self.tokens = {i: token for token, i in (self.vocab | self.special).items()}
-        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+        self.tokens = {i: token for token, i in (vocab | self.special).items()}
+        self.ranks = {vocab[a] << 32 | vocab[b]: rank for rank, (a, b) in enumerate(model["merges"])}
+        self.joined = [vocab[a + b] for a, b in model["merges"]]
+        letters = {byte: letter for letter, byte in byte_letters().items()}
+        self.inner = [vocab[letters[byte]] for byte in range(256)]
+        self.final = [vocab[letters[byte] + end] for byte in range(256)]
         split = next(x for x in settings["pre_tokenizer"]["pretokenizers"] if x["type"] == "Split")
-        self.words = regex.compile(split["pattern"]["Regex"]).findall
-        self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
-        self.known: dict[str, list[int]] = {}
+        self.split_words = regex.compile(split["pattern"]["Regex"]).findall
+        self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
+        self.words = Remembered(self.word)
+        self.chunks = Remembered(self.chunk)
 
-    def word(self, word: str) -> list[int]:
+    def word(self, word: str) -> bytes:
         """The ids of one word."""
-        parts = [self.letters[byte] for byte in word.encode()]
-        parts[-1] += self.end
+        data = word.encode()
+        parts = [self.inner[byte] for byte in data]
+        parts[-1] = self.final[data[-1]]
         rank = self.ranks.get
-        joins = [rank(pair, NO_MERGE) for pair in zip(parts, parts[1:])]
+        joins = [rank(a << 32 | b, NO_MERGE) for a, b in zip(parts, parts[1:])]
         while joins and (lowest := min(joins)) < NO_MERGE:
             at = joins.index(lowest)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            del joins[at]
+            parts[at] = self.joined[lowest]
+            del parts[at + 1], joins[at]
             if at:
-                joins[at - 1] = rank((parts[at - 1], parts[at]), NO_MERGE)
+                joins[at - 1] = rank(parts[at - 1] << 32 | parts[at], NO_MERGE)
             if at < len(joins):
-                joins[at] = rank((parts[at], parts[at + 1]), NO_MERGE)
-        return [self.vocab[part] for part in parts]
-
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        known = self.known
-        for i, part in enumerate(self.specials(text) if "<|" in text else (text,)):
-            if i % 2:
-                ids.append(self.special[part])
-                continue
-            # Lower-case letter by letter: a sigma ends a word like any other.
-            lower = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for word in self.words(lower):
-                found = known.get(word)
-                if found is None:
-                    if len(known) >= WORDS_KEPT:
-                        known.clear()
-                    found = known[word] = self.word(word)
-                ids += found
-        return ids
-
-    def decode(self, ids: list[int]) -> str:
-        """The tokens' strings, joined by spaces, as the file names no decoder."""
-        return " ".join(map(self.tokens.__getitem__, ids))
+                joins[at] = rank(parts[at] << 32 | parts[at + 1], NO_MERGE)
+        return np.array(parts, "<i4").tobytes()
+
+    def chunk(self, chunk: str) -> bytes:
+        """The ids of what stands between two spaces: a word, its punctuation, or more."""
+        # Lower-case letter by letter: a sigma ends a word like any other.
+        lower = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
+        return b"".join(map(self.words.__getitem__, self.split_words(lower)))
+
+    def encode(self, text: str) -> bytes:
+        if "<|" not in text:
+            return b"".join(map(self.chunks.__getitem__, text.replace("\n", " ").split(" ")))
+        parts = self.split_special(text)
+        parts[::2] = [b"".join(map(self.chunks.__getitem__, x.split(" "))) for x in parts[::2]]
+        parts[1::2] = [self.special[x].to_bytes(4, "little") for x in parts[1::2]]
+        return b"".join(parts)
 
 
 @functools.cache
@@ -91,6 +108,13 @@ def _settings(table: DataFrame, tokenizer_path: str):
         return table.sparkSession.sparkContext.broadcast(file.read())
 
 
+def parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same rows a few at a time, so that a task holds the results of few texts."""
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch[start : start + TEXTS_AT_ONCE]
+
+
 def encode_texts(table: DataFrame, tokenizer_path: str, text_col: str = "text", name: str = "ids") -> DataFrame:
     """Add the token ids of whole texts as an int array; a null text counts as empty."""
     settings = _settings(table, tokenizer_path)
@@ -98,8 +122,11 @@ def encode_texts(table: DataFrame, tokenizer_path: str, text_col: str = "text",
     @F.arrow_udf("array<int>")
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = word_encoder(settings.value).encode
-        for batch in texts:
-            yield pa.array((encode(text.as_py() or "") for text in batch), pa.list_(pa.int32()))
+        for part in parts(texts):
+            found = [encode(text.as_py() or "") for text in part]
+            ends = np.cumsum([0, *map(len, found)]) // 4
+            values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(found))])
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
     return table.withColumn(name, ids(F.col(text_col).cast("string")))
 
@@ -110,8 +137,16 @@ def decode_ids(table: DataFrame, tokenizer_path: str, ids_col: str = "ids", name
 
     @F.arrow_udf("string")
     def text(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decode = word_encoder(settings.value).decode
-        for batch in ids:
-            yield pa.array((decode(x.as_py() or []) for x in batch), pa.string())
+        tokens = word_encoder(settings.value).tokens
+        strings = pa.array([tokens.get(i) for i in range(max(tokens) + 1)])
+        for part in parts(ids):
+            yield joined(strings, part)
+
+    def joined(strings: pa.Array, ids: pa.Array) -> pa.Array:
+        """The tokens' strings with spaces between them, as the file names no decoder."""
+        ids = pc.fill_null(ids, pa.scalar([], ids.type)) if ids.null_count else ids
+        ends = np.cumsum([0, *pc.list_value_length(ids).to_pylist()])
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), strings.take(ids.flatten()))
+        return pc.binary_join(lists, " ")
 
     return table.withColumn(name, text(F.col(ids_col)))

@@ -4,6 +4,7 @@ import os
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -14,6 +15,11 @@ from tablelearn.sources.tables import checkpointed
 FILES = {x: os.path.join(os.environ["TOKENIZER_DIR"], f"{x}.json") for x in ("byte_bpe_50k", "word_bpe_49k")}
 
 
+def word_ids(settings):
+    encode = WordEncoder(settings).encode
+    return lambda text: np.frombuffer(encode(text), "<i4").tolist()
+
+
 def texts():
     chars = random.Random(1)
     ranges = [(9, 14), (32, 127), (32, 127), (0xA0, 0x250), (0x391, 0x3CA), (0x2010, 0x2040), (0x4E00, 0x4F00), (0x1F600, 0x1F640)]
@@ -22,7 +28,7 @@ def texts():
     return named + mixed
 
 
-@pytest.mark.parametrize("name, encoder", [("byte_bpe_50k", byte_encoder), ("word_bpe_49k", lambda x: WordEncoder(x).encode)])
+@pytest.mark.parametrize("name, encoder", [("byte_bpe_50k", byte_encoder), ("word_bpe_49k", word_ids)])
 def test_ids_are_those_of_the_tokenizers_library(name, encoder):
     with open(FILES[name], encoding="utf-8") as file:
         encode = encoder(file.read())
