@@ -50,9 +50,8 @@ def reply_links(messages: DataFrame) -> DataFrame:
     line = messages.select("message_id", F.explode("lines").alias("x")).select(
         "message_id", F.col("x.level").alias("level"), normalised(F.col("x.line")).alias("line")
     )
-    line = line.where("line != ''").select(
-        "message_id", "level", F.xxhash64("line").alias("hash"), F.length("line").alias("size"), part.alias("part")
-    )
+    hashed = (F.xxhash64("line").alias("hash"), F.length("line").alias("size"))
+    line = checkpointed(line.where("line != ''").select("message_id", "level", *hashed, part.alias("part")))
     origin = F.when(F.col("level") == 0, F.col("message_id"))
     # A message's own lines sort after its quotes, so that it is no origin of its own.
     in_part = Window.partitionBy("hash", "part").orderBy("message_id", F.col("level") == 0)
@@ -76,21 +75,27 @@ def order_part(column: str, first: int, last: int) -> Column:
 def first_messages(links: DataFrame) -> DataFrame:
     """message_id, parent_id, conversation_id and depth of every reply.
 
-    Each round doubles the number of replies a message looks up.
+    Each round doubles the number of replies a message looks up; messages that
+    have found their first one rest.
     """
-    ahead = checkpointed(links.select("message_id", "parent_id", F.col("parent_id").alias("top"), F.lit(1).alias("depth")))
-    while True:
+    ahead = checkpointed(
+        links.select(
+            "message_id", "parent_id", F.col("parent_id").alias("top"), F.lit(1).alias("depth"), F.lit(False).alias("done")
+        )
+    )
+    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    while ahead.where("NOT done").count():
         above = ahead.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        joined = checkpointed(ahead.join(above, "top", "left").select(
+        further = ahead.where("NOT done").join(above, "top", "left").select(
             "message_id",
             "parent_id",
             F.coalesce("next", "top").alias("top"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("next").isNotNull().alias("moved"),
-        ))
-        ahead = joined.drop("moved")
-        if not joined.where("moved").take(1):
-            return ahead.withColumnRenamed("top", "conversation_id")
+            F.col("next").isNull().alias("done"),
+        )
+        # Without this every round would add the partitions of the one before.
+        ahead = checkpointed(further.unionByName(ahead.where("done")).coalesce(partitions))
+    return ahead.drop("done").withColumnRenamed("top", "conversation_id")
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:
