@@ -4,23 +4,21 @@ The exact quantile q_p of n values is the value at 1-based position
 ``max(1, ceil(p * n))`` in ascending order: the smallest v such that at least
 a share p of the values are <= v.  It is always a data value.
 
-Exact quantiles never hold every distinct value in one buffer.  Each target
-(column, p) keeps a bracket [lo, hi] known to contain its answer, starting
-with the whole column.  One aggregate pass per round computes, for every
-open target at once, how many values fall below and inside its bracket, an
-approximate count of distinct values inside, and ``percentile_approx`` of
-the values inside at the target's relative position; the bracket then
-shrinks to the approximate answer plus or minus a few rank errors, a factor
-of about ``accuracy / 6`` per round.  Once a bracket holds at most
-``COLLECT_LIMIT`` distinct values, its values are grouped (a value repeated
-in a third of all rows is one row) and the answer is read off exactly on the
-driver.  Results are small dictionaries keyed by (column, p).
+Exact quantiles never hold a column's values in one buffer.  Each target
+(column, p) keeps an open bracket that contains its answer, starting with the
+whole column.  A round takes two approximate quantiles just below and above
+the target from the values inside, then counts the rows below, at, between and
+above these two.  Either one of them is the answer, or both are excluded and
+the bracket shrinks, so the search always ends.  Rounds are plain aggregates
+over the columns as they are; a value repeated in a third of all rows is only
+counted, and nothing but counts and bounds reaches the driver.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,9 +26,6 @@ from pyspark.sql import functions as F
 
 DEFAULT_PROBABILITIES = (0.01, 0.25, 0.5, 0.75, 0.99)
 BRACKET_ACCURACY = 10000
-# Largest number of distinct bracket values grouped and resolved on the driver.
-COLLECT_LIMIT = 100_000
-MAX_ROUNDS = 8
 
 
 def target_position(p: float, n: int) -> int:
@@ -49,28 +44,41 @@ def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+@dataclass
 class _Target:
-    def __init__(self, tid: int, column: str, p: float):
-        self.tid, self.column, self.p = tid, column, p
-        self.lo: float | None = None
-        self.hi: float | None = None
-        self.n = 0
-        self.position = 0
-        self.answer: float | None = None
-        self.done = False
-
-    def inside(self) -> Column:
-        cond = F.col("column_name") == F.lit(self.column)
-        if self.lo is not None:
-            cond = cond & (F.col("value") >= F.lit(self.lo))
-        if self.hi is not None:
-            cond = cond & (F.col("value") <= F.lit(self.hi))
-        return cond
-
-    def below(self) -> Column:
-        if self.lo is None:
-            return F.lit(False)
-        return (F.col("column_name") == F.lit(self.column)) & (F.col("value") < F.lit(self.lo))
+    """The value at ``rank`` among the ``inside`` values strictly between ``low`` and ``high``."""
+
+    column: str
+    p: float
+    inside: int
+    rank: int
+    low: float | None = None
+    high: float | None = None
+    answer: float | None = None
+
+    def values(self) -> Column:
+        value = F.col(self.column).cast("double")
+        within = ~F.isnan(value)
+        if self.low is not None:
+            within = within & (value > self.low)
+        if self.high is not None:
+            within = within & (value < self.high)
+        return F.when(within, value)
+
+    def narrow(self, a: float, b: float, below: int, at_a: int, between: int, at_b: int) -> None:
+        if self.rank <= below:
+            self.high, self.inside = a, below
+        elif self.rank <= below + at_a:
+            self.answer = a
+        elif self.rank <= below + at_a + between:
+            self.low, self.high, self.inside = a, b, between
+            self.rank -= below + at_a
+        elif self.rank <= below + at_a + between + at_b:
+            self.answer = b
+        else:
+            self.low = b
+            self.inside -= below + at_a + between + at_b
+            self.rank -= below + at_a + between + at_b
 
 
 def exact_quantiles(
@@ -80,92 +88,26 @@ def exact_quantiles(
     accuracy: int = BRACKET_ACCURACY,
 ) -> dict[tuple[str, float], float | None]:
     """Exact q_p for every (column, p); None when the column has no values."""
-    columns = list(columns)
-    probs = [float(p) for p in probabilities]
-    values = _long_values(df, columns)
-    targets = [_Target(i, c, p) for i, (c, p) in enumerate((c, p) for c in columns for p in probs)]
-    eps = 3.0 / accuracy
-    for _ in range(MAX_ROUNDS):
-        open_targets = [t for t in targets if not t.done]
-        if not open_targets:
-            break
-        aggs = []
-        for t in open_targets:
-            inside = t.inside()
-            aggs += [
-                F.count_if(inside).alias(f"in{t.tid}"),
-                F.count_if(t.below()).alias(f"be{t.tid}"),
-                F.approx_count_distinct(F.when(inside, F.col("value"))).alias(f"nd{t.tid}"),
-            ]
-        row = values.agg(*aggs).first()
-        to_collect = []
-        to_narrow = []
-        for t in open_targets:
-            count_in, below = row[f"in{t.tid}"], row[f"be{t.tid}"]
-            if t.lo is None and t.hi is None:
-                t.n = count_in
-                if t.n == 0:
-                    t.done = True
-                    continue
-                t.position = target_position(t.p, t.n)
-            rank = t.position - below
-            if not (0 < rank <= count_in):
-                # The bracket missed (it cannot under the sketch's bound); reopen it.
-                t.lo = t.hi = None
-                continue
-            t.rank = rank
-            t.count_in = count_in
-            if row[f"nd{t.tid}"] <= COLLECT_LIMIT:
-                to_collect.append(t)
-            else:
-                to_narrow.append(t)
-        if to_collect:
-            _resolve(values, to_collect)
-        if to_narrow:
-            sketches = []
-            for t in to_narrow:
-                rel = t.rank / t.count_in
-                probs_t = [max(0.0, rel - eps), min(1.0, rel + eps)]
-                sketches.append(
-                    F.percentile_approx(F.when(t.inside(), F.col("value")), probs_t, accuracy).alias(f"q{t.tid}")
-                )
-            qrow = values.agg(*sketches).first()
-            for t in to_narrow:
-                lo, hi = qrow[f"q{t.tid}"]
-                if lo is not None and (t.lo is None or lo >= t.lo):
-                    t.lo = lo
-                if hi is not None and (t.hi is None or hi <= t.hi):
-                    t.hi = hi
-    for t in targets:
-        if not t.done:
-            raise RuntimeError(f"quantile of {t.column} at {t.p} did not converge")
+    columns = list(dict.fromkeys(columns))
+    sizes = df.agg(*[F.count(_Target(c, 0, 0, 0).values()) for c in columns]).first()
+    targets = [
+        _Target(c, float(p), n, target_position(float(p), n)) for c, n in zip(columns, sizes) for p in probabilities
+    ]
+    margin = 3.0 / accuracy
+    while unknown := [t for t in targets if t.inside and t.answer is None]:
+        near = [[max(0.0, t.rank / t.inside - margin), min(1.0, t.rank / t.inside + margin)] for t in unknown]
+        pairs = df.agg(*[F.percentile_approx(t.values(), n, accuracy) for t, n in zip(unknown, near)]).first()
+        counts = []
+        for t, (a, b) in zip(unknown, pairs):
+            v = t.values()
+            parts = (v < a, v == a, (v > a) & (v < b), (v == b) & F.lit(a < b))
+            counts += [F.count_if(x) for x in parts]
+        found = df.agg(*counts).first()
+        for i, (t, (a, b)) in enumerate(zip(unknown, pairs)):
+            t.narrow(a, b, *found[4 * i : 4 * i + 4])
     return {(t.column, t.p): t.answer for t in targets}
 
 
-def _resolve(values: DataFrame, targets: list[_Target]) -> None:
-    """Group each bracket's values and read the answer at the target's rank."""
-    tagged = F.array(*[F.when(t.inside(), F.lit(t.tid)) for t in targets])
-    grouped = (
-        values.select(F.explode(F.filter(tagged, lambda x: x.isNotNull())).alias("tid"), "value")
-        .groupBy("tid", "value")
-        .agg(F.count("*").alias("cnt"))
-        .collect()
-    )
-    by_target: dict[int, list[tuple[float, int]]] = {}
-    for r in grouped:
-        by_target.setdefault(r["tid"], []).append((r["value"], r["cnt"]))
-    for t in targets:
-        cum = 0
-        for value, cnt in sorted(by_target.get(t.tid, [])):
-            cum += cnt
-            if cum >= t.rank:
-                t.answer = value
-                t.done = True
-                break
-        if not t.done:
-            t.lo = t.hi = None
-
-
 def approx_quantiles(
     df: DataFrame,
     columns: Sequence[str],

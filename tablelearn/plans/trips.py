@@ -350,13 +350,28 @@ def trip_spearman(spark: SparkSession, base_dir: str, features: Sequence[str] =
     """Spearman correlation of every pair of cleaned trip measures.
 
     ``Correlation.corr`` ranks each column with a distributed sort (ties get
-    their average rank) and returns only the d x d matrix.
+    their average rank) and returns only the d x d matrix.  A measure with a
+    single value has no correlation: NaN, with itself too.
     """
-    df = _clean_with_duration(spark, base_dir).select(*features)
+    return spearman_pairs(_clean_with_duration(spark, base_dir), features)
+
+
+def spearman_pairs(trips: DataFrame, features: Sequence[str]) -> DataFrame:
+    """(feature_i, feature_j, rho) of every pair of columns."""
+    spark = trips.sparkSession
+    df = trips.select(*features)
+    varies = df.agg(*[F.coalesce(F.min(f) < F.max(f), F.lit(False)) for f in features]).first()
+    schema = "feature_i string, feature_j string, rho double"
+    if not any(varies):
+        return spark.createDataFrame([(a, b, float("nan")) for a in features for b in features], schema)
     vec = VectorAssembler(inputCols=list(features), outputCol="v").transform(df).select("v")
     mat = Correlation.corr(vec, "v", "spearman").head()[0].toArray()
-    rows = [(fi, fj, float(mat[i][j])) for i, fi in enumerate(features) for j, fj in enumerate(features)]
-    return spark.createDataFrame(rows, "feature_i string, feature_j string, rho double")
+    rows = [
+        (a, b, float(mat[i][j]) if varies[i] and varies[j] else float("nan"))
+        for i, a in enumerate(features)
+        for j, b in enumerate(features)
+    ]
+    return spark.createDataFrame(rows, schema)
 
 
 def trip_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:

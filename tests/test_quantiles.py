@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
+
 from tablelearn.operators.quantiles import approx_quantiles, exact_quantiles, target_position
 
 PROBS = [0.0, 0.01, 0.07, 0.25, 0.5, 0.75, 0.99, 1.0]
@@ -57,3 +59,23 @@ def test_approx_within_rank_bound(spark):
         t = target_position(p, n)
         i = srt.index(v) + 1
         assert abs(i - t) <= e * n + 1
+
+
+def test_ranks_of_constant_and_missing_measures(spark):
+    from tablelearn.plans.trips import spearman_pairs
+
+    df = spark.createDataFrame([(1.0, 2.0, 5.0), (2.0, 9.0, 5.0), (3.0, 4.0, 5.0)], "a double, b double, c double")
+    got = {(r[0], r[1]): r[2] for r in spearman_pairs(df, ["a", "b", "c"]).collect()}
+    assert got["a", "a"] == pytest.approx(1) and got["a", "b"] == pytest.approx(0.5)
+    assert all(math.isnan(got[k]) for k in got if "c" in k)
+    for few in (df.limit(1), df.limit(0)):
+        assert all(math.isnan(r[2]) for r in spearman_pairs(few, ["a", "b"]).collect())
+
+
+def test_quantiles_with_a_value_in_a_third_of_the_rows(spark):
+    values = [0.5] * 4000 + [i / 7 for i in range(8000)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    probabilities = [0.0, 0.01, 0.2, 0.33, 0.34, 0.5, 0.999, 1.0]
+    got = exact_quantiles(df, ["v"], probabilities, accuracy=20)
+    ordered = sorted(values)
+    assert [got["v", p] for p in probabilities] == [ordered[max(1, math.ceil(round(p * 12000, 6))) - 1] for p in probabilities]
