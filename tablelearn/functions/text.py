@@ -16,8 +16,12 @@ def _col(c: str | Column) -> Column:
 
 
 def letter_tokens(text: str | Column) -> Column:
-    """Lower-cased letter-run tokens of a text, in order."""
-    return F.regexp_extract_all(F.lower(_col(text)), F.lit(LETTER_RUN), 0)
+    """Lower-cased letter-run tokens of a text, in order.
+
+    Lower case is taken letter by letter: a capital sigma or a dotted capital I
+    does not depend on its neighbours and stays one letter.
+    """
+    return F.regexp_extract_all(F.lower(F.translate(_col(text), "İΣ", "iσ")), F.lit(LETTER_RUN), 0)
 
 
 def strip_unicode_space(text: str | Column) -> Column:

@@ -6,12 +6,13 @@ or an older batch after a newer one, changes nothing, because only rows that
 beat the stored version are written.  Only the partitions those rows enter
 or leave are rewritten, with dynamic partition overwrite; the rows to write
 are first checkpointed to the shared checkpoint folder, so the overwrite
-never reads the files it replaces.
+never reads the files it replaces.  A day that all its rows have left is
+replaced by an empty one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +69,14 @@ def write_partitions(df: DataFrame, path: str, partition: str, sized: bool = Fal
     )
 
 
+def empty_partitions(written: DataFrame, path: str, partition: str, values: list) -> None:
+    """Replace those of the partitions ``values`` that ``written`` has no rows for by empty ones."""
+    filled = {r[0] for r in written.select(partition).distinct().collect()}
+    nothing = written.drop(partition).limit(0)
+    for value in set(values) - filled - {None}:
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition}={value}")
+
+
 def merge_latest(
     spark: SparkSession,
     incoming: DataFrame,
@@ -76,8 +85,13 @@ def merge_latest(
     version: str,
     partition: str,
     columns: Sequence[str],
+    before_write: Callable[[list], None] | None = None,
 ) -> MergeResult:
-    """Upsert ``incoming`` into the table at ``path`` keeping the newest version per key."""
+    """Upsert ``incoming`` into the table at ``path`` keeping the newest version per key.
+
+    ``before_write`` gets the partitions that are about to change, so that a
+    caller can finish what depends on them if the job stops after the write.
+    """
     columns = list(columns)
     batch = latest_per_key(incoming.select(*columns), key, version, columns)
     if not table_exists(spark, path):
@@ -86,6 +100,8 @@ def merge_latest(
         days = [r[0] for r in batch.select(partition).distinct().collect()]
         rows = batch.count()
         if days:
+            if before_write:
+                before_write(days)
             write_partitions(batch, path, partition, sized=True)
         return MergeResult(rows, days)
 
@@ -109,7 +125,10 @@ def merge_latest(
     affected = existing.where(F.col(partition).isin(days))
     merged = latest_per_key(affected.unionByName(winners.select(*columns)), key, version, columns)
     merged = merged.checkpoint(eager=True)
+    if before_write:
+        before_write(days)
     write_partitions(merged, path, partition, sized=True)
+    empty_partitions(merged, path, partition, days)
     return MergeResult(winners.count(), days)
 
 

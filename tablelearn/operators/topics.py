@@ -17,12 +17,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..sources.points import dense_from_sparse
+
 MAX_VOCABULARY = 1 << 20
 
 
@@ -59,10 +61,9 @@ def vocabulary(tokens: DataFrame, key: str, size: int, tokens_col: str = "tokens
     )
 
 
-def count_vectors(tokens: DataFrame, key: str, vocab: DataFrame, tokens_col: str = "tokens") -> DataFrame:
-    """(key, size, indices, counts) over a capped vocabulary; documents without
-    in-vocabulary terms keep empty arrays."""
-    size = vocab.count()
+def count_vectors(tokens: DataFrame, key: str, vocab: DataFrame, size: int, tokens_col: str = "tokens") -> DataFrame:
+    """(key, size, indices, counts) over a vocabulary capped at ``size``; documents
+    without in-vocabulary terms keep empty arrays."""
     exploded = tokens.select(key, F.explode_outer(tokens_col).alias("term"))
     indexed = exploded.join(F.broadcast(vocab.select("term", "term_index")), "term", "left")
     per_term = indexed.groupBy(key, "term_index").agg(F.count("term").alias("cnt"))
@@ -84,20 +85,10 @@ def vectors_from_tokens(tokens: DataFrame, terms: Sequence[str], tokens_col: str
 
 
 def vectors_from_counts(docs: DataFrame, size: int, out: str = "vec") -> DataFrame:
-    """Sparse count vectors of (indices, counts) documents over ``size`` terms.
-
-    Each document is spelled as its index tokens repeated by count and fed to
-    a CountVectorizer whose vocabulary is the index range, so Spark builds
-    the sparse vectors itself.
-    """
-    spelled = F.flatten(
-        F.transform(
-            F.arrays_zip(F.col("indices").alias("i"), F.col("counts").alias("c")),
-            lambda e: F.array_repeat(e["i"].cast("string"), e["c"].cast("int")),
-        )
-    )
-    with_tokens = docs.withColumn("_terms", F.concat(spelled, F.array().cast("array<string>")))
-    return vectors_from_tokens(with_tokens, [str(i) for i in range(size)], "_terms", out).drop("_terms")
+    """Sparse count vectors of (indices, counts) documents over ``size`` terms; counts may be fractions."""
+    dense = array_to_vector(dense_from_sparse(F.lit(size), "indices", "counts"))
+    # The assembler stores each vector in the smaller of its two forms.
+    return VectorAssembler(inputCols=["_dense"], outputCol=out).transform(docs.withColumn("_dense", dense)).drop("_dense")
 
 
 @dataclass
@@ -108,9 +99,9 @@ class TopicFit:
     log_perplexity: float
 
 
-def fit_lda(vectors: DataFrame, k: int, max_iter: int = 10, seed: int = 42, subsampling_rate: float = 0.05,
+def fit_lda(vectors: DataFrame, k: int, max_iter: int = 10, seed: int = 42, subsampling_rate: float = 1.0,
             features: str = "vec") -> TopicFit:
-    """Online LDA; likelihood bound and log perplexity scored on the training documents."""
+    """Online LDA, every iteration over all documents; likelihood bound and log perplexity scored on the training documents."""
     lda = LDA(k=k, maxIter=max_iter, seed=seed, featuresCol=features, optimizer="online",
               subsamplingRate=subsampling_rate)
     model = lda.fit(vectors)

@@ -9,6 +9,8 @@ table, because each load is a newest-version merge.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import trips as TR
@@ -21,10 +23,13 @@ TABLE_PARTITION = "pickup_day"
 QUARANTINE_COLUMNS = ["trip_id", "ingest_ts", "pickup_date", "pickup_time", "dropoff_date", "dropoff_time", "reason"]
 
 
-def merge_trips(spark: SparkSession, delivered: DataFrame, table_path: str) -> MergeResult:
+def merge_trips(
+    spark: SparkSession, delivered: DataFrame, table_path: str, before_write: Callable[[list], None] | None = None
+) -> MergeResult:
     """Merge the valid rows of a delivered batch into the typed trip table."""
+    rows = TR.typed_valid_rows(delivered)
     return merge_latest(
-        spark, TR.typed_valid_rows(delivered), table_path, TABLE_KEY, TABLE_VERSION, TABLE_PARTITION, TR.TYPED_COLUMNS
+        spark, rows, table_path, TABLE_KEY, TABLE_VERSION, TABLE_PARTITION, TR.TYPED_COLUMNS, before_write
     )
 
 

@@ -70,7 +70,7 @@ def text_count_vectors(spark: SparkSession, base_dir: str, size: int = DEFAULT_V
     # joined to the tokens as a small broadcast table.
     vocab_rows = [tuple(r) for r in T.vocabulary(tokens, "line_id", size).collect()]
     vocab = spark.createDataFrame(vocab_rows, "term_index int, term string, total_count long, doc_count long")
-    return T.count_vectors(tokens, "line_id", vocab)
+    return T.count_vectors(tokens, "line_id", vocab, size)
 
 
 def text_topic_task(

@@ -15,7 +15,9 @@ maintains hourly pickup windows (trip count and fare total).  A window
 depends only on the current trips of its pickup day, so each micro-batch
 recomputes the windows of the days it touched from the trip table and
 replaces those day partitions: a corrected trip leaves its old window and
-enters its new one exactly once.
+enters its new one exactly once.  The days are noted beside the windows before
+the trips are merged, because a batch that is replayed after the merge finds
+nothing left to merge and could not tell which windows are still due.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.tables import write_partitions
+from ..operators.tables import empty_partitions, table_exists, write_partitions
 from ..plans.ingest import merge_trips, quarantine_batch, read_trip_table
 from ..sources.csv import TRIP_CSV_SCHEMA, normalize_text, trip_csv_options
 
@@ -53,7 +55,24 @@ def refresh_windows(spark: SparkSession, table_path: str, windows_path: str, day
     if not days:
         return
     trips = read_trip_table(spark, table_path).where(F.col("pickup_day").isin(days))
-    write_partitions(hourly_windows(trips), windows_path, WINDOW_PARTITION, sized=True)
+    windows = hourly_windows(trips)
+    write_partitions(windows, windows_path, WINDOW_PARTITION, sized=True)
+    empty_partitions(windows, windows_path, WINDOW_PARTITION, days)
+
+
+def note_days(spark: SparkSession, windows_path: str, batch_id: int, days: list) -> None:
+    """Keep the pickup days whose windows a batch must refresh."""
+    noted = spark.createDataFrame([(d,) for d in days], "pickup_day date")
+    noted.write.mode("overwrite").parquet(noted_days_path(windows_path, batch_id))
+
+
+def noted_days(spark: SparkSession, windows_path: str, batch_id: int) -> list:
+    path = noted_days_path(windows_path, batch_id)
+    return [r[0] for r in spark.read.parquet(path).collect()] if table_exists(spark, path) else []
+
+
+def noted_days_path(windows_path: str, batch_id: int) -> str:
+    return f"{windows_path.rstrip('/')}-due/batch={batch_id}"
 
 
 def read_windows(spark: SparkSession, windows_path: str) -> DataFrame:
@@ -76,9 +95,11 @@ def start_trip_ingest(
         batch = batch.persist()
         try:
             quarantine_batch(batch, quarantine_path, str(batch_id))
-            result = merge_trips(spark, batch, table_path)
-            if windows_path is not None:
-                refresh_windows(spark, table_path, windows_path, result.partitions)
+            if windows_path is None:
+                merge_trips(spark, batch, table_path)
+            else:
+                merge_trips(spark, batch, table_path, lambda days: note_days(spark, windows_path, batch_id, days))
+                refresh_windows(spark, table_path, windows_path, noted_days(spark, windows_path, batch_id))
         finally:
             batch.unpersist()
 

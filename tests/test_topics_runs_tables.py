@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablelearn.functions import text as tx
@@ -103,6 +104,50 @@ def test_merge_keeps_newest_and_is_repeat_safe(spark, scratch):
     assert res.written_rows == 2 and again.written_rows == 0
 
 
+def test_merge_empties_a_day_that_its_only_trip_left(spark, scratch):
+    path = os.path.join(scratch, "moved")
+    d1, d2 = dt.date(2020, 1, 1), dt.date(2020, 1, 2)
+    cols = ["trip_id", "v", "ts", "day"]
+    for row in [(1, 1.0, 10, d1), (1, 9.0, 20, d2)]:
+        merge_latest(spark, spark.createDataFrame([row], SCHEMA), path, "trip_id", "ts", "day", cols)
+    assert [tuple(r) for r in spark.read.parquet(path).select(cols).collect()] == [(1, 9.0, 20, d2)]
+
+
+def test_windows_due_are_noted_before_the_merge(spark, scratch):
+    from tablelearn.streaming import trips as stream
+
+    path, days = os.path.join(scratch, "windows"), [dt.date(2020, 1, 1), dt.date(2020, 1, 2)]
+    assert stream.noted_days(spark, path, 7) == []
+    stream.note_days(spark, path, 7, days)
+    assert sorted(stream.noted_days(spark, path, 7)) == days
+
+
+def test_windows_survive_a_stop_after_the_merge(spark, scratch, monkeypatch):
+    from tablelearn.plans import ingest
+    from tablelearn.sources.csv import write_trip_csv
+    from tablelearn.streaming import trips as stream
+
+    root = os.path.join(scratch, "stopped")
+    schema = ("trip_id long, pickup_date string, pickup_time string, dropoff_date string, dropoff_time string, "
+              "distance double, fare double, tip double, ingest_ts timestamp")
+    # One made-up trip.
+    row = (1, "1/1/2017", "9:05", "1/1/2017", "9:20", 1.0, 5.0, 0.0, dt.datetime(2017, 1, 1, 10))
+    write_trip_csv(spark.createDataFrame([row], schema), f"{root}/in")
+    paths = [f"{root}/{x}" for x in ("in", "table", "bad", "progress", "windows")]
+    refresh = stream.refresh_windows
+
+    def stop(*args):
+        raise RuntimeError("stopped between the two writes")
+
+    monkeypatch.setattr(stream, "refresh_windows", stop)
+    with pytest.raises(Exception, match="stopped between"):
+        stream.start_trip_ingest(spark, *paths).awaitTermination()
+    assert ingest.read_trip_table(spark, paths[1]).count() == 1
+    monkeypatch.setattr(stream, "refresh_windows", refresh)
+    stream.start_trip_ingest(spark, *paths).awaitTermination()
+    assert [r["trip_count"] for r in stream.read_windows(spark, paths[4]).collect()] == [1]
+
+
 def test_stream_restart_neither_loses_nor_doubles(spark, scratch):
     from tablelearn.plans import ingest
     from tablelearn.sources.csv import write_trip_csv
