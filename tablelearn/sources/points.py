@@ -27,7 +27,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import spread
 
 # A decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent.
@@ -56,7 +55,7 @@ def _tokens(line: Column, separators: str = r"\s+") -> Column:
 def _tokenize(lines: DataFrame, line_col: str, separators: str = r"\s+") -> DataFrame:
     """(line_id, tok) for non-blank lines."""
     return (
-        spread(lines.select("line_id", line_col))
+        lines.select("line_id", line_col)
         .select("line_id", _tokens(F.col(line_col), separators).alias("tok"))
         .where(F.size("tok") > 0)
     )

@@ -45,21 +45,3 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path below the checkpoint root for one job's tables."""
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread an under-partitioned input over the cluster before CPU-heavy row work.
-
-    A small file stored as one row group arrives as one partition, and
-    per-line parsing would then run in a single task.  Only in that case is
-    the input redistributed (round robin, no key) and checkpointed to the
-    shared checkpoint folder; the checkpoint also stops the optimizer from
-    pushing row filters back below the redistribution.  Inputs that already
-    come in at least ``min_partitions`` splits -- any large table -- are
-    returned unchanged, so nothing is added at scale.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    checkpoint_root(df.sparkSession)
-    return df.repartition(target).checkpoint(eager=True)

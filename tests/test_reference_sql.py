@@ -6,7 +6,7 @@ import os
 
 import pytest
 from compare import diff, duckdb_views, rows_of_duckdb, rows_of_spark
-from conftest import data_root
+from folders import data_root
 
 from tablelearn.plans import clusters, fares, point_sql, points, run_sql, runs, text, text_sql, trip_sql, trips
 
