@@ -17,13 +17,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..sources.points import dense_from_sparse
+from ..sources.points import sparse_vectors
 
 MAX_VOCABULARY = 1 << 20
 
@@ -86,9 +86,7 @@ def vectors_from_tokens(tokens: DataFrame, terms: Sequence[str], tokens_col: str
 
 def vectors_from_counts(docs: DataFrame, size: int, out: str = "vec") -> DataFrame:
     """Sparse count vectors of (indices, counts) documents over ``size`` terms; counts may be fractions."""
-    dense = array_to_vector(dense_from_sparse(F.lit(size), "indices", "counts"))
-    # The assembler stores each vector in the smaller of its two forms.
-    return VectorAssembler(inputCols=["_dense"], outputCol=out).transform(docs.withColumn("_dense", dense)).drop("_dense")
+    return sparse_vectors(docs, size, "counts", out)
 
 
 @dataclass

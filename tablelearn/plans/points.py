@@ -19,7 +19,7 @@ from ..operators.models import (LinearWeights, classify, fit_least_squares_vecto
                                 fit_logistic_vectors, margin_of)
 from ..operators.sampling import split_label
 from ..sources import points as PT
-from ..sources.tables import read_table, scratch_path
+from ..sources.tables import read_table
 
 
 def _lines(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -100,18 +100,18 @@ def _split_points(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _sparse_split(spark: SparkSession, base_dir: str, label: str) -> tuple[DataFrame, int]:
+def _sparse_split(spark: SparkSession, base_dir: str) -> tuple[DataFrame, int]:
     """LIBSVM points as sparse vectors with their split, and the feature count."""
     parsed = PT.parse_libsvm(_lines(spark, base_dir, "libsvm_points"))
     size = parsed.size or 0
     rows = parsed.rows.withColumn("split", split_label("line_id"))
-    vectors = PT.sparse_vectors(rows, scratch_path(spark, label), "split", max(size, 1))
+    vectors = PT.sparse_vectors(rows, max(size, 1)).select("line_id", "split", "label", "features")
     return vectors.persist(StorageLevel.MEMORY_AND_DISK), size
 
 
 def regression_metrics_rows(spark: SparkSession, base_dir: str) -> list[tuple]:
     """(metric, item, value) rows of least squares on an 80/20 split of LIBSVM points."""
-    data, size = _sparse_split(spark, base_dir, "libsvm-regression")
+    data, size = _sparse_split(spark, base_dir)
     try:
         counts = data.agg(
             F.count_if(F.col("split") == "train").alias("train"),
@@ -152,7 +152,7 @@ def regression_task(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def classification_metrics_rows(spark: SparkSession, base_dir: str) -> list[tuple]:
     """(metric, value) rows of logistic regression on an 80/20 split of LIBSVM points."""
-    data, _ = _sparse_split(spark, base_dir, "libsvm-classification")
+    data, _ = _sparse_split(spark, base_dir)
     try:
         counts = data.agg(
             F.count_if(F.col("split") == "train").alias("train"),
@@ -178,6 +178,40 @@ def classification_task(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(classification_metrics_rows(spark, base_dir), "metric string, value double")
 
 
+def classifier_row_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Margin, probability of label 1 and predicted class of every LIBSVM point.
+
+    The logistic model is fitted on the training rows; holdout rows are scored too.
+    """
+    data, _ = _sparse_split(spark, base_dir)
+    model = fit_logistic_vectors(data.where(F.col("split") == "train"), max_iter=100)
+    scored = model.transform(data).withColumn("margin", margin_of("rawPrediction"))
+    return scored.select(
+        "line_id",
+        "split",
+        "label",
+        "margin",
+        (1.0 / (1.0 + F.exp(-F.col("margin")))).alias("probability"),
+        F.when(F.col("margin") > 0, 1.0).otherwise(0.0).alias("prediction"),
+    )
+
+
+def point_model_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every weight of the regression and the logistic model of the LIBSVM points.
+
+    ``feature`` is the position in the parsed vectors, NULL for the intercept.
+    """
+    data, size = _sparse_split(spark, base_dir)
+    train = data.where(F.col("split") == "train")
+    rows = []
+    for name, fit in (("regression", fit_least_squares_vectors), ("classification", fit_logistic_vectors)):
+        model = fit(train)
+        rows.append((name, None, float(model.intercept)))
+        rows += [(name, j, float(w)) for j, w in enumerate(model.coefficients.toArray()[:size])]
+    data.unpersist()
+    return spark.createDataFrame(rows, "model string, feature int, weight double")
+
+
 def svm_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Linear SVM (hinge loss, intercept, no penalty) scored on its training rows."""
     train = _split_points(spark, base_dir).where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)

@@ -73,20 +73,43 @@ def text_count_vectors(spark: SparkSession, base_dir: str, size: int = DEFAULT_V
     return T.count_vectors(tokens, "line_id", vocab, size)
 
 
-def text_topic_task(
-    spark: SparkSession, base_dir: str, k: int = 6, size: int = DEFAULT_VOCABULARY, max_iter: int = 10,
-    seed: int = 42, top_words: int = 5,
-) -> DataFrame:
-    """Topic mixture of every line under an LDA model of the lines, with the
-    leading words of each line's dominant topic."""
+def _text_topics(
+    spark: SparkSession, base_dir: str, k: int, size: int, max_iter: int, seed: int, top_words: int
+) -> tuple[T.TopicFit, DataFrame, list[tuple[int, int, str, float]]]:
+    """An LDA model of the lines, their vectors, and (topic, rank, term, weight) of its leading words."""
     tokens = line_tokens(spark, base_dir)
     vocab_rows = T.vocabulary(tokens, "line_id", size).orderBy("term_index").collect()
     terms = [r["term"] for r in vocab_rows]
     vectors = T.vectors_from_tokens(tokens, terms).persist(StorageLevel.MEMORY_AND_DISK)
     fit = T.fit_lda(vectors, k, max_iter=max_iter, seed=seed)
-    topics = T.describe_topics(fit, top_words).collect()
+    leading = [
+        (r["topic"], rank, terms[i], w)
+        for r in T.describe_topics(fit, top_words).collect()
+        for rank, (i, w) in enumerate(zip(r["term_indices"], r["term_weights"]))
+    ]
     vectors.unpersist()
-    words = {r["topic"]: [terms[i] for i in r["term_indices"]] for r in topics}
+    return fit, vectors, leading
+
+
+def text_topic_terms(
+    spark: SparkSession, base_dir: str, k: int = 6, size: int = DEFAULT_VOCABULARY, max_iter: int = 10,
+    seed: int = 42, top_words: int = 10,
+) -> DataFrame:
+    """The leading words of each text topic with their weights, heaviest first (rank 0)."""
+    leading = _text_topics(spark, base_dir, k, size, max_iter, seed, top_words)[2]
+    return spark.createDataFrame(leading, "topic int, rank int, term string, weight double")
+
+
+def text_topic_task(
+    spark: SparkSession, base_dir: str, k: int = 6, size: int = DEFAULT_VOCABULARY, max_iter: int = 10,
+    seed: int = 42, top_words: int = 5,
+) -> DataFrame:
+    """Topic mixture of every line under an LDA model of the lines, with the
+    leading words of each line's dominant topic."""
+    fit, vectors, leading = _text_topics(spark, base_dir, k, size, max_iter, seed, top_words)
+    words: dict[int, list[str]] = {}
+    for topic, _, term, _ in leading:
+        words.setdefault(topic, []).append(term)
     word_map = F.create_map(
         *[x for t in sorted(words) for x in (F.lit(t), F.array(*[F.lit(w) for w in words[t]]))]
     )

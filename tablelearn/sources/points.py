@@ -24,6 +24,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -220,30 +222,11 @@ def dense_from_sparse(size: Column | str, indices: Column | str, values: Column
     )
 
 
-def to_libsvm_text(label: Column | str, indices: Column | str, values: Column | str) -> Column:
-    """A normalized LIBSVM line (``label i:v ...`` with 1-based indices) of a parsed row."""
-    label = F.col(label) if isinstance(label, str) else label
-    indices = F.col(indices) if isinstance(indices, str) else indices
-    values = F.col(values) if isinstance(values, str) else values
-    entries = F.transform(
-        F.arrays_zip(indices.alias("i"), values.alias("v")),
-        lambda e: F.concat((e["i"] + 1).cast("string"), F.lit(":"), e["v"].cast("string")),
-    )
-    return F.concat_ws(" ", label.cast("string"), F.array_join(entries, " "))
+def sparse_vectors(rows: DataFrame, size: int, values: str = "values", out: str = "features") -> DataFrame:
+    """Add the ML vector of (``indices``, ``values``) over ``size`` positions, built in the JVM.
 
-
-def sparse_vectors(rows: DataFrame, path: str, partition: str, size: int) -> DataFrame:
-    """(label, features, partition) with ``features`` as sparse ML vectors.
-
-    Spark SQL has no function that builds a sparse vector from index and
-    value arrays, so validated rows are written once as normalized LIBSVM
-    text under ``path`` (one folder per value of ``partition``) and read back
-    with Spark's LIBSVM reader, which builds the vectors in the JVM.  Wide
-    sparse rows then never become dense arrays.
+    The assembler stores each vector in the smaller of its two forms, so wide
+    rows with few entries stay sparse.
     """
-    (
-        rows.select(to_libsvm_text("label", "indices", "values").alias("value"), F.col(partition))
-        .write.partitionBy(partition)
-        .text(path)
-    )
-    return rows.sparkSession.read.format("libsvm").option("numFeatures", str(size)).load(path)
+    dense = array_to_vector(dense_from_sparse(F.lit(size), "indices", values))
+    return VectorAssembler(inputCols=["_dense"], outputCol=out).transform(rows.withColumn("_dense", dense)).drop("_dense")

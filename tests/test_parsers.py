@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from tablelearn.sources import points as PT
 
@@ -64,14 +63,12 @@ def test_dense_expansion_round_trip(spark):
     assert got == [[0.0, 2.0, 0.0, 4.0, 0.0], [0.0, 0.0, 0.0], [1.0, 0.0, 0.0, 2.0]]
 
 
-def test_sparse_vectors_match_dense_expansion(spark, scratch):
-    import os
-
+def test_sparse_vectors_match_dense_expansion(spark):
     from pyspark.ml.functions import vector_to_array
 
     lines = ["1 1:5 3:0 4:2.5", "0 2:1e-3 5:3", "1"]
-    parsed = PT.parse_libsvm(_lines(spark, lines)).rows.withColumn("part", F.lit("a"))
-    vec = PT.sparse_vectors(parsed, os.path.join(scratch, "sparse-roundtrip"), "part", 5)
+    parsed = PT.parse_libsvm(_lines(spark, lines)).rows
+    vec = PT.sparse_vectors(parsed, 5)
     got = sorted((r["label"], r["x"]) for r in vec.select("label", vector_to_array("features").alias("x")).collect())
     want = sorted(
         (r["label"], r["x"])

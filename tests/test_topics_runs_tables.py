@@ -24,7 +24,7 @@ def test_vocabulary_ranks_ties_by_term(spark):
     df = spark.createDataFrame([(1, ["b", "a", "c"]), (2, ["a", "b", "d", "d"])], "line_id long, tokens array<string>")
     v = [(r["term_index"], r["term"], r["total_count"], r["doc_count"]) for r in T.vocabulary(df, "line_id", 3).collect()]
     assert sorted(v) == [(0, "a", 2, 2), (1, "b", 2, 2), (2, "d", 2, 1)]
-    cv = {r["line_id"]: (r["indices"], r["counts"]) for r in T.count_vectors(df, "line_id", T.vocabulary(df, "line_id", 3)).collect()}
+    cv = {r["line_id"]: (r["indices"], r["counts"]) for r in T.count_vectors(df, "line_id", T.vocabulary(df, "line_id", 3), 3).collect()}
     assert cv == {1: ([0, 1], [1.0, 1.0]), 2: ([0, 1, 2], [1.0, 1.0, 2.0])}
 
 
