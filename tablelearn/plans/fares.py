@@ -14,12 +14,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.timetext import parse_date_text
 from ..operators import trips
 from ..operators.linear import LinearModel, Moments, errors_from_moments, fit_from_moments, fit_least_squares_many, grouped_moments
 from ..operators.metrics import regression_metrics_many
 from ..operators.sampling import sample_hash, split_label
 from ..operators.tables import table_exists
-from ..sources.tables import read_table
+from ..sources.tables import read_table, scratch_path
 from .trips import TEXT_TIMES, clean_columns
 
 M1_FEATURES = ["distance"]
@@ -50,31 +51,36 @@ class FareModels:
 
 
 def fit_fare_models(spark: SparkSession, base_dir: str) -> FareModels:
-    """Fit m1 and m2 on training trips in one pass; evaluate both on the holdout in another."""
+    """Both models of the cleaned trips in a folder."""
     data = model_input(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        train = F.col("split") == "train"
-        test = F.col("split") == "test"
-        # m2 leaves out rows whose duration is unknown; m1 does not need it.
-        has_duration = F.col("duration").isNotNull()
-        models = fit_least_squares_many(
-            data, {"m1": (M1_FEATURES, train), "m2": (M2_FEATURES, train & has_duration)}, "fare"
-        )
-        preds = {}
-        if models["m1"].fitted:
-            preds["m1"] = (models["m1"].prediction(), test)
-        if models["m2"].fitted:
-            preds["m2"] = (models["m2"].prediction(), test & has_duration)
-        metrics = regression_metrics_many(data, "fare", preds) if preds else {}
-        # Holdout sizes are reported even when a model could not be fitted.
-        counts = data.agg(
-            F.count_if(test).alias("t1"), F.count_if(test & has_duration).alias("t2")
-        ).first()
-        for name, key in (("m1", "t1"), ("m2", "t2")):
-            metrics.setdefault(name, {"rows": counts[key], "mse": None, "rmse": None, "mae": None, "r2": None})
-            metrics[name]["rows"] = counts[key]
+        return fit_and_evaluate(data)
     finally:
         data.unpersist()
+
+
+def fit_and_evaluate(data: DataFrame) -> FareModels:
+    """Fit m1 and m2 on training trips in one pass; evaluate both on the holdout in another."""
+    train = F.col("split") == "train"
+    test = F.col("split") == "test"
+    # m2 leaves out rows whose duration is unknown; m1 does not need it.
+    has_duration = F.col("duration").isNotNull()
+    models = fit_least_squares_many(
+        data, {"m1": (M1_FEATURES, train), "m2": (M2_FEATURES, train & has_duration)}, "fare"
+    )
+    preds = {}
+    if models["m1"].fitted:
+        preds["m1"] = (models["m1"].prediction(), test)
+    if models["m2"].fitted:
+        preds["m2"] = (models["m2"].prediction(), test & has_duration)
+    metrics = regression_metrics_many(data, "fare", preds) if preds else {}
+    # Holdout sizes are reported even when a model could not be fitted.
+    counts = data.agg(
+        F.count_if(test).alias("t1"), F.count_if(test & has_duration).alias("t2")
+    ).first()
+    for name, key in (("m1", "t1"), ("m2", "t2")):
+        metrics.setdefault(name, {"rows": counts[key], "mse": None, "rmse": None, "mae": None, "r2": None})
+        metrics[name]["rows"] = counts[key]
     return FareModels(models["m1"], models["m2"], metrics)
 
 
@@ -93,9 +99,14 @@ def fare_model_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame([_model_row(fm.m1, fm.metrics["m1"])], MODEL_COLUMNS)
 
 
-def fare_model_distance_duration(spark: SparkSession, base_dir: str) -> DataFrame:
-    """m2: fare ~ distance + duration; weights and holdout error."""
+def fare_model_distance_duration(spark: SparkSession, base_dir: str, models_path: str | None = None) -> DataFrame:
+    """m2: fare ~ distance + duration; weights and holdout error.
+
+    The fitted models are kept at ``models_path`` (by default a new folder of the
+    checkpoint directory), from where the pricing jobs can load them.
+    """
     fm = fit_fare_models(spark, base_dir)
+    save_models(spark, [fm.m1, fm.m2], models_path or scratch_path(spark, "fare-models"))
     return spark.createDataFrame([_model_row(fm.m2, fm.metrics["m2"])], MODEL_COLUMNS)
 
 
@@ -235,3 +246,46 @@ def fare_model_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
         rows.append((model.name, "intercept", model.intercept))
         rows += [(model.name, f, w) for f, w in zip(model.features, model.coefficients)]
     return spark.createDataFrame(rows, "model string, term string, coefficient double")
+
+
+EARLIER_TRIPS = 30
+
+
+def fare_backtest_monthly(spark: SparkSession, base_dir: str, earlier_trips: int = EARLIER_TRIPS) -> DataFrame:
+    """Error of both models on each month's trips when fitted on all earlier months.
+
+    Months with fewer than ``earlier_trips`` trips before them are left out.  The
+    moments of each month are merged in order, so all fits take one grouped pass;
+    a second pass scores every trip with the models of its month.
+    """
+    data = (
+        trips.with_duration(clean_columns(spark, base_dir, TEXT_TIMES))
+        .where(F.col("duration").isNotNull())
+        .select(F.trunc(parse_date_text("pickup_date"), "month").alias("month"), "distance", "duration", "fare")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    months = grouped_moments(data, ["month"], ["distance", "duration", "fare"])
+    earlier, fits = Moments.empty(3), []
+    for (month,), moments in sorted(months.items()):
+        if earlier.n >= earlier_trips:
+            for model, idx, features in (("m1", [0, 2], M1_FEATURES), ("m2", [0, 1, 2], M2_FEATURES)):
+                fit = fit_from_moments(earlier.select(idx), features, model)
+                fits.append((month, model, earlier.n, fit.intercept, fit.coefficients[0], (fit.coefficients + [0.0])[1]))
+        earlier = earlier.merge(moments)
+    models = spark.createDataFrame(
+        fits, "month date, model string, train_rows long, b double, w_distance double, w_duration double"
+    )
+    error = F.col("fare") - (F.col("b") + F.col("w_distance") * F.col("distance") + F.col("w_duration") * F.col("duration"))
+    return (
+        data.join(models, "month")
+        .withColumn("error", error)
+        .groupBy("month", "model", "train_rows")
+        .agg(
+            F.count("*").alias("test_rows"),
+            F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"),
+            F.avg(F.abs("error")).alias("mae"),
+            F.var_pop("fare").alias("spread"),
+        )
+        .withColumn("r2", F.when(F.col("spread") > 0, 1 - F.col("rmse") * F.col("rmse") / F.col("spread")))
+        .drop("spread")
+    )

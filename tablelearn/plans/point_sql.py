@@ -190,3 +190,25 @@ r AS (
   FROM v)
 SELECT line_id, reason FROM r WHERE reason IS NOT NULL
 """
+
+
+def _file_rows(table: str, good: str) -> str:
+    """Counts per file of one table; ``good`` selects line_id and the features of its good lines."""
+    return f"""
+SELECT '{table}' AS dataset, file_name, count(*) AS lines,
+       count(*) FILTER (WHERE trim(line, E' \\t\\r') = '') AS blank_lines, count(g.line_id) AS good_lines,
+       count(*) FILTER (WHERE trim(line, E' \\t\\r') <> '' AND g.line_id IS NULL) AS bad_lines,
+       CAST(coalesce(sum(len(list_filter(g.x, lambda v: v <> 0))), 0) AS BIGINT) AS nonzero_values
+FROM {table} l LEFT JOIN ({good}) g USING (line_id) GROUP BY file_name"""
+
+
+POINT_FILES_LOAD_SQL = " UNION ALL ".join(
+    [
+        _file_rows(t, f"WITH {libsvm_good(t)} SELECT line_id, vals AS x FROM good")
+        for t in ("libsvm_points", "cluster_points", "term_counts")
+    ]
+    + [
+        _file_rows("dense_points", f"SELECT line_id, features AS x FROM ({DENSE_POINTS_PARSE_SQL})"),
+        _file_rows("lpsa_points", f"SELECT line_id, features AS x FROM ({LPSA_POINTS_PARSE_SQL})"),
+    ]
+)

@@ -10,16 +10,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.hashing import key_unit_hash
 from ..operators import metrics as M
 from ..operators.linear import fit_least_squares
 from ..operators.models import (LinearWeights, classify, fit_least_squares_vectors, fit_linear_svm, fit_logistic,
-                                fit_logistic_vectors, margin_of)
+                                fit_logistic_vectors, fit_penalized_logistic, margin_of)
 from ..operators.sampling import split_label
 from ..sources import points as PT
-from ..sources.tables import read_table
+from ..sources.tables import read_table, scratch_path
 
 
 def _lines(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -249,6 +251,50 @@ def svm_text_task(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+PENALTIES = (0.001, 0.01, 0.1, 1.0)
+
+
+def classifier_penalty_choice(
+    spark: SparkSession, base_dir: str, penalties: Sequence[float] = PENALTIES, folds: int = 5, model_path: str | None = None
+) -> DataFrame:
+    """Log loss and accuracy of a logistic classifier per penalty, by cross-validation.
+
+    Every row is scored by the model that did not see its fold.  The model with the
+    best penalty is then fitted on all rows and saved at ``model_path`` (by default a
+    new folder of the checkpoint directory).
+    """
+    fold = F.floor(folds * key_unit_hash("line_id", "fold")).cast("int")
+    data = (
+        dense_points_parse(spark, base_dir)
+        .where(F.col("label").isin(0.0, 1.0))
+        .select("label", "features", array_to_vector("features").alias("vector"), fold.alias("fold"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    schema = "penalty double, rows long, log_loss double, accuracy double, is_best boolean"
+    try:
+        present = [r[0] for r in data.select("fold").distinct().collect()]
+        if len(present) < 2:
+            return spark.createDataFrame([], schema)
+        sign = 2 * F.col("label") - 1
+        scores = []
+        for p in penalties:
+            margin = F.lit(None).cast("double")
+            for i in present:
+                model = fit_penalized_logistic(data.where(F.col("fold") != i), p, "vector")
+                weights = LinearWeights(model.coefficients.toArray().tolist(), model.intercept)
+                margin = F.when(F.col("fold") == i, weights.margin("features")).otherwise(margin)
+            held_out = data.select("label", (sign * margin).alias("m"))
+            # ln(1 + e^-m), written so that it cannot overflow.
+            loss = F.log1p(F.exp(-F.abs("m"))) + F.greatest(-F.col("m"), F.lit(0.0))
+            right = (F.col("m") > 0) | ((F.col("m") == 0) & (F.col("label") == 0))
+            scores.append((p, *held_out.agg(F.count("*"), F.avg(loss), F.avg(right.cast("int"))).first()))
+        best = min(scores, key=lambda s: (s[2], s[0]))[0]
+        fit_penalized_logistic(data, best, "vector").save(model_path or scratch_path(spark, "dense-classifier"))
+    finally:
+        data.unpersist()
+    return spark.createDataFrame([(*s, s[0] == best) for s in scores], schema)
+
+
 DEFAULT_DENSE_WEIGHTS = tuple([1.0] * 8 + [-1.0] * 8)
 
 

@@ -33,3 +33,14 @@ t AS (SELECT task, arg_max(run_id, (run_ts, run_id)) AS run_id FROM d GROUP BY t
 SELECT d.task, model, k, metric, item, d.run_id, run_ts, value
 FROM d JOIN t ON d.task = t.task AND d.run_id = t.run_id
 """
+
+RUN_METRIC_TREND_SQL = """
+WITH d AS (SELECT DISTINCT * FROM run_metrics),
+t AS (SELECT run_id, max(run_ts) AS run_time FROM d GROUP BY run_id),
+p AS (SELECT d.*, lag(d.run_id) OVER w AS previous_run_id, lag(value) OVER w AS previous_value
+      FROM d JOIN t USING (run_id)
+      WINDOW w AS (PARTITION BY task, model, k, metric, item ORDER BY run_time, d.run_id))
+SELECT run_id, run_ts, task, model, k, metric, item, value, previous_run_id, previous_value,
+       value - previous_value AS change
+FROM p
+"""

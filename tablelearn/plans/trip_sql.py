@@ -455,3 +455,22 @@ SELECT count(*) AS trips, CAST(sum(rows) AS BIGINT) AS delivered_rows,
        CAST(sum(versions - 1) AS BIGINT) AS superseded_versions
 FROM t
 """
+
+FARE_BACKTEST_MONTHLY_SQL = f"""
+WITH {CURRENT}, {CLEANING}, {parsed('clean')},
+d AS (SELECT CAST(date_trunc('month', pd) AS DATE) AS month, distance, ({DURATION}) / 60.0 AS duration, fare
+      FROM p WHERE ({DURATION}) IS NOT NULL),
+c AS (SELECT m.month, count(*) AS n, regr_intercept(fare, distance) AS b1, regr_slope(fare, distance) AS w1,
+             avg(distance) AS mx, avg(duration) AS mt, avg(fare) AS my,
+             covar_pop(distance, distance) AS sxx, covar_pop(distance, duration) AS sxt, covar_pop(duration, duration) AS stt,
+             covar_pop(distance, fare) AS sxy, covar_pop(duration, fare) AS sty
+      FROM (SELECT DISTINCT month FROM d) m JOIN d ON d.month < m.month GROUP BY m.month HAVING count(*) >= 30),
+w AS (SELECT *, (stt * sxy - sxt * sty) / (sxx * stt - sxt * sxt) AS wx, (sxx * sty - sxt * sxy) / (sxx * stt - sxt * sxt) AS wt
+      FROM c),
+e AS (SELECT month, 'm1' AS model, n, fare, fare - b1 - w1 * distance AS e FROM d JOIN w USING (month)
+      UNION ALL
+      SELECT month, 'm2', n, fare, fare - my - wx * (distance - mx) - wt * (duration - mt) FROM d JOIN w USING (month))
+SELECT month, model, n AS train_rows, count(*) AS test_rows, sqrt(avg(e * e)) AS rmse, avg(abs(e)) AS mae,
+       CASE WHEN var_pop(fare) > 0 THEN 1 - avg(e * e) / var_pop(fare) END AS r2
+FROM e GROUP BY month, model, n
+"""

@@ -11,8 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +19,7 @@ from ..operators import cleaning, trips
 from ..operators.cleaning import present
 from ..operators.dedup import latest_per_key
 from ..operators.quantiles import DEFAULT_PROBABILITIES, approx_quantiles, exact_quantiles, quantile_frame
+from ..operators.ranks import rank_correlations
 from ..operators.sampling import sample_by_key, split_label
 from ..sources.tables import read_table
 
@@ -347,31 +346,16 @@ def trip_assemble_features(
 
 
 def trip_spearman(spark: SparkSession, base_dir: str, features: Sequence[str] = ("distance", "duration", "fare", "tip")) -> DataFrame:
-    """Spearman correlation of every pair of cleaned trip measures.
-
-    ``Correlation.corr`` ranks each column with a distributed sort (ties get
-    their average rank) and returns only the d x d matrix.  A measure with a
-    single value has no correlation: NaN, with itself too.
-    """
+    """Spearman correlation of every pair of cleaned trip measures."""
     return spearman_pairs(_clean_with_duration(spark, base_dir), features)
 
 
 def spearman_pairs(trips: DataFrame, features: Sequence[str]) -> DataFrame:
     """(feature_i, feature_j, rho) of every pair of columns."""
-    spark = trips.sparkSession
-    df = trips.select(*features)
-    varies = df.agg(*[F.coalesce(F.min(f) < F.max(f), F.lit(False)) for f in features]).first()
-    schema = "feature_i string, feature_j string, rho double"
-    if not any(varies):
-        return spark.createDataFrame([(a, b, float("nan")) for a in features for b in features], schema)
-    vec = VectorAssembler(inputCols=list(features), outputCol="v").transform(df).select("v")
-    mat = Correlation.corr(vec, "v", "spearman").head()[0].toArray()
-    rows = [
-        (a, b, float(mat[i][j]) if varies[i] and varies[j] else float("nan"))
-        for i, a in enumerate(features)
-        for j, b in enumerate(features)
-    ]
-    return spark.createDataFrame(rows, schema)
+    rho = rank_correlations(trips, features)
+    return trips.sparkSession.createDataFrame(
+        [(a, b, rho[a, b]) for a in features for b in features], "feature_i string, feature_j string, rho double"
+    )
 
 
 def trip_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -56,11 +56,7 @@ def _tokens(line: Column, separators: str = r"\s+") -> Column:
 
 def _tokenize(lines: DataFrame, line_col: str, separators: str = r"\s+") -> DataFrame:
     """(line_id, tok) for non-blank lines."""
-    return (
-        lines.select("line_id", line_col)
-        .select("line_id", _tokens(F.col(line_col), separators).alias("tok"))
-        .where(F.size("tok") > 0)
-    )
+    return lines.where(F.col(line_col).rlike(r"\S")).select("line_id", _tokens(F.col(line_col), separators).alias("tok"))
 
 
 def _first_failure(checks: list[tuple[Column, str]]) -> Column:

@@ -8,7 +8,7 @@ import pytest
 from compare import diff, duckdb_views, rows_of_duckdb, rows_of_spark
 from folders import data_root
 
-from tablelearn.plans import clusters, fares, point_sql, points, run_sql, runs, text, text_sql, trip_sql, trips
+from tablelearn.plans import clusters, fares, point_files, point_sql, points, run_sql, runs, text, text_sql, trip_sql, trips
 
 CASES = {
     "clean_trips": (trips.clean_trips, trip_sql.CLEAN_TRIPS_SQL),
@@ -40,6 +40,9 @@ CASES = {
     "fare_pair_compare": (fares.fare_pair_compare, trip_sql.FARE_PAIR_COMPARE_SQL),
     "fare_model_coefficients": (fares.fare_model_coefficients, trip_sql.FARE_MODEL_COEFFICIENTS_SQL),
     "fare_fraction_sweep": (fares.fare_fraction_sweep, trip_sql.FARE_FRACTION_SWEEP_SQL),
+    "fare_backtest_monthly": (fares.fare_backtest_monthly, trip_sql.FARE_BACKTEST_MONTHLY_SQL),
+    "point_files_load": (point_files.point_files_load, point_sql.POINT_FILES_LOAD_SQL),
+    "run_metric_trend": (runs.run_metric_trend, run_sql.RUN_METRIC_TREND_SQL),
     "libsvm_quarantine": (points.libsvm_quarantine, point_sql.LIBSVM_QUARANTINE_SQL),
     "libsvm_parse": (points.libsvm_parse, point_sql.LIBSVM_PARSE_SQL),
     "libsvm_dense_vectors": (points.libsvm_dense_vectors, point_sql.LIBSVM_DENSE_VECTORS_SQL),
