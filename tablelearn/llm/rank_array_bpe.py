@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import functools
 import json
-import unicodedata
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,6 +18,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from tablelearn.llm.packing import byte_letters
 
@@ -61,6 +61,10 @@ class WordEncoder:
         self.final = [vocab[letters[byte] + end] for byte in range(256)]
         split = next(x for x in settings["pre_tokenizer"]["pretokenizers"] if x["type"] == "Split")
         self.split_words = regex.compile(split["pattern"]["Regex"]).findall
+        self.lower = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]).normalize_str
+        self.split_like_library = pre_tokenizers.Split(
+            Regex(split["pattern"]["Regex"]), split["behavior"].lower(), split["invert"]
+        ).pre_tokenize_str
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
         self.words = Remembered(self.word)
         self.chunks = Remembered(self.chunk)
@@ -84,9 +88,10 @@ class WordEncoder:
 
     def chunk(self, chunk: str) -> bytes:
         """The ids of what stands between two spaces: a word, its punctuation, or more."""
-        # Lower-case letter by letter: a sigma ends a word like any other.
-        lower = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
-        return b"".join(map(self.words.__getitem__, self.split_words(lower)))
+        if chunk.isascii():
+            return b"".join(map(self.words.__getitem__, self.split_words(chunk.lower())))
+        # What is a letter, and its small form, depends on the version of Unicode, so the library decides.
+        return b"".join(self.words[word] for word, _ in self.split_like_library(self.lower(chunk)))
 
     def encode(self, text: str) -> bytes:
         if "<|" not in text:
