@@ -29,10 +29,32 @@ def _lines(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
 
 
 # -- parsing -----------------------------------------------------------------
+#
+# Each parsing job writes the lines it sets aside, with the first rule each broke,
+# to ``quarantine_path`` (by default a new folder of the checkpoint directory).
 
-def libsvm_parse(spark: SparkSession, base_dir: str, num_features: int | None = None) -> DataFrame:
+def _keep_bad_lines(spark: SparkSession, parsed: PT.Parsed, quarantine_path: str | None) -> DataFrame:
+    parsed.quarantine.write.parquet(quarantine_path or scratch_path(spark, "bad-lines"))
+    return parsed.rows
+
+
+def _libsvm_points(spark: SparkSession, base_dir: str, num_features: int | None = None) -> PT.Parsed:
+    return PT.parse_libsvm(_lines(spark, base_dir, "libsvm_points"), num_features=num_features)
+
+
+def _dense_points(spark: SparkSession, base_dir: str, width: int = 16) -> PT.Parsed:
+    return PT.parse_dense(_lines(spark, base_dir, "dense_points"), width=width)
+
+
+def _lpsa_points(spark: SparkSession, base_dir: str, width: int = 8) -> PT.Parsed:
+    return PT.parse_dense(_lines(spark, base_dir, "lpsa_points"), width=width, comma_separated=True)
+
+
+def libsvm_parse(
+    spark: SparkSession, base_dir: str, num_features: int | None = None, quarantine_path: str | None = None
+) -> DataFrame:
     """Label and sparse features of each good LIBSVM line."""
-    return PT.parse_libsvm(_lines(spark, base_dir, "libsvm_points"), num_features=num_features).rows
+    return _keep_bad_lines(spark, _libsvm_points(spark, base_dir, num_features), quarantine_path)
 
 
 def libsvm_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -40,24 +62,24 @@ def libsvm_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return PT.libsvm_entries(_lines(spark, base_dir, "libsvm_points")).quarantine
 
 
-def dense_points_parse(spark: SparkSession, base_dir: str, width: int = 16) -> DataFrame:
+def dense_points_parse(spark: SparkSession, base_dir: str, width: int = 16, quarantine_path: str | None = None) -> DataFrame:
     """Label and fixed-width dense features of ``label x1 ... x16`` lines."""
-    return PT.parse_dense(_lines(spark, base_dir, "dense_points"), width=width).rows
+    return _keep_bad_lines(spark, _dense_points(spark, base_dir, width), quarantine_path)
 
 
-def lpsa_points_parse(spark: SparkSession, base_dir: str, width: int = 8) -> DataFrame:
+def lpsa_points_parse(spark: SparkSession, base_dir: str, width: int = 8, quarantine_path: str | None = None) -> DataFrame:
     """Label and features of ``y,x1 x2 ...`` lines (commas are separators)."""
-    return PT.parse_dense(_lines(spark, base_dir, "lpsa_points"), width=width, comma_separated=True).rows
+    return _keep_bad_lines(spark, _lpsa_points(spark, base_dir, width), quarantine_path)
 
 
-def cluster_points_positional_parse(spark: SparkSession, base_dir: str) -> DataFrame:
+def cluster_points_positional_parse(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Coordinates of ``n i:v ...`` lines by token position, indices ignored."""
-    return PT.parse_positional(_lines(spark, base_dir, "cluster_points")).rows
+    return _keep_bad_lines(spark, PT.parse_positional(_lines(spark, base_dir, "cluster_points")), quarantine_path)
 
 
-def term_counts_parse(spark: SparkSession, base_dir: str) -> DataFrame:
+def term_counts_parse(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Bag-of-words rows of the LIBSVM-format term-count corpus."""
-    return PT.parse_term_counts(_lines(spark, base_dir, "term_counts")).rows
+    return _keep_bad_lines(spark, PT.parse_term_counts(_lines(spark, base_dir, "term_counts")), quarantine_path)
 
 
 def point_vector_width(
@@ -87,14 +109,14 @@ def point_vector_width(
 
 def libsvm_dense_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parsed LIBSVM points with features expanded to dense arrays (absent = 0)."""
-    rows = libsvm_parse(spark, base_dir)
+    rows = _libsvm_points(spark, base_dir).rows
     return rows.select("line_id", "label", PT.dense_from_sparse("size", "indices", "values").alias("features"))
 
 
 # -- models on LIBSVM points ---------------------------------------------------
 
 def _split_points(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = libsvm_parse(spark, base_dir)
+    rows = _libsvm_points(spark, base_dir).rows
     return rows.select(
         "line_id", "label", "size",
         PT.dense_from_sparse("size", "indices", "values").alias("features"),
@@ -104,7 +126,7 @@ def _split_points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _sparse_split(spark: SparkSession, base_dir: str) -> tuple[DataFrame, int]:
     """LIBSVM points as sparse vectors with their split, and the feature count."""
-    parsed = PT.parse_libsvm(_lines(spark, base_dir, "libsvm_points"))
+    parsed = _libsvm_points(spark, base_dir)
     size = parsed.size or 0
     rows = parsed.rows.withColumn("split", split_label("line_id"))
     vectors = PT.sparse_vectors(rows, max(size, 1)).select("line_id", "split", "label", "features")
@@ -225,7 +247,7 @@ def svm_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- models on dense text points ---------------------------------------------
 
 def _dense_task(spark: SparkSession, base_dir: str, fit) -> DataFrame:
-    data = dense_points_parse(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    data = _dense_points(spark, base_dir).rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = data.count()
         if n == 0:
@@ -265,7 +287,7 @@ def classifier_penalty_choice(
     """
     fold = F.floor(folds * key_unit_hash("line_id", "fold")).cast("int")
     data = (
-        dense_points_parse(spark, base_dir)
+        _dense_points(spark, base_dir).rows
         .where(F.col("label").isin(0.0, 1.0))
         .select("label", "features", array_to_vector("features").alias("vector"), fold.alias("fold"))
         .persist(StorageLevel.MEMORY_AND_DISK)
@@ -302,7 +324,7 @@ def dense_points_eval(
     spark: SparkSession, base_dir: str, weights: Sequence[float] = DEFAULT_DENSE_WEIGHTS, intercept: float = 0.0
 ) -> DataFrame:
     """Metrics of a given linear classifier over all dense points."""
-    scored = classify(dense_points_parse(spark, base_dir), LinearWeights(list(weights), intercept))
+    scored = classify(_dense_points(spark, base_dir).rows, LinearWeights(list(weights), intercept))
     scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     met = M.weighted_classification_metrics(M.confusion_counts(scored))
     auc = M.roc_auc(scored, "label", "margin")
@@ -316,7 +338,7 @@ def dense_points_eval(
 
 def lpsa_regression_task(spark: SparkSession, base_dir: str, width: int = 8) -> DataFrame:
     """Least squares through the origin on comma-format points; in-sample MSE and weights."""
-    parsed = lpsa_points_parse(spark, base_dir, width)
+    parsed = _lpsa_points(spark, base_dir, width).rows
     cols = [f"x{i}" for i in range(width)]
     data = parsed.select("label", *[F.col("features")[i].alias(c) for i, c in enumerate(cols)])
     data = data.persist(StorageLevel.MEMORY_AND_DISK)

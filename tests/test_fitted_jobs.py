@@ -117,3 +117,14 @@ def test_loaded_point_files_keep_bad_lines(spark, sf_small, scratch):
     want = {(r["line_id"], r["reason"]) for r in points.libsvm_quarantine(spark, sf_small).collect()}
     got = spark.read.parquet(bad).where("dataset = 'libsvm_points'").collect()
     assert {(r["line_id"], r["reason"]) for r in got} == want
+
+
+@pytest.mark.parametrize("job", [
+    points.libsvm_parse, points.dense_points_parse, points.lpsa_points_parse,
+    points.cluster_points_positional_parse, points.term_counts_parse,
+])
+def test_parsing_jobs_write_their_bad_lines(spark, sf_small, scratch, job):
+    path = f"{scratch}/{job.__name__}"
+    good = {r["line_id"] for r in job(spark, sf_small, quarantine_path=path).collect()}
+    bad = spark.read.parquet(path).collect()
+    assert all(r["reason"] for r in bad) and good.isdisjoint(r["line_id"] for r in bad)
