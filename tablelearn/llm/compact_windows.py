@@ -9,7 +9,8 @@ running minimum yields them from left to right.  A text of n words has about
 Windows with the same minimum in different documents are the candidates.  Where
 the windows of enough hash functions overlap, a section of the text is likely to
 repeat; sections are then compared shingle by shingle with the first document
-that has their minima, and the passages similar enough are returned.
+that has their minima, and with the first that has the same words between them,
+and the passages similar enough are returned.
 """
 
 from __future__ import annotations
@@ -102,8 +103,28 @@ def windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.
     return mix(hashes[at] ^ mix(behind + SEEDS[function])), first, last
 
 
+def exact_keys(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A key of every passage of ``width`` shingles, for finding those repeated word for word.
+
+    It hashes all shingles between the outermost of the passage's smallest hashes.
+    They lie inside the passage, so equal passages have equal keys whatever
+    surrounds them, while copies edited in between have others.
+    """
+    place = np.arange(len(hashes), dtype=np.uint64)
+    least = running_min((hashes * SEEDS[:, None] & ~PLACE) | place, width) & PLACE
+    first, last = least.min(axis=0).astype(np.int64), least.max(axis=0).astype(np.int64)
+    new = np.r_[True, (first[1:] != first[:-1]) | (last[1:] != last[:-1])]
+    total = np.r_[np.uint64(0), np.cumsum(hashes, dtype=np.uint64)]
+    return np.unique(mix(total[last[new] + 1] - total[first[new]]))
+
+
 def sections(hashes: np.ndarray, width: int, repeats: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-    """(start, end, keys) where repeated windows of at least ``AGREE`` functions overlap."""
+    """(start, end, keys) where repeated windows of at least ``AGREE`` functions overlap.
+
+    The keys are those of the windows and of the passages in them.  A section goes
+    on for five shingles, because the key of a window that ends with a repeated
+    passage also covers words behind it.
+    """
     key, first, last = windows(hashes, width)
     slot = key >> np.uint64(64 - FILTER_BITS)
     hit = (repeats[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
@@ -117,7 +138,34 @@ def sections(hashes: np.ndarray, width: int, repeats: np.ndarray) -> Iterator[tu
     edges = np.flatnonzero(enough[1:] != enough[:-1])
     for start, end in zip(edges[::2], edges[1::2]):
         inside = (first < end) & (last >= start)
-        yield int(start), int(end - 1 + width), np.unique(key[inside])
+        stop = min(int(end) - 1 + width + SHINGLE, len(hashes))
+        yield int(start), stop, np.r_[np.unique(key[inside]), exact_keys(hashes[start:stop], width)]
+
+
+def aligned(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of ``own`` whose shingle ``other`` has too, and the matching places there.
+
+    A shingle that ``other`` repeats goes with its neighbours: it gets the shift of
+    the last shingle before it, or the next one behind it, that has one match only.
+    """
+    order = np.argsort(other, kind="stable")
+    ranked = other[order]
+    left, right = np.searchsorted(ranked, own), np.searchsorted(ranked, own, side="right")
+    common = np.flatnonzero(right > left)
+    place = order[left[common]]
+    sure = right[common] - left[common] == 1
+    if sure.all():
+        return common, place
+    sure[0] = True
+    shift, at = place - common, np.arange(len(common))
+    before = np.maximum.accumulate(np.where(sure, at, 0))
+    behind = np.minimum.accumulate(np.where(sure, at, len(at) - 1)[::-1])[::-1]
+    for anchor in (behind, before):
+        guess = common + shift[anchor]
+        fits = (guess >= 0) & (guess < len(other))
+        fits[fits] = other[guess[fits]] == own[common[fits]]
+        place = np.where(fits, guess, place)
+    return common, place
 
 
 def shared_passages(
@@ -128,13 +176,10 @@ def shared_passages(
     Every ``width`` shingles in a row of such a passage have at least the given
     Jaccard similarity with a passage of ``other``.
     """
-    order = np.argsort(other, kind="stable")
-    at = np.minimum(np.searchsorted(other[order], own), len(other) - 1)
-    place = order[at]
-    common = np.flatnonzero(other[place] == own)
+    common, place = aligned(own, other)
     if not len(common):
         return
-    shift = place[common] - common
+    shift = place - common
     # Words put in or left out move a passage a little; a jump is another passage.
     breaks = np.flatnonzero(np.abs(np.diff(shift)) > width // 4) + 1
     needed = int(np.ceil(width * 2 * similarity / (1 + similarity)))
@@ -150,7 +195,7 @@ def shared_passages(
         for a, b in zip(edges[::2], edges[1::2]):
             inside = part[(part >= start + a) & (part < start + b - 1 + width)]
             span = int(inside[-1] - inside[0] + 1)
-            yield int(inside[0]), int(inside[-1] + 1), int(place[inside[0]]), len(inside) / (2 * span - len(inside))
+            yield int(inside[0]), int(inside[-1] + 1), int(place[np.searchsorted(common, inside[0])]), len(inside) / (2 * span - len(inside))
 
 
 def repeated_keys(documents: DataFrame, width: int) -> np.ndarray:

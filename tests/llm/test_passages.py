@@ -3,7 +3,15 @@
 import numpy as np
 import pytest
 
-from tablelearn.llm.compact_windows import repeated_passages, running_min, shared_passages, shingles, windows, without_passages
+from tablelearn.llm.compact_windows import (
+    exact_keys,
+    repeated_passages,
+    running_min,
+    shared_passages,
+    shingles,
+    windows,
+    without_passages,
+)
 
 SCHEMA = "doc_id long, text string, start string"
 
@@ -37,6 +45,33 @@ def test_similar_passages_are_found_and_others_are_not():
     assert list(shared_passages(shingles(" ".join(words(random, 200))), b, 46, 0.8)) == []
 
 
+def test_texts_that_repeat_themselves_are_matched_whole():
+    random = np.random.default_rng(5)
+    line = words(random, 20)
+    # Made-up junk: one word over and over, then another, then a line several times.
+    junk = ["x"] * 40 + ["y"] * 30 + line * 4
+    a, b = shingles(" ".join(words(random, 9) + junk)), shingles(" ".join(junk + words(random, 30)))
+    ((start, end, other, similarity),) = shared_passages(a, b, 46, 0.8)
+    assert (start, end, other, similarity) == (9, len(a), 0, 1)
+
+
+def test_equal_passages_share_an_exact_key_in_any_surroundings():
+    random = np.random.default_rng(6)
+    for _ in range(50):
+        passage = words(random, 50)
+        a, b = (shingles(" ".join(words(random, 40) + passage + words(random, 40))) for _ in range(2))
+        assert len(np.intersect1d(exact_keys(a, 46), exact_keys(b, 46))) >= 1
+
+
+def test_equal_copies_are_found_behind_a_less_similar_one(spark):
+    random = np.random.default_rng(7)
+    passage = words(random, 150)
+    earlier = [w if i % 12 else "other" for i, w in enumerate(passage)]
+    texts = [(1, " ".join(earlier)), (2, " ".join(passage)), (3, " ".join(passage))]
+    rows = repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["first_doc_id"], r["similarity"]) for r in rows} == {(3, 2, 1.0)}
+
+
 @pytest.fixture(scope="module")
 def planted():
     random = np.random.default_rng(3)
