@@ -4,10 +4,13 @@
 (greatest version column).  It is repeat-safe: merging the same batch twice,
 or an older batch after a newer one, changes nothing, because only rows that
 beat the stored version are written.  Only the partitions those rows enter
-or leave are rewritten, with dynamic partition overwrite; the rows to write
-are first checkpointed to the shared checkpoint folder, so the overwrite
-never reads the files it replaces.  A day that all its rows have left is
-replaced by an empty one.
+or leave are rewritten, with dynamic partition overwrite.  A day that all its
+rows have left is replaced by an empty one.
+
+The rows to write are first stored whole in the shared checkpoint folder and
+noted beside the table.  A merge that stops while it replaces partitions is
+finished from there by the next one, so rows that were in the table before
+are not lost with the partitions already removed.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ..sources.tables import checkpoint_root
+from ..sources.tables import checkpoint_root, scratch_path
 from .dedup import latest_per_key
 
 
@@ -77,6 +80,24 @@ def empty_partitions(written: DataFrame, path: str, partition: str, values: list
         nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition}={value}")
 
 
+def note_merge(spark: SparkSession, path: str, rows: str, partition_type: str, values: list) -> None:
+    """Note that the partitions ``values`` of the table must become those stored at ``rows``."""
+    note = spark.createDataFrame([(rows, v) for v in values], f"rows string, value {partition_type}")
+    note.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}-merge")
+
+
+def finish_merge(spark: SparkSession, path: str, partition: str) -> None:
+    """Replace the partitions that the noted merge has to replace; nothing if it is complete."""
+    note = f"{path.rstrip('/')}-merge"
+    due = spark.read.parquet(note).collect() if table_exists(spark, note) else []
+    if not due:
+        return
+    merged = spark.read.parquet(due[0]["rows"])
+    write_partitions(merged, path, partition, sized=True)
+    empty_partitions(merged, path, partition, [r["value"] for r in due])
+    note_merge(spark, path, "", merged.schema[partition].dataType.simpleString(), [])
+
+
 def merge_latest(
     spark: SparkSession,
     incoming: DataFrame,
@@ -93,6 +114,7 @@ def merge_latest(
     caller can finish what depends on them if the job stops after the write.
     """
     columns = list(columns)
+    finish_merge(spark, path, partition)
     batch = latest_per_key(incoming.select(*columns), key, version, columns)
     if not table_exists(spark, path):
         checkpoint_root(spark)
@@ -124,11 +146,12 @@ def merge_latest(
         return MergeResult(0, [])
     affected = existing.where(F.col(partition).isin(days))
     merged = latest_per_key(affected.unionByName(winners.select(*columns)), key, version, columns)
-    merged = merged.checkpoint(eager=True)
+    rows = scratch_path(spark, "merge")
+    merged.write.parquet(rows)
     if before_write:
         before_write(days)
-    write_partitions(merged, path, partition, sized=True)
-    empty_partitions(merged, path, partition, days)
+    note_merge(spark, path, rows, merged.schema[partition].dataType.simpleString(), days)
+    finish_merge(spark, path, partition)
     return MergeResult(winners.count(), days)
 
 

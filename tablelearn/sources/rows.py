@@ -1,14 +1,16 @@
-"""Distributed tables from caller-supplied rows."""
+"""Hypothetical trips that a caller hands over as lines of JSON."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
 SCENARIO_SCHEMA = "scenario_id long, distance double, duration double"
 
 
-def table_from_rows(spark: SparkSession, rows: Iterable[tuple], schema: str = SCENARIO_SCHEMA) -> DataFrame:
-    """A table of the given tuples under a declared schema; NULLs and repeats kept."""
-    return spark.createDataFrame(list(rows), schema)
+def read_supplied_rows(spark: SparkSession, path: str, schema: str = SCENARIO_SCHEMA) -> DataFrame:
+    """The rows at ``path``, one JSON object a line, under a declared schema.
+
+    Missing fields are NULL and repeated rows stay.  A line that does not fit the
+    schema is an error, so that no supplied row is lost silently.
+    """
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)

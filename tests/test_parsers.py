@@ -75,3 +75,12 @@ def test_sparse_vectors_match_dense_expansion(spark):
         for r in parsed.select("label", PT.dense_from_sparse("size", "indices", "values").alias("x")).collect()
     )
     assert got == want
+
+
+def test_supplied_rows_keep_nulls_and_repeats(spark, scratch):
+    from tablelearn.sources.rows import SCENARIO_SCHEMA, read_supplied_rows
+
+    # Made-up trips to price.
+    rows = [(1, 2.5, None), (1, 2.5, None), (2, None, 0.1), (3, float("inf"), -1.0)]
+    spark.createDataFrame(rows, SCENARIO_SCHEMA).write.json(f"{scratch}/supplied")
+    assert sorted(map(tuple, read_supplied_rows(spark, f"{scratch}/supplied").collect()), key=str) == sorted(rows, key=str)

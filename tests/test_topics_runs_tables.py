@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelearn.functions import text as tx
+from tablelearn.operators import tables
 from tablelearn.operators import topics as T
 from tablelearn.operators.tables import merge_latest
 from tablelearn.sources import runs as R
@@ -113,6 +114,28 @@ def test_merge_empties_a_day_that_its_only_trip_left(spark, scratch):
     assert [tuple(r) for r in spark.read.parquet(path).select(cols).collect()] == [(1, 9.0, 20, d2)]
 
 
+def test_a_merge_stopped_between_partitions_is_finished_by_the_next(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "halfway")
+    d1, d2 = dt.date(2020, 1, 1), dt.date(2020, 1, 2)
+    cols = ["trip_id", "v", "ts", "day"]
+
+    def merge(*rows):
+        merge_latest(spark, spark.createDataFrame(rows, SCHEMA), path, "trip_id", "ts", "day", cols)
+
+    def stop(df, *args, **options):
+        df.drop("day").limit(0).write.mode("overwrite").parquet(f"{path}/day=2020-01-01")
+        raise RuntimeError("stopped with a day removed")
+
+    merge((1, 1.0, 10, d1), (2, 2.0, 10, d1), (4, 4.0, 10, d2))
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "write_partitions", stop)
+        with pytest.raises(RuntimeError, match="day removed"):
+            merge((1, 9.0, 20, d1), (4, 5.0, 20, d1))
+    merge((3, 3.0, 10, d2))
+    table = {r["trip_id"]: (r["v"], r["day"]) for r in spark.read.parquet(path).collect()}
+    assert table == {1: (9.0, d1), 2: (2.0, d1), 3: (3.0, d2), 4: (5.0, d1)}
+
+
 def test_windows_due_are_noted_before_the_merge(spark, scratch):
     from tablelearn.streaming import trips as stream
 
