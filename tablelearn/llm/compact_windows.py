@@ -11,6 +11,11 @@ the windows of enough hash functions overlap, a section of the text is likely to
 repeat; sections are then compared shingle by shingle with the first document
 that has their minima, and with the first that has the same words between them,
 and the passages similar enough are returned.
+
+The first document with a minimum can be a less similar version of the text.
+Similar passages always have a long run of words in common, so where a run that
+earlier documents have too is not part of a passage found, the section is also
+compared with those documents, one after another, until it is.
 """
 
 from __future__ import annotations
@@ -24,11 +29,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelearn.llm.packing import order_part, rank_within
 from tablelearn.sources.tables import checkpointed
 
 SHINGLE = 5
 FUNCTIONS = 4
 AGREE = 2
+NEXT_HOLDERS = 4
 FILTER_BITS = 27
 PLACE = np.uint64((1 << 28) - 1)
 
@@ -37,6 +44,7 @@ WORD_CODES = _random.integers(1, 1 << 63, SHINGLE, dtype=np.uint64) | np.uint64(
 SEEDS = _random.integers(1, 1 << 63, FUNCTIONS, dtype=np.uint64) | np.uint64(1)
 FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
+RUN_COLUMNS = ["key", "around", "doc_id", "start", "first_word", "last_word", "open"]
 PASSAGE_SCHEMA = "doc_id long, start_word int, words int, first_doc_id long, first_start_word int, similarity double"
 
 
@@ -110,12 +118,38 @@ def exact_keys(hashes: np.ndarray, width: int) -> np.ndarray:
     They lie inside the passage, so equal passages have equal keys whatever
     surrounds them, while copies edited in between have others.
     """
+    first, last = outermost(hashes, width)
+    return np.unique(span_keys(hashes, first, last + 1))
+
+
+def outermost(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the first and last of the smallest hashes of every passage, each pair once in a row."""
     place = np.arange(len(hashes), dtype=np.uint64)
     least = running_min((hashes * SEEDS[:, None] & ~PLACE) | place, width) & PLACE
     first, last = least.min(axis=0).astype(np.int64), least.max(axis=0).astype(np.int64)
     new = np.r_[True, (first[1:] != first[:-1]) | (last[1:] != last[:-1])]
+    return first[new], last[new]
+
+
+def span_keys(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A key of all shingles from each ``start`` to before its ``end``."""
     total = np.r_[np.uint64(0), np.cumsum(hashes, dtype=np.uint64)]
-    return np.unique(mix(total[last[new] + 1] - total[first[new]]))
+    return mix(total[end] - total[start])
+
+
+def shared_run(width: int, similarity: float) -> int:
+    """How many shingles in a row any two similar passages of ``width`` shingles have in common.
+
+    A changed place inside a passage takes at least ``SHINGLE`` - 1 shingles, so
+    the few that may differ leave room for few such places.
+    """
+    needed = needed_shingles(width, similarity)
+    return -(-needed // ((width - needed) // (SHINGLE - 1) + 1))
+
+
+def needed_shingles(width: int, similarity: float) -> int:
+    """How many of ``width`` shingles two passages of the given Jaccard similarity share."""
+    return int(np.ceil(width * 2 * similarity / (1 + similarity)))
 
 
 def sections(hashes: np.ndarray, width: int, repeats: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -126,8 +160,7 @@ def sections(hashes: np.ndarray, width: int, repeats: np.ndarray) -> Iterator[tu
     passage also covers words behind it.
     """
     key, first, last = windows(hashes, width)
-    slot = key >> np.uint64(64 - FILTER_BITS)
-    hit = (repeats[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    hit = in_table(repeats, key)
     key, first, last = key[hit], first[hit], last[hit]
     if len(key) < AGREE:
         return
@@ -182,7 +215,7 @@ def shared_passages(
     shift = place - common
     # Words put in or left out move a passage a little; a jump is another passage.
     breaks = np.flatnonzero(np.abs(np.diff(shift)) > width // 4) + 1
-    needed = int(np.ceil(width * 2 * similarity / (1 + similarity)))
+    needed = needed_shingles(width, similarity)
     for part in np.split(common, breaks):
         if len(part) < needed:
             continue
@@ -198,11 +231,27 @@ def shared_passages(
             yield int(inside[0]), int(inside[-1] + 1), int(place[np.searchsorted(common, inside[0])]), len(inside) / (2 * span - len(inside))
 
 
+def bit_table(keys: DataFrame) -> np.ndarray:
+    """A table of 2^27 bits, however many keys there are, with a bit set for each ``key``."""
+    slot = F.shiftrightunsigned("key", 64 - FILTER_BITS)
+    bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
+    cells = keys.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("cell")).agg(F.bit_or(bit).alias("bits"))
+    found = cells.toArrow()
+    table = np.zeros(1 << (FILTER_BITS - 6), "<i8")
+    table[found["cell"].to_numpy()] = found["bits"].to_numpy()
+    return table.view(np.uint8)
+
+
+def in_table(table: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Whether the bit of each key is set in a ``bit_table``."""
+    slot = key >> np.uint64(64 - FILTER_BITS)
+    return (table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
 def repeated_keys(documents: DataFrame, width: int) -> np.ndarray:
-    """A fixed-size bit table of the window keys that occur in two documents or more.
+    """The ``bit_table`` of the window keys that occur in two documents or more.
 
-    The table has 2^27 bits however large the corpus is.  Keys that share a bit
-    only let more sections through to the comparison.
+    Keys that share a bit only let more sections through to the comparison.
     """
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,13 +267,45 @@ def repeated_keys(documents: DataFrame, width: int) -> np.ndarray:
         .agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
         .where("a < b")
     )
-    slot = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
-    cells = several.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("cell")).agg(F.bit_or(bit).alias("bits"))
-    table = cells.toArrow()
-    repeats = np.zeros(1 << (FILTER_BITS - 6), "<i8")
-    repeats[table["cell"].to_numpy()] = table["bits"].to_numpy()
-    return repeats.view(np.uint8)
+    return bit_table(several)
+
+
+def open_runs(found: DataFrame, passages: DataFrame, width: int, run: int) -> DataFrame:
+    """The runs of sections that lie in no passage found though an earlier document has them too.
+
+    Returns key, around, doc_id, start, first_word, last_word and open for every
+    section with such a run.  ``open`` is false where the run lies in a passage
+    found; the section then only serves others to compare with.  ``around`` is a
+    key of all that a passage with this run can hold.
+    """
+    spans = passages.groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "words")).alias("spans"))
+    joined = found.select("doc_id", "start", "hashes").join(spans, "doc_id", "left")
+
+    def runs(wanted):
+        def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                parts = [np.empty((0, 7), np.int64)]
+                for row in batch.to_pylist():
+                    hashes = mix(np.frombuffer(row["hashes"], np.uint32).astype(np.uint64))
+                    first, last = outermost(hashes, run)
+                    key = span_keys(hashes, first, last + 1)
+                    if wanted is not None:
+                        hit = in_table(wanted.value, key)
+                        key, first, last = key[hit], first[hit], last[hit]
+                    around = span_keys(hashes, np.maximum(last - width + 1, 0), np.minimum(first + width, len(hashes)))
+                    first, last = first + row["start"], last + row["start"] + SHINGLE - 1
+                    is_open = np.ones(len(key), bool)
+                    for span in row["spans"] or ():
+                        is_open &= (first < span["start_word"]) | (last >= span["start_word"] + span["words"])
+                    ids = np.full((2, len(key)), [[row["doc_id"]], [row["start"]]])
+                    parts.append(np.stack([key.view(np.int64), around.view(np.int64), *ids, first, last, is_open], axis=1))
+                rows = np.concatenate(parts)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in rows.T.copy()], RUN_COLUMNS)
+
+        return joined.mapInArrow(each, ", ".join(f"{x} long" for x in RUN_COLUMNS))
+
+    keys = runs(None).groupBy("key").agg(F.min("doc_id").alias("a"), F.max(F.when(F.col("open") == 1, F.col("doc_id"))).alias("b"))
+    return runs(found.sparkSession.sparkContext.broadcast(bit_table(keys.where("a < b"))))
 
 
 def repeated_passages(documents: DataFrame, least_words: int = 50, similarity: float = 0.8) -> DataFrame:
@@ -232,8 +313,8 @@ def repeated_passages(documents: DataFrame, least_words: int = 50, similarity: f
 
     Returns doc_id, start_word, words, first_doc_id, first_start_word and
     similarity, places counted in words.  first_doc_id is the smallest doc_id
-    that shares the passage's window; a passage found in many documents gives
-    one row for each of them but the first, not one for each pair.  Parts of a
+    compared that has the passage; a passage found in many documents gives one
+    row for each of them but the first, not one for each pair.  Parts of a
     passage may be given by several rows.  Repeats within a document do not
     count, nor rows that share a doc_id; null texts are empty, and rows without
     a doc_id are ignored, as are other columns.
@@ -271,11 +352,35 @@ def repeated_passages(documents: DataFrame, least_words: int = 50, similarity: f
     )
     pairs = pairs.where("doc_id != first_doc_id").distinct()
     own = found.select("doc_id", "start", "hashes").dropDuplicates(["doc_id", "start"])
-    other = own.toDF("first_doc_id", "first_start", "first_hashes")
-    both = pairs.join(own, ["doc_id", "start"]).join(other, ["first_doc_id", "first_start"])
-    passages = both.select("doc_id", "start", "hashes", "first_doc_id", "first_start", "first_hashes").mapInPandas(
-        compare, PASSAGE_SCHEMA
-    )
+
+    def compared(pairs: DataFrame, own: DataFrame) -> DataFrame:
+        other = own.toDF("first_doc_id", "first_start", "first_hashes")
+        both = pairs.join(own, ["doc_id", "start"]).join(other, ["first_doc_id", "first_start"])
+        columns = ("doc_id", "start", "hashes", "first_doc_id", "first_start", "first_hashes")
+        return checkpointed(both.select(*columns).mapInPandas(compare, PASSAGE_SCHEMA))
+
+    passages = compared(pairs, own)
+    runs = checkpointed(open_runs(found, passages, width, shared_run(width, similarity)))
+    waiting = runs.where("open = 1").select("key", "doc_id", "start", "first_word", "last_word")
+    # Where all that a passage can hold is equal, the first document stands for the others.
+    holders = runs.groupBy("key", "around").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+    holders = holders.select("key", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")).distinct()
+    bounds = runs.agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).first()
+    part = order_part("first_doc_id", bounds["a"] or 0, bounds["b"] or 0)
+    holders = checkpointed(rank_within(holders, "key", ["first_doc_id", "first_start"], "rank", part))
+    # How many of a run's holders are earlier documents is at most how many there are.
+    waiting = waiting.join(holders.groupBy("key").agg(F.count("*").alias("holders")), "key")
+    own = checkpointed(own.join(runs.select("doc_id", "start").distinct(), ["doc_id", "start"], "left_semi"))
+    done, more = 0, NEXT_HOLDERS
+    while not (waiting := checkpointed(waiting.where(F.col("holders") > done))).isEmpty():
+        ranks = F.sequence(F.lit(done).cast("long"), F.least(F.lit(done + more), F.col("holders")) - 1)
+        pairs = waiting.withColumn("rank", F.explode(ranks)).join(holders, ["key", "rank"]).where("first_doc_id < doc_id")
+        further = compared(pairs.select("doc_id", "start", "first_doc_id", "first_start").distinct(), own)
+        passages = passages.unionByName(further)
+        spans = further.select(F.col("doc_id").alias("id"), "start_word", (F.col("start_word") + F.col("words")).alias("end_word"))
+        inside = (F.col("doc_id") == F.col("id")) & (F.col("first_word") >= F.col("start_word")) & (F.col("last_word") < F.col("end_word"))
+        waiting = waiting.join(spans, inside, "left_anti")
+        done, more = done + more, more * NEXT_HOLDERS
     earliest = F.min(F.struct("first_doc_id", "first_start_word", "similarity")).alias("first")
     return passages.groupBy("doc_id", "start_word", "words").agg(earliest).select(
         "doc_id", "start_word", "words", "first.*"

@@ -13,12 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelearn.llm.packing import rank_within
+from tablelearn.llm.packing import order_part, rank_within
 from tablelearn.sources.tables import checkpointed
 
 MARKS = r"^\s*(>[ \t]?)+"
 ATTRIBUTION = r"(?i)^on .{0,200} wrote:\s*$"
-PARTS = 1024
 
 
 def message_lines(text: str) -> Column:
@@ -66,12 +65,6 @@ def reply_links(messages: DataFrame) -> DataFrame:
     return votes.groupBy("message_id").agg(best["parent_id"].alias("parent_id"))
 
 
-def order_part(column: str, first: int, last: int) -> Column:
-    """One of ``PARTS`` ranges of equal width between ``first`` and ``last``."""
-    width = (last - first) // PARTS + 1
-    return F.floor((F.col(column) - F.lit(first)) / F.lit(width)).cast("int")
-
-
 def first_messages(links: DataFrame) -> DataFrame:
     """message_id, parent_id, conversation_id and depth of every reply.
 

@@ -72,6 +72,20 @@ def test_equal_copies_are_found_behind_a_less_similar_one(spark):
     assert {(r["doc_id"], r["first_doc_id"], r["similarity"]) for r in rows} == {(3, 2, 1.0)}
 
 
+def test_near_copies_are_found_behind_ten_less_similar_versions(spark):
+    random = np.random.default_rng(8)
+    texts = []
+    for group in range(20):
+        passage = words(random, 60)
+        for version in range(10):
+            changed = [w if (i + version) % 25 else f"other{version}" for i, w in enumerate(passage)]
+            texts.append((100 * group + version, " ".join(words(random, 30) + changed + words(random, 30))))
+        edited = [*passage[:30], "edited", *passage[31:]]
+        texts += [(100 * group + 10 + i, " ".join(words(random, 30) + x + words(random, 30))) for i, x in enumerate((passage, edited))]
+    rows = repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in rows if r["first_doc_id"] % 100 == 10} == {100 * group + 11 for group in range(20)}
+
+
 @pytest.fixture(scope="module")
 def planted():
     random = np.random.default_rng(3)
