@@ -1,11 +1,13 @@
 """Conversations from messages that quote each other.
 
-Lines that start with ``>`` are quoted, one level for each mark.  Every quoted
-line is looked up, by the hash of its normalised text, in the own lines of
-earlier messages; the nearest earlier message that holds it is its origin.  A
-message replies to the origin of the shallowest quotes, that of most text if
-there are several.  Following replies up to a first message gives the
-conversation.
+Lines that start with ``>`` are quoted, one level for each mark.  All that a
+message quotes at one level is looked up, by the hash of its normalised text,
+among the own texts of earlier messages: first together with what that message
+quotes in turn, then alone.  Only where neither is known are single lines looked
+up, and those that the fewest messages hold decide, so that a signature or notice
+does not.  The nearest earlier message found is the origin.  A message replies to
+the origin of its shallowest quotes, that of most text if there are several.
+Following replies up to a first message gives the conversation.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from tablelearn.sources.tables import checkpointed
 
 MARKS = r"^\s*(>[ \t]?)+"
 ATTRIBUTION = r"(?i)^on .{0,200} wrote:\s*$"
+LINE, TEXT, TEXT_AND_QUOTE = range(3)
 
 
 def message_lines(text: str) -> Column:
@@ -37,31 +40,51 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
 
 
+def hashed_texts(messages: DataFrame) -> DataFrame:
+    """message_id, level, kind, hash and size of each line, each level's text, and that text with the next level's."""
+    line = messages.select("message_id", F.explode("lines").alias("x")).select(
+        "message_id", F.col("x.level").alias("level"), normalised(F.col("x.line")).alias("text"), F.lit(LINE).alias("kind"), F.lit("").alias("next")
+    )
+    levels = F.array_sort(F.array_distinct(F.transform("lines", lambda x: x["level"])))
+    of_level = lambda level: F.filter("lines", lambda x: (x["level"] == level) & ~x["line"].rlike(ATTRIBUTION))
+    text = lambda level: normalised(F.array_join(F.transform(of_level(level), lambda x: x["line"]), " "))
+    texts = messages.select("message_id", F.transform(levels, lambda x: F.struct(x.alias("level"), text(x).alias("text"))).alias("texts"))
+    whole = texts.select("message_id", "texts", F.posexplode("texts").alias("at", "x")).select(
+        "message_id", "x.level", "x.text", F.coalesce(F.get("texts", F.col("at") + 1)["text"], F.lit("")).alias("next")
+    )
+    kinds = F.explode(F.array(F.lit(TEXT), F.lit(TEXT_AND_QUOTE))).alias("kind")
+    whole = whole.select("message_id", "level", "text", kinds, "next")
+    shown = F.when(F.col("kind") == TEXT_AND_QUOTE, F.col("next")).otherwise("")
+    return line.unionByName(whole).where("text != ''").select(
+        "message_id", "level", "kind", F.xxhash64("kind", "text", shown).alias("hash"), F.length("text").alias("size")
+    )
+
+
 def reply_links(messages: DataFrame) -> DataFrame:
     """message_id and parent_id of every message that quotes an earlier one.
 
     ``messages`` has message_id (long, in the order of sending) and lines.  The
-    lines of one hash are split by ranges of message_id, so that a line found
+    texts of one hash are split by ranges of message_id, so that a text found
     in very many messages is not searched by one task.
     """
     bounds = messages.agg(F.min("message_id").alias("a"), F.max("message_id").alias("b")).first()
     part = order_part("message_id", bounds["a"] or 0, bounds["b"] or 0)
-    line = messages.select("message_id", F.explode("lines").alias("x")).select(
-        "message_id", F.col("x.level").alias("level"), normalised(F.col("x.line")).alias("line")
-    )
-    hashed = (F.xxhash64("line").alias("hash"), F.length("line").alias("size"))
-    line = checkpointed(line.where("line != ''").select("message_id", "level", *hashed, part.alias("part")))
+    text = checkpointed(hashed_texts(messages).withColumn("part", part))
     origin = F.when(F.col("level") == 0, F.col("message_id"))
-    # A message's own lines sort after its quotes, so that it is no origin of its own.
+    # A message's own texts sort after its quotes, so that it is no origin of its own.
     in_part = Window.partitionBy("hash", "part").orderBy("message_id", F.col("level") == 0)
     in_part = in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    near = line.withColumn("near", F.max(origin).over(in_part)).where("level > 0")
-    last = line.groupBy("hash", "part").agg(F.max(origin).alias("last"))
+    near = text.withColumn("near", F.max(origin).over(in_part)).where("level > 0")
+    last = text.groupBy("hash", "part").agg(F.max(origin).alias("last"), F.count(origin).alias("own"))
     before = Window.partitionBy("hash").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = last.select("hash", "part", F.max("last").over(before).alias("far")).where("far IS NOT NULL")
-    found = near.join(earlier, ["hash", "part"], "left").withColumn("parent_id", F.coalesce("near", "far"))
-    votes = found.where("parent_id IS NOT NULL").groupBy("message_id", "level", "parent_id").agg(F.sum("size").alias("size"))
-    best = F.max(F.struct((-F.col("level")).alias("level"), "size", "parent_id"))
+    holders = F.sum("own").over(Window.partitionBy("hash")).alias("holders")
+    earlier = last.select("hash", "part", F.max("last").over(before).alias("far"), holders).where("holders > 0")
+    found = near.join(earlier, ["hash", "part"]).withColumn("parent_id", F.coalesce("near", "far"))
+    votes = found.where("parent_id IS NOT NULL").groupBy("message_id", "level", "kind", "parent_id").agg(
+        F.min("holders").alias("holders"), F.sum(F.col("size") / F.col("holders")).alias("size")
+    )
+    rarest = F.when(F.col("kind") == LINE, -F.col("holders")).otherwise(0).alias("rarest")
+    best = F.max(F.struct((-F.col("level")).alias("level"), "kind", rarest, "size", "parent_id"))
     return votes.groupBy("message_id").agg(best["parent_id"].alias("parent_id"))
 
 

@@ -39,6 +39,23 @@ def test_a_common_first_message_is_linked_to_the_nearest_one(spark):
     assert all(got[i][0] == i - i % 10 and got[i][1] == got[i][3] == i % 10 for i in got)
 
 
+def test_a_notice_under_many_messages_does_not_link_them(spark):
+    notice = "This message is confidential and meant for its addressee only."
+    rows = [
+        (10, f"Can you send the figures?\nBy Friday\n{notice}"),
+        (11, f"Lunch at noon?\n{notice}"),
+        (12, f"Here they are\n> Can you send the figures?\n> By Friday\n> {notice}"),
+        (13, f"Which ones?\n> Can you send the figures?\n> {notice}"),
+    ]
+    got = conversations(spark, rows)
+    assert {i: got[i][2] for i in got} == {10: None, 11: None, 12: 10, 13: 10}
+
+
+def test_equal_texts_are_told_apart_by_what_they_quote(spark):
+    rows = [(1, "Tea?"), (2, "Cake?"), (3, "Yes\n> Tea?"), (4, "Yes\n> Cake?"), (5, "Good\n> Yes\n>> Tea?")]
+    assert conversations(spark, rows)[5][:3] == (1, 2, 3)
+
+
 def test_a_long_thread_and_odd_rows(spark):
     chain = [(0, "line 0")] + [(i, f"> line {i - 1}\nline {i}") for i in range(1, 40)]
     got = conversations(spark, [*chain, (None, "> line 3\nlost")])
