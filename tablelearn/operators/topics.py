@@ -122,15 +122,16 @@ def top_terms(topic_terms: DataFrame, n: int = 3) -> DataFrame:
     """From (topic, term_index, weight): the n heaviest terms of each topic with any weight.
 
     Ties go to the smaller term index.  The ranking is a window partitioned
-    by topic, so each topic's terms (at most the vocabulary) are sorted in
-    one task, and topics are spread over tasks.
+    by topic; Spark keeps only n terms of a topic in each task before they
+    meet, because the filter is on the row number itself.
     """
     positive = topic_terms.groupBy("topic").agg(F.sum("weight").alias("_w")).where(F.col("_w") > 0).select("topic")
     w = Window.partitionBy("topic").orderBy(F.desc("weight"), F.asc("term_index"))
     ranked = (
         topic_terms.join(positive, "topic", "left_semi")
-        .withColumn("rank", F.row_number().over(w) - 1)
-        .where(F.col("rank") < n)
+        .withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= n)
+        .withColumn("rank", F.col("rank") - 1)
     )
     e = F.array_sort(F.collect_list(F.struct("rank", "term_index", "weight")))
     return ranked.groupBy("topic").agg(e.alias("e")).select(

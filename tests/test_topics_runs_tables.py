@@ -222,3 +222,10 @@ def test_all_tasks_writes_nothing_when_a_task_fails(spark, scratch, monkeypatch,
         pass
     assert done == ["regression", "classification"]
     assert R.read_history(spark, path).count() == 0
+
+
+def test_top_terms_are_cut_before_a_topic_meets_in_one_task(spark):
+    terms = spark.range(600).selectExpr("id % 2 AS topic", "id AS term_index", "cast(id AS double) AS weight")
+    top = T.top_terms(terms, 3)
+    assert "WindowGroupLimit" in top._jdf.queryExecution().executedPlan().toString()
+    assert {r["topic"]: r["term_indices"] for r in top.collect()} == {0: [598, 596, 594], 1: [599, 597, 595]}
