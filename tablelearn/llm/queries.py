@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.llm import (
     compact_windows,
+    license_scan,
     packing,
     pairwise_quality,
     rank_array_bpe,
@@ -35,6 +36,11 @@ URL_RULES = {
     "net/es/": "block",
     "net/fr/": "block",
 }
+LICENSE_PHRASES = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
 
 
 def tokenizer_file(name: str) -> str:
@@ -124,3 +130,8 @@ def passages_in_several_documents(spark: SparkSession, folder: str) -> DataFrame
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's URL with the verdict of the curated list or of the mined rules."""
     return url_rules.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that every document names, and where it holds one of the usual phrases."""
+    return license_scan.license_report(license_scan.scan_licenses(read_table(spark, folder, "documents"), LICENSE_PHRASES))
