@@ -140,7 +140,7 @@ epl-1
   2 epl eclipse org legal epl v10(?: html)?
   1 eclipse eclipse public license(?: version 1 0| v1 0)?
 cddl
-  3 cddl subject to the terms of the common development and distribution license
+  3 development subject to the terms of the common development and distribution license
   2 cddl spdx license identifier cddl 1 [01]
   1 development common development and distribution license
 cpl-1
@@ -201,7 +201,7 @@ cc-by
   1 attribution creative commons attribution(?: [1-4] [05])?(?: international| unported| generic)?(?: licen[cs]e)?
   1 cc cc by(?: [1-4] [05])?
 cc-by-sa
-  3 sharealike licensed under (?:a |the )?creative commons attribution share ?alike(?: [1-4] [05])?
+  3 attribution licensed under (?:a |the )?creative commons attribution share ?alike(?: [1-4] [05])?
   2 cc spdx license identifier cc by sa [1-4] [05]
   2 creativecommons creativecommons org licenses by sa [1-4] [05]
   1 sharealike creative commons attribution sharealike(?: [1-4] [05])?(?: international| unported| generic)?(?: licen[cs]e)?
@@ -232,7 +232,7 @@ creative-commons
   3 creative (?:licensed|released|published|available) under (?:a |the )?creative commons licen[cs]e
   1 creative creative commons licen[cs]ed?
 odbl
-  3 odbl made available under the open database license
+  3 database made available under the open database license
   2 odbl spdx license identifier odbl 1 0
   2 opendatacommons opendatacommons org licenses odbl(?: 1 0)?
   1 database open database licen[cs]e(?: odbl)?
@@ -252,7 +252,7 @@ cdla-sharing
   1 community community data license agreement sharing(?: version)?(?: 1 0)?
 ogl-uk
   3 government contains public sector information licensed under the open government licen[cs]e
-  2 ogl nationalarchives gov uk doc open government licence(?: version [123])?
+  2 nationalarchives nationalarchives gov uk doc open government licence(?: version [123])?
   1 government open government licen[cs]e(?: v ?[123] 0)?
 etalab-2
   2 etalab spdx license identifier etalab 2 0
@@ -308,7 +308,7 @@ afl-3
   2 afl spdx license identifier afl [123] [012]
   1 academic academic free license
 osl-3
-  3 osl licensed under the open software license version 3 0
+  3 open licensed under the open software license version 3 0
   2 osl spdx license identifier osl [123] [01]
   1 open open software license(?: version)?(?: 3 0)?
 cecill
@@ -335,7 +335,7 @@ elastic-2
 openrail
   3 openrail licensed under (?:a |the )?(?:creativeml |bigscience )?openrail(?: m)?(?: license)?
   1 openrail (?:creativeml |bigscience )?openrail(?: m)?
-  1 rail responsible ai license
+  1 responsible responsible ai license
 all-rights-reserved
   3 reproduced no part of this (?:publication|work|book|document) may be reproduced
   1 reserved all rights reserved

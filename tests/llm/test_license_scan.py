@@ -28,9 +28,10 @@ def plain_report(doc_id, text):
 def test_rules_are_many_and_hold_their_keyword():
     assert len(RULES) > 200 and len({r.pattern.pattern for r in RULES}) == len(RULES)
     for rule in RULES:
-        always = re.sub(rb"\(\?:[^()]*(\([^()]*\))?[^()]*\)\??", b" ", rule.pattern.pattern[9:-6])
-        either = rb"(^|[ (|])" + rule.keyword + rb"($|[ )|?])"
-        assert re.search(either, always) or re.search(either, rule.pattern.pattern[9:-6]), rule
+        always, optional = rule.pattern.pattern, 1
+        while optional:
+            always, optional = re.subn(rb"\(\?:[^()]*\)\?", b"", always)
+        assert re.search(rb"\b" + rule.keyword + rb"\b", always), rule
 
 
 def test_the_wider_or_stronger_detection_stays():
