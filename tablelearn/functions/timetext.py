@@ -85,16 +85,14 @@ def minutes_between_parts(start_day, start_secs, end_day, end_secs) -> Column:
     return (days * 86400 + _col(end_secs) - _col(start_secs)).cast("double") / 60.0
 
 
-def wall_clock_minutes_between(
-    start_date: str | Column,
-    start_clock: str | Column,
-    end_date: str | Column,
-    end_clock: str | Column,
-) -> Column:
-    """Minutes from start to end as a double, by calendar arithmetic; negative kept."""
-    return minutes_between_parts(
-        parse_date_text(start_date), clock_seconds(start_clock), parse_date_text(end_date), clock_seconds(end_clock)
-    )
+def minutes_between(start: str | Column, end: str | Column) -> Column:
+    """Minutes between two ``timestamp_ntz`` moments, whatever the session's time zone; negative kept."""
+
+    def seconds(moment: Column) -> Column:
+        return F.hour(moment) * 3600 + F.minute(moment) * 60 + F.second(moment)
+
+    start, end = _col(start), _col(end)
+    return minutes_between_parts(F.to_date(start), seconds(start), F.to_date(end), seconds(end))
 
 
 def twelve_hour_label(hour: str | Column) -> Column:

@@ -184,6 +184,15 @@ def fit_from_moments(m: Moments, features: Sequence[str], name: str = "model") -
     return LinearModel(name, list(features), float(m.mean[d] - w @ m.mean[:d]), [float(x) for x in w], int(m.n))
 
 
+def determines_weights(m: Moments) -> bool:
+    """Whether the features vary, and none is a linear function of the others."""
+    d = len(m.mean) - 1
+    spread = np.sqrt(np.diag(m.cov)[:d])
+    if m.n <= d or not spread.all():
+        return False
+    return bool(np.linalg.eigvalsh(m.cov[:d, :d] / np.outer(spread, spread))[0] > 1e-9)
+
+
 def errors_from_moments(m: Moments, model: LinearModel) -> dict[str, float | None]:
     """Holdout MSE, RMSE and R^2 of a fitted model from the holdout's moments.
 

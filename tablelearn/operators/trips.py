@@ -90,11 +90,6 @@ def typed_valid_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def latest_typed(typed: DataFrame) -> DataFrame:
-    """Newest valid version of each trip."""
-    return latest_per_key(typed, "trip_id", "ingest_ts", TYPED_COLUMNS)
-
-
 def trip_feature_columns(df: DataFrame) -> DataFrame:
     """Combined date-time text, duration minutes, pickup hour and its labels."""
     out = with_parsed_times(df).withColumns(

@@ -474,3 +474,46 @@ SELECT month, model, n AS train_rows, count(*) AS test_rows, sqrt(avg(e * e)) AS
        CASE WHEN var_pop(fare) > 0 THEN 1 - avg(e * e) / var_pop(fare) END AS r2
 FROM e GROUP BY month, model, n
 """
+
+FARE_MODELS_IN_FORCE_SQL = f"""
+WITH {CURRENT}, {CLEANING}, {parsed('clean')},
+d AS (SELECT trip_id, CAST(date_trunc('month', pd) AS DATE) AS month, distance, ({DURATION}) / 60.0 AS duration, fare
+      FROM p WHERE ({DURATION}) IS NOT NULL),
+c AS (SELECT month, avg(distance) AS mx, avg(duration) AS mt, avg(fare) AS my,
+             covar_pop(distance, distance) AS sxx, covar_pop(distance, duration) AS sxt, covar_pop(duration, duration) AS stt,
+             covar_pop(distance, fare) AS sxy, covar_pop(duration, fare) AS sty
+      FROM d GROUP BY month HAVING count(*) >= 30),
+w AS (SELECT *, (stt * sxy - sxt * sty) / (sxx * stt - sxt * sxt) AS wx, (sxx * sty - sxt * sxy) / (sxx * stt - sxt * sxt) AS wt
+      FROM c WHERE sxx * stt - sxt * sxt > 1e-9 * sxx * stt),
+f AS (SELECT m.month, max(w.month) AS model_month FROM (SELECT DISTINCT month FROM d) m JOIN w ON w.month < m.month GROUP BY m.month)
+SELECT trip_id, fare, model_month, my + wx * (distance - mx) + wt * (duration - mt) AS prediction
+FROM d LEFT JOIN f USING (month) LEFT JOIN w ON w.month = model_month
+"""
+
+TRIPS_UNDER_WAY_DAILY_SQL = f"""
+WITH {TYPED_LATEST},
+t AS (SELECT pickup_ts AS a, dropoff_ts AS b FROM latest
+      WHERE dropoff_ts > pickup_ts AND dropoff_ts <= pickup_ts + INTERVAL 24 HOUR),
+parts AS (SELECT a, least(b, date_trunc('day', a) + INTERVAL 1 DAY) AS b FROM t
+          UNION ALL
+          SELECT date_trunc('day', b), b FROM t WHERE date_trunc('day', b) > a AND b > date_trunc('day', b)),
+e AS (SELECT CAST(a AS DATE) AS day, a AS ts, 1 AS d FROM parts UNION ALL SELECT CAST(a AS DATE), b, -1 FROM parts),
+s AS (SELECT DISTINCT day, ts, sum(d) OVER (PARTITION BY day ORDER BY ts) AS n FROM e),
+m AS (SELECT day, max(n) AS most_trips FROM s GROUP BY day)
+SELECT day, CAST(most_trips AS BIGINT) AS most_trips, min(ts) AS first_reached,
+       (SELECT sum(epoch(b - a)) FROM parts WHERE CAST(a AS DATE) = m.day) / 86400.0 AS average_trips
+FROM m JOIN s USING (day) WHERE n = most_trips GROUP BY day, most_trips
+"""
+
+DEMAND_FORECAST_SQL = f"""
+WITH {TYPED_LATEST},
+hours AS (SELECT CAST(d AS DATE) AS day, h AS pickup_hour
+          FROM range(TIMESTAMP '2016-01-01', TIMESTAMP '2018-01-08', INTERVAL 1 DAY) r(d), range(24) s(h)),
+demand AS (SELECT day, pickup_hour, count(trip_id) AS n
+           FROM hours LEFT JOIN latest ON pickup_day = day AND hour(pickup_ts) = pickup_hour AND day <= DATE '2017-12-31'
+           GROUP BY day, pickup_hour)
+SELECT t.day, CAST(t.pickup_hour AS INT) AS pickup_hour, sum(e.n) / 4.0 AS forecast,
+       CASE WHEN t.day <= DATE '2017-12-31' THEN any_value(t.n) END AS actual
+FROM demand t JOIN demand e ON e.pickup_hour = t.pickup_hour AND t.day - e.day IN (7, 14, 21, 28)
+WHERE t.day >= DATE '2016-01-29' GROUP BY t.day, t.pickup_hour
+"""

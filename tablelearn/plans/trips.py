@@ -50,6 +50,12 @@ def current_measures(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_columns(spark, base_dir, MEASURES)
 
 
+def valid_trips(spark: SparkSession, base_dir: str, columns: Sequence[str]) -> DataFrame:
+    """Newest valid version of each trip as the ingest types it, with trip_id, ingest_ts and ``columns``."""
+    typed = trips.typed_valid_rows(raw_trips(spark, base_dir))
+    return latest_per_key(typed.select("trip_id", "ingest_ts", *columns), "trip_id", "ingest_ts")
+
+
 def clean_columns(spark: SparkSession, base_dir: str, columns: Sequence[str]) -> DataFrame:
     """Cleaned trips with only ``columns`` and the measures."""
     cols = list(dict.fromkeys(list(columns) + list(MEASURES)))

@@ -8,7 +8,7 @@ import pytest
 from compare import diff, duckdb_views, rows_of_duckdb, rows_of_spark
 from folders import data_root
 
-from tablelearn.plans import clusters, fares, point_files, point_sql, points, run_sql, runs, text, text_sql, trip_sql, trips
+from tablelearn.plans import clusters, demand, fare_versions, fares, point_files, point_sql, points, run_sql, runs, text, text_sql, trip_sql, trips
 
 CASES = {
     "clean_trips": (trips.clean_trips, trip_sql.CLEAN_TRIPS_SQL),
@@ -41,6 +41,9 @@ CASES = {
     "fare_model_coefficients": (fares.fare_model_coefficients, trip_sql.FARE_MODEL_COEFFICIENTS_SQL),
     "fare_fraction_sweep": (fares.fare_fraction_sweep, trip_sql.FARE_FRACTION_SWEEP_SQL),
     "fare_backtest_monthly": (fares.fare_backtest_monthly, trip_sql.FARE_BACKTEST_MONTHLY_SQL),
+    "fare_models_in_force": (fare_versions.fare_models_in_force, trip_sql.FARE_MODELS_IN_FORCE_SQL),
+    "trips_under_way_daily": (demand.trips_under_way_daily, trip_sql.TRIPS_UNDER_WAY_DAILY_SQL),
+    "demand_forecast": (demand.demand_forecast, trip_sql.DEMAND_FORECAST_SQL),
     "point_files_load": (point_files.point_files_load, point_sql.POINT_FILES_LOAD_SQL),
     "run_metric_trend": (runs.run_metric_trend, run_sql.RUN_METRIC_TREND_SQL),
     "libsvm_quarantine": (points.libsvm_quarantine, point_sql.LIBSVM_QUARANTINE_SQL),
