@@ -33,7 +33,6 @@ def split_label(key: str, weights: Sequence[float] = (0.8, 0.2), seed: int = 42,
     return last if expr is None else expr.otherwise(last)
 
 
-
 def sample_by_key(df: DataFrame, key: str, fraction: float, seed: int = 42) -> DataFrame:
     """Rows whose key hash is below ``fraction``; samples are nested in the fraction."""
     return df.where(key_unit_hash(key, SAMPLE_SALT, seed) < F.lit(float(fraction)))

@@ -11,6 +11,9 @@ The rows to write are first stored whole in the shared checkpoint folder and
 noted beside the table.  A merge that stops while it replaces partitions is
 finished from there by the next one, so rows that were in the table before
 are not lost with the partitions already removed.
+
+A table whose keys are indexed (see ``operators.key_index``) is not read to find out
+which rows of a batch are new; only the partitions to rewrite are.
 """
 
 from __future__ import annotations
@@ -22,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ..sources.tables import checkpoint_root, scratch_path
+from ..sources.tables import checkpointed, scratch_path
 from .dedup import latest_per_key
+from .key_index import add_to_index, indexed_keys
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -95,6 +99,7 @@ def finish_merge(spark: SparkSession, path: str, partition: str) -> None:
     merged = spark.read.parquet(due[0]["rows"])
     write_partitions(merged, path, partition, sized=True)
     empty_partitions(merged, path, partition, [r["value"] for r in due])
+    add_to_index(spark, path, spark.read.parquet(due[0]["rows"] + "-new"))
     note_merge(spark, path, "", merged.schema[partition].dataType.simpleString(), [])
 
 
@@ -116,31 +121,9 @@ def merge_latest(
     columns = list(columns)
     finish_merge(spark, path, partition)
     batch = latest_per_key(incoming.select(*columns), key, version, columns)
-    if not table_exists(spark, path):
-        checkpoint_root(spark)
-        batch = batch.checkpoint(eager=True)
-        days = [r[0] for r in batch.select(partition).distinct().collect()]
-        rows = batch.count()
-        if days:
-            if before_write:
-                before_write(days)
-            write_partitions(batch, path, partition, sized=True)
-        return MergeResult(rows, days)
-
-    existing = spark.read.parquet(path).select(*columns)
-    stored = existing.select(
-        key, F.col(version).alias("_stored_version"), F.col(partition).alias("_stored_part")
-    )
-    # Rows of the batch that beat what is stored (or are new keys).
-    winners = (
-        batch.join(stored, key, "left")
-        .where(F.col("_stored_version").isNull() | (F.col(version) > F.col("_stored_version")))
-    )
-    checkpoint_root(spark)
-    winners = winners.checkpoint(eager=True)
-    touched = winners.select(F.col(partition).alias("p")).union(
-        winners.where(F.col("_stored_part").isNotNull()).select(F.col("_stored_part").alias("p"))
-    )
+    existing = spark.read.parquet(path).select(*columns) if table_exists(spark, path) else batch.limit(0)
+    winners = checkpointed(newer_rows(batch, stored_keys(existing, path, key, version, partition), key, version, partition))
+    touched = winners.select(F.explode(F.array(partition, "_stored_part")).alias("p")).where("p IS NOT NULL")
     days = [r["p"] for r in touched.distinct().collect()]
     if not days:
         return MergeResult(0, [])
@@ -148,6 +131,7 @@ def merge_latest(
     merged = latest_per_key(affected.unionByName(winners.select(*columns)), key, version, columns)
     rows = scratch_path(spark, "merge")
     merged.write.parquet(rows)
+    winners.select(key, version, partition).write.parquet(rows + "-new")
     if before_write:
         before_write(days)
     note_merge(spark, path, rows, merged.schema[partition].dataType.simpleString(), days)
@@ -155,6 +139,18 @@ def merge_latest(
     return MergeResult(winners.count(), days)
 
 
+def stored_keys(existing: DataFrame, path: str, key: str, version: str, partition: str) -> DataFrame:
+    """The newest version and the partition of every stored key, from the index if there is one."""
+    keys = indexed_keys(existing.sparkSession, path) or existing
+    return keys.select(key, F.col(version).alias("_stored_version"), F.col(partition).alias("_stored_part"))
+
+
+def newer_rows(batch: DataFrame, stored: DataFrame, key: str, version: str, partition: str) -> DataFrame:
+    """Rows of the batch that beat what is stored or have new keys, and the partition they leave."""
+    newer = F.col("_stored_version").isNull() | (F.col(version) > F.col("_stored_version"))
+    return batch.join(stored, key, "left").where(newer)
+
+
 def write_batch_partition(df: DataFrame, path: str, label: str, column: str = "batch") -> None:
     """Write ``df`` as the partition ``column=label``, replacing an earlier write of the same label."""
     write_partitions(df.withColumn(column, F.lit(str(label))), path, column, sized=True)

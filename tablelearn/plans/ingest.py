@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import trips as TR
+from ..operators.key_index import index_keys
 from ..operators.tables import MergeResult, merge_latest, table_exists, write_batch_partition
 from ..sources.csv import read_trip_csv
 
@@ -33,6 +34,11 @@ def merge_trips(
     )
 
 
+def index_trips(spark: SparkSession, table_path: str) -> None:
+    """Index the trip table, so that later merges need not read all its keys."""
+    index_keys(spark, table_path, TABLE_KEY, TABLE_VERSION, TABLE_PARTITION)
+
+
 def quarantine_batch(delivered: DataFrame, quarantine_path: str, batch_label: str) -> None:
     """Record a batch's rejected rows; rewriting the same label replaces them."""
     write_batch_partition(TR.quarantine_rows(delivered), quarantine_path, batch_label)

@@ -3,7 +3,7 @@
 Delivered CSV files are read as a file stream under the declared schema.
 Each micro-batch is merged into the typed trip table (newest version per
 trip_id) and its invalid rows are written to the quarantine table under the
-micro-batch id.  Progress is kept in the query's checkpoint, so a stopped
+ids of the stream and the micro-batch.  Progress is kept in the query's checkpoint, so a stopped
 query resumes with the next unprocessed files.  Both writes are
 repeat-safe -- the merge keeps the newest version, and the quarantine
 partition of a batch id is replaced, not appended -- so a micro-batch that
@@ -60,18 +60,18 @@ def refresh_windows(spark: SparkSession, table_path: str, windows_path: str, day
     empty_partitions(windows, windows_path, WINDOW_PARTITION, days)
 
 
-def note_days(spark: SparkSession, windows_path: str, batch_id: int, days: list) -> None:
+def note_days(spark: SparkSession, windows_path: str, batch_id: str, days: list) -> None:
     """Keep the pickup days whose windows a batch must refresh."""
     noted = spark.createDataFrame([(d,) for d in days], "pickup_day date")
     noted.write.mode("overwrite").parquet(noted_days_path(windows_path, batch_id))
 
 
-def noted_days(spark: SparkSession, windows_path: str, batch_id: int) -> list:
+def noted_days(spark: SparkSession, windows_path: str, batch_id: str) -> list:
     path = noted_days_path(windows_path, batch_id)
     return [r[0] for r in spark.read.parquet(path).collect()] if table_exists(spark, path) else []
 
 
-def noted_days_path(windows_path: str, batch_id: int) -> str:
+def noted_days_path(windows_path: str, batch_id: str) -> str:
     return f"{windows_path.rstrip('/')}-due/batch={batch_id}"
 
 
@@ -91,10 +91,12 @@ def start_trip_ingest(
 ) -> StreamingQuery:
     """Start the ingest stream; with ``available_now`` it stops once caught up."""
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, number: int) -> None:
+        # Another stream, or this one with a new checkpoint, counts its batches from 0 again.
+        batch_id = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}"
         batch = batch.persist()
         try:
-            quarantine_batch(batch, quarantine_path, str(batch_id))
+            quarantine_batch(batch, quarantine_path, batch_id)
             if windows_path is None:
                 merge_trips(spark, batch, table_path)
             else:
