@@ -13,6 +13,7 @@ capped, so the broadcast side is bounded by the cap.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -93,17 +94,20 @@ def vectors_from_counts(docs: DataFrame, size: int, out: str = "vec") -> DataFra
 class TopicFit:
     k: int
     model: LDAModel
-    log_likelihood: float
-    log_perplexity: float
 
 
 def fit_lda(vectors: DataFrame, k: int, max_iter: int = 10, seed: int = 42, subsampling_rate: float = 1.0,
             features: str = "vec") -> TopicFit:
-    """Online LDA, every iteration over all documents; likelihood bound and log perplexity scored on the training documents."""
+    """Online LDA, every iteration over all documents."""
     lda = LDA(k=k, maxIter=max_iter, seed=seed, featuresCol=features, optimizer="online",
               subsamplingRate=subsampling_rate)
-    model = lda.fit(vectors)
-    return TopicFit(k, model, float(model.logLikelihood(vectors)), float(model.logPerplexity(vectors)))
+    return TopicFit(k, lda.fit(vectors))
+
+
+def likelihood(fit: TopicFit, vectors: DataFrame, tokens: float) -> tuple[float, float]:
+    """The likelihood bound of documents with ``tokens`` tokens and their log perplexity, in one pass."""
+    bound = float(fit.model.logLikelihood(vectors))
+    return bound, -bound / tokens if tokens else math.nan
 
 
 def mixtures(fit: TopicFit, vectors: DataFrame, keys: Sequence[str]) -> DataFrame:

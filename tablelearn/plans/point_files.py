@@ -51,9 +51,8 @@ def load_point_files(spark: SparkSession, base_dir: str, features_path: str, qua
         empty_partitions(rows, path, "dataset", list(PARSERS))
     loaded = spark.read.parquet(features_path)
     set_aside = spark.read.parquet(quarantine_path)
-    blank = F.coalesce(~F.col("line").rlike(r"\S"), F.lit(True))
     counted = _union([
-        _counts(_union(lines), lines=F.lit(1), blank_lines=blank.cast("int")),
+        _counts(_union(lines), lines=F.lit(1), blank_lines=PT.is_blank("line").cast("int")),
         _counts(loaded, good_lines=F.lit(1), nonzero_values=F.size("features.values")),
         _counts(set_aside, bad_lines=F.lit(1)),
     ])

@@ -18,10 +18,10 @@ from ..functions.hashing import key_unit_hash
 from ..operators import metrics as M
 from ..operators.linear import fit_least_squares
 from ..operators.models import (LinearWeights, classify, fit_least_squares_vectors, fit_linear_svm, fit_logistic,
-                                fit_logistic_vectors, fit_penalized_logistic, margin_of)
+                                fit_logistic_vectors, fit_penalized_logistic, fit_svm_vectors, margin_of)
 from ..operators.sampling import split_label
 from ..sources import points as PT
-from ..sources.tables import read_table, scratch_path
+from ..sources.tables import checkpointed, read_table, scratch_path, spread
 
 
 def _lines(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -42,12 +42,12 @@ def _libsvm_points(spark: SparkSession, base_dir: str, num_features: int | None
     return PT.parse_libsvm(_lines(spark, base_dir, "libsvm_points"), num_features=num_features)
 
 
-def _dense_points(spark: SparkSession, base_dir: str, width: int = 16) -> PT.Parsed:
-    return PT.parse_dense(_lines(spark, base_dir, "dense_points"), width=width)
+def _dense_points(spark: SparkSession, base_dir: str, width: int = 16, keep: bool = False) -> PT.Parsed:
+    return PT.parse_dense(_lines(spark, base_dir, "dense_points"), width=width, keep=keep)
 
 
-def _lpsa_points(spark: SparkSession, base_dir: str, width: int = 8) -> PT.Parsed:
-    return PT.parse_dense(_lines(spark, base_dir, "lpsa_points"), width=width, comma_separated=True)
+def _lpsa_points(spark: SparkSession, base_dir: str, width: int = 8, keep: bool = False) -> PT.Parsed:
+    return PT.parse_dense(_lines(spark, base_dir, "lpsa_points"), width=width, comma_separated=True, keep=keep)
 
 
 def libsvm_parse(
@@ -64,17 +64,17 @@ def libsvm_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dense_points_parse(spark: SparkSession, base_dir: str, width: int = 16, quarantine_path: str | None = None) -> DataFrame:
     """Label and fixed-width dense features of ``label x1 ... x16`` lines."""
-    return _keep_bad_lines(spark, _dense_points(spark, base_dir, width), quarantine_path)
+    return _keep_bad_lines(spark, _dense_points(spark, base_dir, width, keep=True), quarantine_path)
 
 
 def lpsa_points_parse(spark: SparkSession, base_dir: str, width: int = 8, quarantine_path: str | None = None) -> DataFrame:
     """Label and features of ``y,x1 x2 ...`` lines (commas are separators)."""
-    return _keep_bad_lines(spark, _lpsa_points(spark, base_dir, width), quarantine_path)
+    return _keep_bad_lines(spark, _lpsa_points(spark, base_dir, width, keep=True), quarantine_path)
 
 
 def cluster_points_positional_parse(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Coordinates of ``n i:v ...`` lines by token position, indices ignored."""
-    return _keep_bad_lines(spark, PT.parse_positional(_lines(spark, base_dir, "cluster_points")), quarantine_path)
+    return _keep_bad_lines(spark, PT.parse_positional(_lines(spark, base_dir, "cluster_points"), keep=True), quarantine_path)
 
 
 def term_counts_parse(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
@@ -115,22 +115,13 @@ def libsvm_dense_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- models on LIBSVM points ---------------------------------------------------
 
-def _split_points(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = _libsvm_points(spark, base_dir).rows
-    return rows.select(
-        "line_id", "label", "size",
-        PT.dense_from_sparse("size", "indices", "values").alias("features"),
-        split_label("line_id").alias("split"),
-    )
-
-
 def _sparse_split(spark: SparkSession, base_dir: str) -> tuple[DataFrame, int]:
     """LIBSVM points as sparse vectors with their split, and the feature count."""
     parsed = _libsvm_points(spark, base_dir)
     size = parsed.size or 0
     rows = parsed.rows.withColumn("split", split_label("line_id"))
     vectors = PT.sparse_vectors(rows, max(size, 1)).select("line_id", "split", "label", "features")
-    return vectors.persist(StorageLevel.MEMORY_AND_DISK), size
+    return spread(vectors), size
 
 
 def regression_metrics_rows(spark: SparkSession, base_dir: str) -> list[tuple]:
@@ -238,16 +229,19 @@ def point_model_weights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def svm_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Linear SVM (hinge loss, intercept, no penalty) scored on its training rows."""
-    train = _split_points(spark, base_dir).where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-    model = fit_linear_svm(train, reg_param=0.0, max_iter=500, tol=1e-9)
-    train.unpersist()
-    return classify(train, model).select("line_id", "label", "margin", "prediction")
+    data, _ = _sparse_split(spark, base_dir)
+    train = data.where(F.col("split") == "train")
+    model = fit_svm_vectors(train)
+    scored = model.transform(train).select("line_id", "label", margin_of().alias("margin"), "prediction")
+    scored = checkpointed(scored)
+    data.unpersist()
+    return scored
 
 
 # -- models on dense text points ---------------------------------------------
 
 def _dense_task(spark: SparkSession, base_dir: str, fit) -> DataFrame:
-    data = _dense_points(spark, base_dir).rows.persist(StorageLevel.MEMORY_AND_DISK)
+    data = spread(_dense_points(spark, base_dir).rows)
     try:
         n = data.count()
         if n == 0:
@@ -267,10 +261,18 @@ def logistic_text_task(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def svm_text_task(spark: SparkSession, base_dir: str) -> DataFrame:
     """SVM: mean hinge loss + 0.005 ||w||^2 (penalty 0.01 with a half), no intercept, unscaled."""
-    return _dense_task(
-        spark, base_dir,
-        lambda d: fit_linear_svm(d, fit_intercept=False, reg_param=0.01, standardization=False, max_iter=300, tol=1e-9),
-    )
+    return _dense_task(spark, base_dir, fit_text_svm)
+
+
+def fit_text_svm(data: DataFrame) -> LinearWeights:
+    return fit_linear_svm(data, fit_intercept=False, reg_param=0.01, standardization=False, max_iter=300, tol=1e-9)
+
+
+def folded_points(spark: SparkSession, base_dir: str, folds: int) -> DataFrame:
+    """Dense points of both classes with the fold that their key's hash puts them in."""
+    fold = F.floor(folds * key_unit_hash("line_id", "fold")).cast("int")
+    rows = _dense_points(spark, base_dir).rows.where(F.col("label").isin(0.0, 1.0))
+    return rows.select("line_id", "label", "features", array_to_vector("features").alias("vector"), fold.alias("fold"))
 
 
 PENALTIES = (0.001, 0.01, 0.1, 1.0)
@@ -285,13 +287,7 @@ def classifier_penalty_choice(
     best penalty is then fitted on all rows and saved at ``model_path`` (by default a
     new folder of the checkpoint directory).
     """
-    fold = F.floor(folds * key_unit_hash("line_id", "fold")).cast("int")
-    data = (
-        _dense_points(spark, base_dir).rows
-        .where(F.col("label").isin(0.0, 1.0))
-        .select("label", "features", array_to_vector("features").alias("vector"), fold.alias("fold"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    data = spread(folded_points(spark, base_dir, folds))
     schema = "penalty double, rows long, log_loss double, accuracy double, is_best boolean"
     try:
         present = [r[0] for r in data.select("fold").distinct().collect()]

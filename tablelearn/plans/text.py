@@ -4,13 +4,12 @@ vocabulary, count vectors and a topic model of the lines.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import text as tx
 from ..operators import topics as T
-from ..sources.tables import read_table
+from ..sources.tables import read_table, spread
 from ..sources.text import read_text_lines
 
 DEFAULT_VOCABULARY = 1000
@@ -80,7 +79,7 @@ def _text_topics(
     tokens = line_tokens(spark, base_dir)
     vocab_rows = T.vocabulary(tokens, "line_id", size).orderBy("term_index").collect()
     terms = [r["term"] for r in vocab_rows]
-    vectors = T.vectors_from_tokens(tokens, terms).persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = spread(T.vectors_from_tokens(tokens, terms))
     fit = T.fit_lda(vectors, k, max_iter=max_iter, seed=seed)
     leading = [
         (r["topic"], rank, terms[i], w)

@@ -8,7 +8,9 @@ quarantine output with its ``line_id`` and the first rule it broke.
 
 All parsing is done with SQL array functions (``split``, ``transform``,
 ``forall``, ``try_cast``), so it runs inside generated code with no Python
-workers, and each line is handled independently -- no shuffle.
+workers, and each line is handled independently -- no shuffle.  With ``keep``,
+the parsed lines are stored once; good rows, quarantined lines and the table's
+width are then read from there, and no line is parsed again.
 
 Layouts:
 
@@ -29,6 +31,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .tables import stored
 
 # A decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent.
@@ -36,6 +39,8 @@ NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 NUMBER_RE = f"^{NUMBER}$"
 ENTRY_RE = f"^[0-9]+:{NUMBER}$"
 POSITIONAL_RE = f"^[^:]*:{NUMBER}$"
+# What lines are trimmed of and split at.
+BLANK = r" \t\r"
 
 QUARANTINE_SCHEMA = "line_id long, reason string"
 
@@ -49,14 +54,16 @@ class Parsed:
     size: int | None = None
 
 
-def _tokens(line: Column, separators: str = r"\s+") -> Column:
-    t = F.regexp_replace(line, r"^[\s,]+|[\s,]+$", "") if "," in separators else F.regexp_replace(line, r"^\s+|\s+$", "")
-    return F.when(t == "", F.array().cast("array<string>")).otherwise(F.split(t, separators))
+def _tokenize(lines: DataFrame, line_col: str, separators: str = BLANK) -> DataFrame:
+    """(line_id, tok) for lines that hold more than blanks."""
+    trimmed = F.regexp_replace(F.col(line_col), f"^[{separators}]+|[{separators}]+$", "")
+    tok = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, f"[{separators}]+"))
+    return lines.where(~is_blank(line_col)).select("line_id", tok.alias("tok"))
 
 
-def _tokenize(lines: DataFrame, line_col: str, separators: str = r"\s+") -> DataFrame:
-    """(line_id, tok) for non-blank lines."""
-    return lines.where(F.col(line_col).rlike(r"\S")).select("line_id", _tokens(F.col(line_col), separators).alias("tok"))
+def is_blank(line_col: str) -> Column:
+    """Whether a line is NULL or holds nothing but spaces, tabs and carriage returns."""
+    return ~F.coalesce(F.col(line_col).rlike(f"[^{BLANK}]"), F.lit(False))
 
 
 def _first_failure(checks: list[tuple[Column, str]]) -> Column:
@@ -66,11 +73,12 @@ def _first_failure(checks: list[tuple[Column, str]]) -> Column:
     return expr
 
 
-def _split(df: DataFrame, reason: Column, good_cols: list[Column]) -> Parsed:
-    tagged = df.withColumn("reason", reason)
-    good = tagged.where(F.col("reason").isNull()).select(*good_cols)
-    bad = tagged.where(F.col("reason").isNotNull()).select("line_id", "reason")
-    return Parsed(good, bad)
+def _split(df: DataFrame, reason: Column, good_cols: list[Column], keep: bool) -> Parsed:
+    good = F.when(F.col("reason").isNull(), F.struct(*good_cols)).alias("good")
+    tagged = df.withColumn("reason", reason).select("line_id", "reason", good)
+    if keep:
+        tagged = stored(tagged, "parsed-lines")
+    return Parsed(tagged.where("reason IS NULL").select("good.*"), tagged.where("reason IS NOT NULL").select("line_id", "reason"))
 
 
 def _libsvm_entries(lines: DataFrame, line_col: str, num_features: int | None) -> tuple[DataFrame, Column]:
@@ -110,18 +118,15 @@ def _nonzero(df: DataFrame) -> DataFrame:
     )
 
 
-def libsvm_entries(lines: DataFrame, line_col: str = "line", num_features: int | None = None) -> Parsed:
+def libsvm_entries(lines: DataFrame, line_col: str = "line", num_features: int | None = None, keep: bool = False) -> Parsed:
     """Good LIBSVM lines as (line_id, label, indices, values, max_i) plus quarantine.
 
     ``max_i`` is the line's largest 1-based index including zero-valued
     entries; the table's width is the maximum of it over good lines.
     """
     df, reason = _libsvm_entries(lines, line_col, num_features)
-    parsed = _split(df, reason, [F.col("line_id"), F.col("label_tok"), F.col("idx"), F.col("val")])
-    good = _nonzero(parsed.rows).select(
-        "line_id", F.col("label_tok").cast("double").alias("label"), "indices", "values", "max_i"
-    )
-    return Parsed(good, parsed.quarantine)
+    good = [F.col(c) for c in ("line_id", "label", "indices", "values", "max_i")]
+    return _split(_nonzero(df).withColumn("label", F.col("label_tok").try_cast("double")), reason, good, keep)
 
 
 def table_width(entries: DataFrame) -> int:
@@ -134,7 +139,7 @@ def parse_libsvm(lines: DataFrame, line_col: str = "line", num_features: int | N
 
     ``size`` is ``num_features`` when given, else the table's largest index.
     """
-    parsed = libsvm_entries(lines, line_col, num_features)
+    parsed = libsvm_entries(lines, line_col, num_features, keep=True)
     size = num_features if num_features is not None else table_width(parsed.rows)
     rows = parsed.rows.select(
         "line_id", "label", F.lit(size).cast("int").alias("size"), "indices", "values"
@@ -144,7 +149,7 @@ def parse_libsvm(lines: DataFrame, line_col: str = "line", num_features: int | N
 
 def parse_term_counts(lines: DataFrame, line_col: str = "line", num_features: int | None = None) -> Parsed:
     """Bag-of-words rows: (line_id, doc_no, size, indices, counts, tokens)."""
-    parsed = libsvm_entries(lines, line_col, num_features)
+    parsed = libsvm_entries(lines, line_col, num_features, keep=True)
     size = num_features if num_features is not None else table_width(parsed.rows)
     rows = parsed.rows.select(
         "line_id",
@@ -157,14 +162,13 @@ def parse_term_counts(lines: DataFrame, line_col: str = "line", num_features: in
     return Parsed(rows, parsed.quarantine, size)
 
 
-def parse_dense(lines: DataFrame, line_col: str = "line", width: int = 16, comma_separated: bool = False) -> Parsed:
+def parse_dense(lines: DataFrame, line_col: str = "line", width: int = 16, comma_separated: bool = False, keep: bool = False) -> Parsed:
     """(line_id, label, features): ``label x1 ... x_width`` lines.
 
     With ``comma_separated`` every comma counts as white space, as in
     ``y,x1 x2 ...`` files.
     """
-    seps = r"[\s,]+" if comma_separated else r"\s+"
-    tok = _tokenize(lines, line_col, seps)
+    tok = _tokenize(lines, line_col, BLANK + "," if comma_separated else BLANK)
     nums = F.transform("tok", lambda t: t.try_cast("double"))
     df = tok.withColumn("num", nums)
     reason = _first_failure(
@@ -177,10 +181,11 @@ def parse_dense(lines: DataFrame, line_col: str = "line", width: int = 16, comma
         df,
         reason,
         [F.col("line_id"), F.try_element_at("num", F.lit(1)).alias("label"), F.slice("num", 2, width).alias("features")],
+        keep,
     )
 
 
-def parse_positional(lines: DataFrame, line_col: str = "line") -> Parsed:
+def parse_positional(lines: DataFrame, line_col: str = "line", keep: bool = False) -> Parsed:
     """(line_id, features): the values of ``i:v`` tokens after the first, by position."""
     tok = _tokenize(lines, line_col)
     rest = F.slice("tok", 2, F.greatest(F.size("tok") - 1, F.lit(0)))
@@ -192,7 +197,7 @@ def parse_positional(lines: DataFrame, line_col: str = "line") -> Parsed:
             (~F.forall("ent", lambda e: e.rlike(POSITIONAL_RE)), "bad_entry"),
         ]
     )
-    return _split(df, reason, [F.col("line_id"), vals.alias("features")])
+    return _split(df, reason, [F.col("line_id"), vals.alias("features")], keep)
 
 
 def dense_from_sparse(size: Column | str, indices: Column | str, values: Column | str) -> Column:

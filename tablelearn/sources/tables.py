@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -45,3 +46,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path below the checkpoint root for one job's tables."""
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` computed once into a Parquet table below the checkpoint root, of which readers take the columns they need."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` kept for a fit that passes over it many times, dealt evenly over the shuffle partitions.
+
+    One shuffle so lets every pass use all cores, however few files the rows come from.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)

@@ -12,8 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
@@ -31,21 +30,15 @@ class CountedTrip(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.counted = handle.getValueState("counted", "version long, hour long, fare double")
 
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        before = self.counted.get() if self.counted.exists() else None
-        newest = before
-        for batch in rows:
-            for row in batch[["version", "hour", "fare"]].itertuples(index=False, name=None):
-                if newest is None or row[0] > newest[0]:
-                    newest = row
-        changes = []
-        if newest is not before:
-            newest = int(newest[0]), int(newest[1]), float(newest[2])
-            self.counted.update(newest)
-            changes.append((newest[1], 1, newest[2]))
-            if before is not None:
-                changes.append((before[1], -1, -before[2]))
-        yield pd.DataFrame(changes, columns=["hour", "trips", "fare"])
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        before = tuple(self.counted.get()) if self.counted.exists() else None
+        newest = max((row["version"], row["hour"], row["fare"]) for row in rows)
+        if before is not None and newest[0] <= before[0]:
+            return
+        self.counted.update(newest)
+        yield Row(hour=newest[1], trips=1, fare=newest[2])
+        if before is not None:
+            yield Row(hour=before[1], trips=-1, fare=-before[2])
 
     def close(self) -> None:
         pass
@@ -68,7 +61,7 @@ def start_hourly_windows(
     versions = typed_valid_rows(trip_file_stream(spark, source_dir, max_files_per_trigger)).select(
         "trip_id", F.unix_micros("ingest_ts").alias("version"), hour.alias("hour"), "fare"
     )
-    changes = versions.groupBy("trip_id").transformWithStateInPandas(
+    changes = versions.groupBy("trip_id").transformWithState(
         statefulProcessor=CountedTrip(), outputStructType=CHANGE_SCHEMA, outputMode="Append", timeMode="None"
     )
 
