@@ -21,7 +21,7 @@ from ..operators.models import (LinearWeights, classify, fit_least_squares_vecto
                                 fit_logistic_vectors, fit_penalized_logistic, fit_svm_vectors, margin_of)
 from ..operators.sampling import split_label
 from ..sources import points as PT
-from ..sources.tables import checkpointed, read_table, scratch_path, spread
+from ..sources.tables import checkpointed, read_table, scratch_path
 
 
 def _lines(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -121,7 +121,7 @@ def _sparse_split(spark: SparkSession, base_dir: str) -> tuple[DataFrame, int]:
     size = parsed.size or 0
     rows = parsed.rows.withColumn("split", split_label("line_id"))
     vectors = PT.sparse_vectors(rows, max(size, 1)).select("line_id", "split", "label", "features")
-    return spread(vectors), size
+    return vectors.persist(StorageLevel.MEMORY_AND_DISK), size
 
 
 def regression_metrics_rows(spark: SparkSession, base_dir: str) -> list[tuple]:
@@ -241,7 +241,7 @@ def svm_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- models on dense text points ---------------------------------------------
 
 def _dense_task(spark: SparkSession, base_dir: str, fit) -> DataFrame:
-    data = spread(_dense_points(spark, base_dir).rows)
+    data = _dense_points(spark, base_dir).rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = data.count()
         if n == 0:
@@ -287,7 +287,7 @@ def classifier_penalty_choice(
     best penalty is then fitted on all rows and saved at ``model_path`` (by default a
     new folder of the checkpoint directory).
     """
-    data = spread(folded_points(spark, base_dir, folds))
+    data = folded_points(spark, base_dir, folds).persist(StorageLevel.MEMORY_AND_DISK)
     schema = "penalty double, rows long, log_loss double, accuracy double, is_best boolean"
     try:
         present = [r[0] for r in data.select("fold").distinct().collect()]
