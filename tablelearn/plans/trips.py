@@ -21,7 +21,7 @@ from ..operators.dedup import latest_per_key
 from ..operators.quantiles import DEFAULT_PROBABILITIES, approx_quantiles, exact_quantiles, quantile_frame
 from ..operators.ranks import rank_correlations
 from ..operators.sampling import sample_by_key, split_label
-from ..sources.tables import read_table
+from ..sources.tables import read_table, stored
 
 MEASURES = ("distance", "fare", "tip")
 
@@ -59,21 +59,25 @@ def valid_trips(spark: SparkSession, base_dir: str, columns: Sequence[str]) -> D
 def clean_columns(spark: SparkSession, base_dir: str, columns: Sequence[str]) -> DataFrame:
     """Cleaned trips with only ``columns`` and the measures."""
     cols = list(dict.fromkeys(list(columns) + list(MEASURES)))
-    return cleaning_plan(spark, base_dir).apply(current_columns(spark, base_dir, cols))
+    return cleaned(current_columns(spark, base_dir, cols))
 
 
-TEXT_TIMES = ("pickup_date", "pickup_time", "dropoff_date", "dropoff_time")
+def cleaned(current: DataFrame) -> DataFrame:
+    """Current trips that pass all cleaning stages.
+
+    The newest versions are found once and stored; the thresholds and the result are read from there.
+    """
+    kept = stored(current, "current-trips")
+    return cleaning.plan_cleaning(kept).apply(kept)
 
 
-def cleaning_plan(spark: SparkSession, base_dir: str) -> cleaning.CleaningPlan:
-    """Thresholds of the three cleaning stages, from the trips' measures only."""
-    return cleaning.plan_cleaning(current_measures(spark, base_dir))
+TEXT_TIMES = ("pickup_date", "pickup_time", "dropoff_date", "dropoff_time")
 
 
 def clean_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current trips without negative money, fares above the 99th percentile,
     or distance, tip or fare outside 1.5 interquartile ranges."""
-    return cleaning_plan(spark, base_dir).apply(current_trips(spark, base_dir))
+    return cleaned(current_trips(spark, base_dir))
 
 
 def clean_trips_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -59,3 +59,8 @@ def test_vocabulary_window_runs_on_capped_rows(spark, sf_small):
     plan = plan_text(text.text_vocabulary(spark, sf_small, 50))
     # The only window ranks the already-capped top rows.
     assert plan.index("Window") < plan.index("TakeOrderedAndProject")
+
+
+def test_newest_versions_are_found_once(spark, sf_small):
+    plan = trips.clean_trips(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "PushedFilters: [IsNotNull" in plan
