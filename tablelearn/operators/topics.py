@@ -168,7 +168,7 @@ def umass_coherence(top: DataFrame, docs: DataFrame) -> DataFrame:
     ranked = top.select("topic", F.posexplode("term_indices").alias("rank", "term"))
     relevant = ranked.select("term").distinct()
     doc_terms = docs.select(F.col("indices").alias("doc_terms"), F.explode("indices").alias("term"))
-    doc_terms = doc_terms.join(F.broadcast(relevant), "term", "left_semi")
+    doc_terms = doc_terms.join(relevant, "term", "left_semi")
     df_single = doc_terms.groupBy("term").agg(F.count("*").alias("d"))
     # Terms that occur in no document are left out before numbering.
     kept = ranked.join(df_single, "term").withColumn(
@@ -179,7 +179,7 @@ def umass_coherence(top: DataFrame, docs: DataFrame) -> DataFrame:
         F.col("l.topic").alias("topic"), F.col("l.term").alias("v_l"), F.col("l.d").alias("d_l"), F.col("r.term").alias("v_m")
     )
     co = (
-        doc_terms.join(F.broadcast(pairs), doc_terms["term"] == pairs["v_l"])
+        doc_terms.join(pairs, doc_terms["term"] == pairs["v_l"])
         .where(F.array_contains("doc_terms", F.col("v_m")))
         .groupBy("topic", "v_l", "v_m")
         .agg(F.count("*").alias("d_lm"))

@@ -67,6 +67,7 @@ def rejection_reason() -> Column:
         .when(F.col("dropoff_ts").isNull(), F.lit("bad_dropoff"))
         .when(missing_measure(), F.lit("missing_measure"))
         .when(F.col("trip_id").isNull(), F.lit("missing_id"))
+        .when(F.col("ingest_ts").isNull(), F.lit("missing_ingest_ts"))
     )
 
 

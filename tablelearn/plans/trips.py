@@ -250,7 +250,7 @@ def head_trips(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
     """
     raw = raw_trips(spark, base_dir)
     first_ids = raw.select("trip_id").distinct().orderBy("trip_id").limit(n)
-    rows = raw.join(F.broadcast(first_ids), "trip_id", "left_semi")
+    rows = raw.join(first_ids, "trip_id", "left_semi")
     return trips.current_trips(rows).orderBy("trip_id")
 
 

@@ -98,7 +98,9 @@ def _libsvm_entries(lines: DataFrame, line_col: str, num_features: int | None) -
     checks = [
         (~F.col("label_tok").rlike(NUMBER_RE), "bad_label"),
         (~F.forall("ent", lambda e: e.rlike(ENTRY_RE)), "bad_entry"),
-        (~F.forall("idx", lambda i: i.isNotNull() & (i >= 1)), "index_below_one"),
+        # A whole number that is no int is beyond any table's width.
+        (F.exists("idx", lambda i: i.isNull()), "index_above_size"),
+        (~F.forall("idx", lambda i: i >= 1), "index_below_one"),
         (~ascending, "not_ascending"),
     ]
     if num_features is not None:

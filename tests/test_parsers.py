@@ -34,6 +34,18 @@ def test_libsvm_rules(spark):
     assert bad == {5: "index_below_one", 6: "not_ascending", 7: "not_ascending", 8: "bad_entry", 9: "bad_label"}
 
 
+def test_indices_beyond_any_width(spark):
+    parsed = PT.parse_libsvm(_lines(spark, ["1 2:1 99999999999:1", "1 1:2"]))
+    assert [tuple(r) for r in parsed.quarantine.collect()] == [(1, "index_above_size")]
+    assert [r["size"] for r in parsed.rows.collect()] == [1]
+
+
+def test_only_blanks_part_tokens(spark):
+    parsed = PT.parse_dense(_lines(spark, ["\t \r", "\f", "1\t2 \r"]), width=1, keep=True)
+    assert [tuple(r) for r in parsed.quarantine.collect()] == [(2, "bad_number")]
+    assert [tuple(r) for r in parsed.rows.collect()] == [(3, 1.0, [2.0])]
+
+
 def test_dense_and_comma_layouts(spark):
     dense = PT.parse_dense(_lines(spark, ["1 1 2 3", "0  4 5 6 ", "1 1 ? 3", "1 1 2", "", "1 1 2 3 4"]), width=3)
     assert {r["line_id"]: r["features"] for r in dense.rows.collect()} == {1: [1.0, 2.0, 3.0], 2: [4.0, 5.0, 6.0]}
