@@ -1,13 +1,15 @@
-"""Demand over time: trips under way at once, and a forecast for every hour of the coming week."""
+"""Demand over time: trips under way at once, a forecast for every hour of the coming week, and lasting shifts."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.timetext import minutes_between
+from ..operators.segments import level_shifts
 from ..sources.tables import checkpointed
 from .tasks import new_run_id, record
 from .trips import valid_trips
@@ -105,3 +107,31 @@ def forecast_hours(trips: DataFrame, first_day: dt.date, last_day: dt.date) -> D
         (F.coalesce("earlier", F.lit(0)) / len(LAGS)).alias("forecast"),
         F.when(F.col("day") <= last_day, F.coalesce("now", F.lit(0))).cast("long").alias("actual"),
     )
+
+
+def demand_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods of steady demand: first and last day, trips per day, and the change from the period before."""
+    days = valid_trips(spark, base_dir, ["pickup_day"]).groupBy("pickup_day").agg(F.count("*").alias("trips"))
+    rows = steady_periods({r["pickup_day"]: r["trips"] for r in days.collect()})
+    return spark.createDataFrame(rows, "first_day date, last_day date, trips_per_day double, change double")
+
+
+def steady_periods(trips: dict[dt.date, int]) -> list[tuple]:
+    """The periods between lasting shifts of the daily number of trips; days without trips count as 0.
+
+    The usual difference between weekdays is taken out before shifts are looked for.
+    """
+    if not trips:
+        return []
+    first, size = min(trips), (max(trips) - min(trips)).days + 1
+    counts = np.array([trips.get(first + dt.timedelta(days=i), 0) for i in range(size)], float)
+    weekday = np.arange(size) % 7
+    usual = np.array([np.median(counts[weekday == d]) if (weekday == d).any() else 0.0 for d in range(7)])
+    bounds = [0, *level_shifts(counts - usual[weekday]), size]
+    rows, before = [], None
+    for start, end in zip(bounds, bounds[1:]):
+        level = float(counts[start:end].mean())
+        days = first + dt.timedelta(days=start), first + dt.timedelta(days=end - 1)
+        rows.append((*days, level, None if before is None else level - before))
+        before = level
+    return rows
