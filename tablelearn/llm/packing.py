@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 SPREAD = 64
 PARTS = 1024
+LONG_BLANK = 20_000
 SLOT_SCHEMA = (
     "length long, first_rank long, end_rank long, each int, first_sequence long, first_offset long"
 )
@@ -44,8 +46,11 @@ def byte_encoder(tokenizer_json: str):
 
     The ids are those of the tokenizers library.  Merges are listed in id
     order, so the vocabulary doubles as the rank table of the faster tiktoken.
+    Its pattern matching runs out of stack on very long blank runs; texts with
+    such a run go to the tokenizers library itself.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     settings = json.loads(tokenizer_json)
     letters = byte_letters()
@@ -53,8 +58,14 @@ def byte_encoder(tokenizer_json: str):
     vocab = settings["model"]["vocab"].items()
     ranks = {bytes(letters[c] for c in token): i for token, i in vocab if token not in special}
     encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    library = Tokenizer.from_str(tokenizer_json)
+    library.no_truncation()
+    library.no_padding()
+    long_blank = re.compile(rf"\s{{{LONG_BLANK}}}").search
 
     def encode(text: str) -> list[int]:
+        if len(text) >= LONG_BLANK and long_blank(text):
+            return library.encode(text, add_special_tokens=False).ids
         if any(x in text for x in special):
             return encoding.encode(text, allowed_special="all")
         return encoding.encode_ordinary(text)
@@ -162,9 +173,10 @@ def rank_within(
 
 
 def order_part(column: str, first: int, last: int) -> Column:
-    """One of ``PARTS`` ranges of equal width between ``first`` and ``last``."""
+    """One of about ``PARTS`` ranges of equal width between ``first`` and ``last``, which may be any longs."""
     width = (last - first) // PARTS + 1
-    return F.floor((F.col(column) - F.lit(first)) / F.lit(width)).cast("int")
+    begin = first // width if first >= 0 else -(-first // width)
+    return (F.expr(f"`{column}` div {width}L") - F.lit(begin)).cast("int")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, order: list[str]) -> DataFrame:

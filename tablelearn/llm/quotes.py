@@ -30,9 +30,20 @@ def message_lines(text: str) -> Column:
     return F.transform(lines, lambda x: F.struct(level(x).alias("level"), F.regexp_replace(x, MARKS, "").alias("line")))
 
 
+def at_level(lines: str, level: Column) -> Column:
+    """The lines of one quote level, without those that announce a deeper quote right below or after a blank line."""
+
+    def announces(line: Column, at: Column) -> Column:
+        below, next_but_one = F.get(lines, at + 1), F.get(lines, at + 2)
+        deeper = (below["level"] > level) | ((F.trim(below["line"]) == "") & (next_but_one["level"] > level))
+        return line["line"].rlike(ATTRIBUTION) & F.coalesce(deeper, F.lit(False))
+
+    return F.filter(lines, lambda x, at: (x["level"] == level) & ~announces(x, at))
+
+
 def own_text(lines: str) -> Column:
     """The message without quotes and the lines that announce them."""
-    own = F.filter(lines, lambda x: (x["level"] == 0) & ~x["line"].rlike(ATTRIBUTION))
+    own = at_level(lines, F.lit(0))
     return F.trim(F.array_join(F.transform(own, lambda x: x["line"]), "\n"), F.lit(" \n\t\r"))
 
 
@@ -46,8 +57,7 @@ def hashed_texts(messages: DataFrame) -> DataFrame:
         "message_id", F.col("x.level").alias("level"), normalised(F.col("x.line")).alias("text"), F.lit(LINE).alias("kind"), F.lit("").alias("next")
     )
     levels = F.array_sort(F.array_distinct(F.transform("lines", lambda x: x["level"])))
-    of_level = lambda level: F.filter("lines", lambda x: (x["level"] == level) & ~x["line"].rlike(ATTRIBUTION))
-    text = lambda level: normalised(F.array_join(F.transform(of_level(level), lambda x: x["line"]), " "))
+    text = lambda level: normalised(F.array_join(F.transform(at_level("lines", level), lambda x: x["line"]), " "))
     texts = messages.select("message_id", F.transform(levels, lambda x: F.struct(x.alias("level"), text(x).alias("text"))).alias("texts"))
     whole = texts.select("message_id", "texts", F.posexplode("texts").alias("at", "x")).select(
         "message_id", "x.level", "x.text", F.coalesce(F.get("texts", F.col("at") + 1)["text"], F.lit("")).alias("next")

@@ -3,7 +3,8 @@
 Words are short, so no heap or linked list is kept: two arrays hold where the
 parts of a word begin and the rank of joining each part with the next.  The
 lowest rank is found by a scan, the boundary behind it deleted, and the ranks
-on both sides of it refreshed, until no two neighbours can be joined.
+on both sides of it refreshed, until no two neighbours can be joined.  Only words
+too long for repeated scans keep their ranks in a heap.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import functools
 import json
 from collections.abc import Callable, Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ from tablelearn.llm.packing import byte_letters
 
 NO_MERGE = 1 << 30
 KEPT = 200_000
+LONG_WORD = 500
 TEXTS_AT_ONCE = 500
 
 
@@ -74,6 +77,8 @@ class WordEncoder:
         data = word.encode()
         parts = [self.inner[byte] for byte in data]
         parts[-1] = self.final[data[-1]]
+        if len(parts) > LONG_WORD:
+            return self.long_word(parts)
         rank = self.ranks.get
         joins = [rank(a << 32 | b, NO_MERGE) for a, b in zip(parts, parts[1:])]
         while joins and (lowest := min(joins)) < NO_MERGE:
@@ -86,6 +91,32 @@ class WordEncoder:
                 joins[at] = rank(parts[at] << 32 | parts[at + 1], NO_MERGE)
         return np.array(parts, "<i4").tobytes()
 
+    def long_word(self, parts: list[int]) -> bytes:
+        """The ids of a word given as those of its bytes, with the ranks in a heap."""
+        n = len(parts)
+        before, behind = list(range(-1, n - 1)), list(range(1, n + 1))
+        rank = self.ranks.get
+        joins = [rank(a << 32 | b, NO_MERGE) for a, b in zip(parts, parts[1:])] + [NO_MERGE]
+        heap = [(join, at) for at, join in enumerate(joins) if join < NO_MERGE]
+        heapify(heap)
+        while heap:
+            lowest, at = heappop(heap)
+            if joins[at] != lowest:
+                continue  # one of the two parts has been joined since
+            gone = behind[at]
+            parts[at], parts[gone], joins[gone] = self.joined[lowest], -1, NO_MERGE
+            behind[at] = behind[gone]
+            if behind[at] < n:
+                before[behind[at]] = at
+            for left in (before[at], at):
+                if left < 0:
+                    continue
+                right = behind[left]
+                joins[left] = rank(parts[left] << 32 | parts[right], NO_MERGE) if right < n else NO_MERGE
+                if joins[left] < NO_MERGE:
+                    heappush(heap, (joins[left], left))
+        return np.array([x for x in parts if x >= 0], "<i4").tobytes()
+
     def chunk(self, chunk: str) -> bytes:
         """The ids of what stands between two spaces: a word, its punctuation, or more."""
         if chunk.isascii():

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.sources.tables import checkpointed
 
-BLOCKED = "=blocked"
+BLOCKED = "."  # host labels hold no dot, and path segments begin with a slash
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -54,8 +54,19 @@ def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float) -
     ``labelled`` has ``tokens`` (distinct strings) and ``blocked``.  Support is
     the share of labelled rows that hold the tokens and are blocked, confidence
     the share of blocked ones among the rows that hold the tokens.
+
+    Of tokens that occur in exactly the same rows, rules name only the first in
+    the alphabet.  They match the same rows so, and the combinations of a long
+    path that many URLs share do not double with each of its segments.
     """
-    items = F.when(F.col("blocked"), F.array_append("tokens", F.lit(BLOCKED))).otherwise(F.col("tokens"))
+    row = F.xxhash64("tokens").cast("decimal(20, 0)").alias("row")
+    rows = labelled.select(row, F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n"), F.sum("row").alias("rows"))
+    frequent = rows.where(F.col("n") >= min_support * labelled.count())
+    together = frequent.groupBy("n", "rows").agg(F.array_sort(F.collect_list("token")).alias("same")).where(F.size("same") > 1)
+    # A row's tokens, over the least support, bound how many tokens are frequent.
+    spare = together.select(F.explode(F.slice("same", 2, F.size("same"))).alias("token")).agg(F.collect_list("token").alias("spare"))
+    tokens = F.array_except("tokens", F.lit(spare.first()["spare"]).cast("array<string>"))
+    items = F.when(F.col("blocked"), F.array_append(tokens, F.lit(BLOCKED))).otherwise(tokens)
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(
         labelled.select(items.alias("items"))
     )

@@ -64,3 +64,16 @@ def test_a_long_thread_and_odd_rows(spark):
     twice = build_conversations(spark.createDataFrame([(1, "a", ""), (1, "a", ""), (2, "> a\nb", "")], SCHEMA))
     assert sorted((r["conversation_id"], r["position"], r["message_id"]) for r in twice.collect()) == [(1, 0, 1), (1, 1, 1), (1, 2, 2)]
     assert build_conversations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_ids_may_be_any_longs(spark):
+    rows = [(-9 * 10**18, "Tea at four?"), (9 * 10**18, "> Tea at four?\nGladly")]
+    got = conversations(spark, rows)
+    assert got[9 * 10**18][:4] == (-9 * 10**18, 1, -9 * 10**18, 1)
+
+
+def test_a_line_like_an_announcement_stays_where_no_quote_follows(spark):
+    rows = [(1, "On Monday Ann wrote:\nnothing at all"), (2, "Really?\nOn Tuesday Bo wrote:\n\n> On Monday Ann wrote:\n> nothing at all")]
+    got = conversations(spark, rows)
+    assert got[1][4] == rows[0][1]
+    assert got[2] == (1, 1, 1, 1, "Really?")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tablelearn.llm.packing import byte_encoder, pack_pieces, plan_slots, token_pieces
+from tablelearn.llm.packing import byte_encoder, order_part, pack_pieces, plan_slots, token_pieces
 from tablelearn.llm.rank_array_bpe import WordEncoder, decode_ids, encode_texts
 from tablelearn.sources.tables import checkpointed
 
@@ -48,6 +48,27 @@ def test_round_trip_as_columns(spark):
         assert row["decoded"] == library.decode(want, skip_special_tokens=False)
 
 
+def test_very_long_blank_runs_and_words(spark):
+    pick = random.Random(4)
+    long_word = "".join(pick.choice("aeionrst") for _ in range(40_000))
+    for name, encoder, long_texts in (
+        ("byte_bpe_50k", byte_encoder, [" " * 1_000_000, "a" + "\n " * 40_000 + "b"]),
+        ("word_bpe_49k", word_ids, [long_word, long_word[:600] + "é" + long_word[600:1300], "x" * 5000]),
+    ):
+        with open(FILES[name], encoding="utf-8") as file:
+            encode = encoder(file.read())
+        library = Tokenizer.from_file(FILES[name])
+        for text in long_texts:
+            assert encode(text) == library.encode(text, add_special_tokens=False).ids
+
+
+def test_parts_follow_the_order_of_any_longs(spark):
+    for ids in ([-9 * 10**18, -5, 0, 7, 9 * 10**18], [2**63 - 3, 2**63 - 2, 2**63 - 1], [-(2**63), 2**63 - 1], [-3, 2]):
+        df = spark.createDataFrame([(i,) for i in ids], "id long")
+        parts = [r[0] for r in df.orderBy("id").select(order_part("id", ids[0], ids[-1])).collect()]
+        assert parts == sorted(parts) and parts[0] == 0 and parts[-1] <= 1025 and len(set(parts)) > 1
+
+
 @pytest.mark.parametrize("capacity", [1, 7, 100])
 def test_plan_fills_sequences_without_overlap(capacity):
     counts = {n: random.Random(n).randrange(1, 60) for n in range(1, capacity + 1)}
