@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelearn.llm.columns import unused_name
 from tablelearn.llm.packing import order_part, rank_within
 from tablelearn.sources.tables import checkpointed
 
@@ -45,7 +46,7 @@ SEEDS = _random.integers(1, 1 << 63, FUNCTIONS, dtype=np.uint64) | np.uint64(1)
 FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 RUN_COLUMNS = ["key", "around", "doc_id", "start", "first_word", "last_word", "open"]
-PASSAGE_SCHEMA = "doc_id long, start_word int, words int, first_doc_id long, first_start_word int, similarity double"
+PASSAGE_SCHEMA = "doc_id long, start_word int, words int, first_doc_id long, first_start_word int, similarity double, content long"
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -81,6 +82,11 @@ def shingles(text: str) -> np.ndarray:
     return mix(sum(word[i : i + n] * WORD_CODES[i] for i in range(SHINGLE)))
 
 
+def content_hash(hashes: np.ndarray) -> int:
+    """A hash of the text that has these 32-bit shingle hashes, whatever surrounds it."""
+    return int(hashes.sum(dtype=np.int64))
+
+
 def running_min(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of each ``width`` values in a row, along the last axis."""
     n, reach = values.shape[-1] - width + 1, 1
@@ -311,13 +317,16 @@ def open_runs(found: DataFrame, passages: DataFrame, width: int, run: int) -> Da
 def repeated_passages(documents: DataFrame, least_words: int = 50, similarity: float = 0.8) -> DataFrame:
     """Passages of at least ``least_words`` words that an earlier document has too.
 
-    Returns doc_id, start_word, words, first_doc_id, first_start_word and
-    similarity, places counted in words.  first_doc_id is the smallest doc_id
+    Returns doc_id, start_word, words, content (a hash of the passage),
+    first_doc_id, first_start_word and similarity, places counted in words.  Every
+    ``least_words`` words of a passage reach ``similarity``; that of a longer one
+    as a whole, which its row gives, can lie a little below.  first_doc_id is the smallest doc_id
     compared that has the passage; a passage found in many documents gives one
     row for each of them but the first, not one for each pair.  Parts of a
     passage may be given by several rows.  Repeats within a document do not
-    count, nor rows that share a doc_id; null texts are empty, and rows without
-    a doc_id are ignored, as are other columns.
+    count, nor rows that share a doc_id; where their texts differ, ``content``
+    tells to which a passage belongs.  Null texts are empty, and rows without a
+    doc_id are ignored, as are other columns.
     """
     width = least_words - SHINGLE + 1
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -340,7 +349,7 @@ def repeated_passages(documents: DataFrame, least_words: int = 50, similarity: f
             for doc_id, start, hashes, first_doc, first_start, first_hashes in frame.itertuples(index=False, name=None):
                 own, other = (np.frombuffer(x, np.uint32) for x in (hashes, first_hashes))
                 for a, b, place, alike in shared_passages(own, other, width, similarity):
-                    rows.append((doc_id, start + a, b - a + SHINGLE - 1, first_doc, first_start + place, alike))
+                    rows.append((doc_id, start + a, b - a + SHINGLE - 1, first_doc, first_start + place, alike, content_hash(own[a:b])))
             yield pd.DataFrame(rows, columns=[x.split()[0] for x in PASSAGE_SCHEMA.split(", ")])
 
     found = texts.mapInArrow(cut, "doc_id long, start int, hashes binary, keys array<long>")
@@ -351,7 +360,7 @@ def repeated_passages(documents: DataFrame, least_words: int = 50, similarity: f
         "doc_id", "start", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")
     )
     pairs = pairs.where("doc_id != first_doc_id").distinct()
-    own = found.select("doc_id", "start", "hashes").dropDuplicates(["doc_id", "start"])
+    own = found.select("doc_id", "start", "hashes").distinct()
 
     def compared(pairs: DataFrame, own: DataFrame) -> DataFrame:
         other = own.toDF("first_doc_id", "first_start", "first_hashes")
@@ -382,17 +391,20 @@ def repeated_passages(documents: DataFrame, least_words: int = 50, similarity: f
         waiting = waiting.join(spans, inside, "left_anti")
         done, more = done + more, more * NEXT_HOLDERS
     earliest = F.min(F.struct("first_doc_id", "first_start_word", "similarity")).alias("first")
-    return passages.groupBy("doc_id", "start_word", "words").agg(earliest).select(
-        "doc_id", "start_word", "words", "first.*"
+    return passages.groupBy("doc_id", "start_word", "words", "content").agg(earliest).select(
+        "doc_id", "start_word", "words", "content", "first.*"
     )
 
 
 def without_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     """``documents`` with the passages of ``passages`` cut out of their texts.
 
-    Other text keeps its spacing; documents without passages stay as they are.
+    Other text keeps its spacing; documents without passages stay as they are,
+    and so do null and empty texts and rows without a doc_id.  Of rows that share
+    a doc_id, each loses only the passages that its own text has.  All columns stay.
     """
-    spans = passages.groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "words")).alias("_spans"))
+    name = unused_name(documents, "_spans")
+    spans = passages.groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "words", "content")).alias(name))
 
     @F.arrow_udf("string")
     def keep(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -400,14 +412,17 @@ def without_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
             yield pa.array((cut_words(t.as_py(), s.as_py()) for t, s in zip(texts, found)), pa.string())
 
     joined = documents.join(spans, "doc_id", "left")
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(keep("text", "_spans"))
+    text = F.when(F.col(name).isNull(), F.col("text")).otherwise(keep("text", name))
     return joined.withColumn("text", text).select(documents.columns)
 
 
 def cut_words(text: str | None, spans: list[dict] | None) -> str | None:
-    """``text`` without the words of ``spans`` (start_word, words)."""
+    """``text`` without the words of those ``spans`` (start_word, words, content) that it has."""
     if not spans or text is None:
         return text
+    hashes = shingles(text).astype(np.uint32)
+    ends = ((x, x["start_word"] + x["words"] - SHINGLE + 1) for x in spans)
+    spans = [x for x, end in ends if end <= len(hashes) and content_hash(hashes[x["start_word"] : end]) == x["content"]]
     places = [m.span() for m in re.finditer(rb"[^ \t-\r]+", text.encode("utf-8", "surrogatepass"))]
     data, kept, at = text.encode("utf-8", "surrogatepass"), [], 0
     for span in sorted(spans, key=lambda x: x["start_word"]):

@@ -121,5 +121,14 @@ def test_passages_of_many_documents(spark, planted):
     assert not left[103]
 
 
+def test_rows_that_share_an_id_lose_their_own_passages_only(spark):
+    random = np.random.default_rng(11)
+    passage, start, other = words(random, 60), words(random, 10), words(random, 200)
+    texts = [" ".join(x) for x in (passage, start + passage, other)]
+    df = spark.createDataFrame([(1, texts[0], "x"), (2, texts[1], "y"), (2, texts[2], "z"), (2, "short", None)], "doc_id long, text string, _spans string")
+    got = without_passages(df, repeated_passages(df)).collect()
+    assert {r["_spans"]: r["text"].split() for r in got} == {"x": passage, "y": start, "z": other, None: ["short"]}
+
+
 def test_empty_table(spark):
     assert repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
