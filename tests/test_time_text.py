@@ -68,6 +68,13 @@ def test_wall_clock_timestamp_ignores_session_zone(spark):
     assert df.select(tt.wall_clock_ts("d", "t")).schema.fields[0].dataType.simpleString() == "timestamp_ntz"
 
 
+def test_valid_rows_read_each_text_only_a_few_times(spark):
+    columns = "trip_id long, pickup_date string, pickup_time string, dropoff_date string, dropoff_time string"
+    df = spark.createDataFrame([], columns + ", distance double, fare double, tip double, ingest_ts timestamp")
+    plan = TR.typed_valid_rows(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert 2 <= plan.count("regexp_replace") <= 4
+
+
 def test_iso_weekday(spark):
     df = spark.createDataFrame([(dt.date(2017, 1, 2),), (dt.date(2017, 1, 8),)], "d date")
     assert [r[0] for r in df.select(tt.iso_weekday("d")).collect()] == [1, 7]
