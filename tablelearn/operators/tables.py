@@ -62,12 +62,14 @@ def write_partitions(df: DataFrame, path: str, partition: str, sized: bool = Fal
     """
     if sized:
         counts = df.groupBy(partition).agg(F.count("*").alias("n")).collect()
-        salts = {r[partition]: max(1, -(-r["n"] // ROWS_PER_FILE)) for r in counts}
+        salts = {r[partition]: -(-r["n"] // ROWS_PER_FILE) for r in counts if r["n"] > ROWS_PER_FILE}
+        salt = F.lit(0)
         if salts:
+            # Every row is looked up here, so only the values that need several files are listed.
             per_value = F.create_map(*[x for k, v in salts.items() for x in (F.lit(k), F.lit(v))])
             others = [F.col(c) for c in df.columns if c != partition]
             salt = F.pmod(F.xxhash64(*others), F.coalesce(F.element_at(per_value, F.col(partition)), F.lit(1)))
-            df = df.repartition(F.col(partition), salt)
+        df = df.repartition(F.col(partition), salt)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -152,5 +154,8 @@ def newer_rows(batch: DataFrame, stored: DataFrame, key: str, version: str, part
 
 
 def write_batch_partition(df: DataFrame, path: str, label: str, column: str = "batch") -> None:
-    """Write ``df`` as the partition ``column=label``, replacing an earlier write of the same label."""
-    write_partitions(df.withColumn(column, F.lit(str(label))), path, column, sized=True)
+    """Write ``df`` as the partition ``column=label``, replacing an earlier write of the same label.
+
+    Every task writes the rows it holds, so that ``df`` is computed only once.
+    """
+    write_partitions(df.withColumn(column, F.lit(str(label))), path, column)
