@@ -1,6 +1,8 @@
 """Hourly pickup windows kept by a stream that remembers where it counted each trip.
 
 The state of a trip is its newest version, with the hour and the fare counted for it.
+Trips are dealt to groups by their id, and each group keeps the states of its trips as
+one packed array, so that a micro-batch calls Python once per group, not once per trip.
 When a corrected version arrives, however late, the stream takes the trip out of its
 old window and counts it in its new one.  Each micro-batch so hands on small changes
 to the windows, which are stored under the batch they come from; a batch that is
@@ -12,9 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators.tables import table_exists, write_batch_partition
 from ..operators.trips import typed_valid_rows
@@ -24,24 +29,35 @@ STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreP
 CHANGE_SCHEMA = "hour long, trips long, fare double"
 
 
-class CountedTrip(StatefulProcessor):
-    """Changes to the hourly windows when versions of one trip arrive."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.counted = handle.getValueState("counted", "version long, hour long, fare double")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        before = tuple(self.counted.get()) if self.counted.exists() else None
-        newest = max((row["version"], row["hour"], row["fare"]) for row in rows)
-        if before is not None and newest[0] <= before[0]:
-            return
-        self.counted.update(newest)
-        yield Row(hour=newest[1], trips=1, fare=newest[2])
-        if before is not None:
-            yield Row(hour=before[1], trips=-1, fare=-before[2])
-
-    def close(self) -> None:
-        pass
+COUNTED_TRIP = np.dtype([("trip_id", "i8"), ("version", "i8"), ("hour", "i8"), ("fare", "f8")])
+# A group takes about 15 ms a micro-batch however few trips it has.  Fixed for the life of a checkpoint.
+TRIP_GROUPS = 1024
+
+
+def count_trips(key: tuple, arrived: Iterator[pd.DataFrame], counted: GroupState) -> Iterator[pd.DataFrame]:
+    """Changes to the hourly windows when versions of a group's trips arrive."""
+    before = np.frombuffer(counted.get[0], COUNTED_TRIP) if counted.exists else np.empty(0, COUNTED_TRIP)
+    parts = [before]
+    for frame in arrived:
+        part = np.empty(len(frame), COUNTED_TRIP)
+        for name in COUNTED_TRIP.names:
+            part[name] = frame[name]
+        parts.append(part)
+    trips = np.concatenate(parts)
+    was_counted = np.arange(len(trips)) < len(before)
+    # The last of a trip counts: its newest version; of equal ones, the one already counted.
+    order = np.lexsort((trips["fare"], trips["hour"], was_counted, trips["version"], trips["trip_id"]))
+    trips, was_counted = trips[order], was_counted[order]
+    counts = np.append(trips["trip_id"][1:] != trips["trip_id"][:-1], True)
+    counted.update((trips[counts].tobytes(),))
+    enter, leave = trips[counts & ~was_counted], trips[~counts & was_counted]
+    if not len(enter):
+        return
+    yield pd.DataFrame({
+        "hour": np.concatenate([enter["hour"], leave["hour"]]),
+        "trips": np.repeat([1, -1], [len(enter), len(leave)]),
+        "fare": np.concatenate([enter["fare"], -leave["fare"]]),
+    })
 
 
 def start_hourly_windows(
@@ -61,8 +77,9 @@ def start_hourly_windows(
     versions = typed_valid_rows(trip_file_stream(spark, source_dir, max_files_per_trigger)).select(
         "trip_id", F.unix_micros("ingest_ts").alias("version"), hour.alias("hour"), "fare"
     )
-    changes = versions.groupBy("trip_id").transformWithState(
-        statefulProcessor=CountedTrip(), outputStructType=CHANGE_SCHEMA, outputMode="Append", timeMode="None"
+    grouped = versions.withColumn("trip_group", F.pmod(F.xxhash64("trip_id"), F.lit(TRIP_GROUPS)))
+    changes = grouped.groupBy("trip_group").applyInPandasWithState(
+        count_trips, CHANGE_SCHEMA, "trips binary", "append", GroupStateTimeout.NoTimeout
     )
 
     def keep(batch: DataFrame, batch_id: int) -> None:

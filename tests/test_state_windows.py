@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pandas as pd
 import pytest
 
 from tablelearn.sources.csv import write_trip_csv
-from tablelearn.streaming.windows import STATE_STORE, read_hourly_windows, start_hourly_windows
+from tablelearn.streaming.windows import STATE_STORE, count_trips, read_hourly_windows, start_hourly_windows
 
 SCHEMA = (
     "trip_id long, pickup_date string, pickup_time string, dropoff_date string, dropoff_time string, "
@@ -59,3 +60,22 @@ def test_corrected_trips_leave_their_windows(rocks, scratch):
         seen = [r for w in waves[: number + 1] for r in w]
         got = {r["window_start"]: (r["trip_count"], r["fare_total"]) for r in read_hourly_windows(rocks, f"{root}/changes").collect()}
         assert got == expected(seen)
+
+
+class Kept:
+    """The state of one group between two calls."""
+
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_one_call_counts_all_trips_of_a_group():
+    columns, kept = ["trip_id", "version", "hour", "fare"], Kept()
+    first = pd.DataFrame([(1, 1, 5, 2.0), (2, 3, 5, 4.0), (1, 2, 6, 3.0)], columns=columns)
+    later = pd.DataFrame([(2, 2, 9, 9.0), (1, 2, 6, 3.0), (3, 1, 7, 1.0), (1, 4, 8, 5.0)], columns=columns)
+    changes = [[tuple(r) for f in count_trips((0,), iter([rows]), kept) for r in f.itertuples(index=False)] for rows in (first, later)]
+    assert sorted(changes[0]) == [(5, 1, 4.0), (6, 1, 3.0)]
+    assert sorted(changes[1]) == [(6, -1, -3.0), (7, 1, 1.0), (8, 1, 5.0)]
+    assert list(count_trips((0,), iter([later]), kept)) == []
