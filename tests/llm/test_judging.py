@@ -2,7 +2,7 @@
 
 import random
 
-from tablelearn.llm.pairwise_quality import QualityModel, fit_quality, text_features, with_quality
+from tablelearn.llm.pairwise_quality import QualityModel, fit_quality, preferences, text_features, with_quality
 from tablelearn.llm.url_rules import judge_urls
 
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block"}
@@ -37,6 +37,14 @@ def test_odd_texts_get_a_score_and_one_kind_of_label_passes_all(spark):
     assert all(r["score"] >= 0.3 for r in rows)
 
 
+def test_every_labelled_document_is_in_a_preference(spark):
+    rated = spark.createDataFrame([(i, int(i % 20 != 0), [float(i)]) for i in range(2000)], "doc_id long, quality int, features array<double>")
+    for groups in (1, 4):
+        pairs = preferences(rated, 0, groups).collect()
+        assert {r["doc_id"] for r in pairs} == set(range(0, 2000, 20))
+        assert {r["rival_id"] for r in pairs} == {i for i in range(2000) if i % 20}
+
+
 def test_curated_rules(spark):
     urls = {
         "http://a.com/x": ("a.com", "/x", "com/", "allow"),
