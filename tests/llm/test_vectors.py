@@ -78,3 +78,12 @@ def test_odd_vectors_take_no_part(spark, search):
     assert {q: [i for i, _ in r] for q, r in found(search(df, df, 3)).items()} == {0: [1], 1: [0]}
     assert search(df.where("false"), df, 3).count() == 0
     assert search(df, df.where("false"), 3).count() == 0
+
+
+@pytest.mark.parametrize("search", [nearest_by_product, top_products])
+def test_copies_of_queries_are_never_broadcast(spark, search):
+    df = spark.createDataFrame([(i, [float(i % 7), 1.0]) for i in range(100)], "vec_id long, embedding array<double>")
+    result = search(df, df.where("vec_id % 50 = 0"), 5)
+    assert len(result.collect()) == 10
+    final_plan = result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "SortMergeJoin" in final_plan and "BroadcastHashJoin" not in final_plan
