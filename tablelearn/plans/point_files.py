@@ -9,13 +9,13 @@ from ..operators.tables import empty_partitions, write_partitions
 from ..sources import points as PT
 from ..sources.tables import read_table, scratch_path
 
-# How the lines of each table are laid out.
+# How the lines of each table are laid out.  Parsed lines are kept, as good and bad ones are each read several times.
 PARSERS = {
-    "libsvm_points": PT.libsvm_entries,
-    "cluster_points": PT.libsvm_entries,
-    "term_counts": PT.libsvm_entries,
-    "dense_points": lambda lines: PT.parse_dense(lines, width=16),
-    "lpsa_points": lambda lines: PT.parse_dense(lines, width=8, comma_separated=True),
+    "libsvm_points": lambda lines: PT.libsvm_entries(lines, keep=True),
+    "cluster_points": lambda lines: PT.libsvm_entries(lines, keep=True),
+    "term_counts": lambda lines: PT.libsvm_entries(lines, keep=True),
+    "dense_points": lambda lines: PT.parse_dense(lines, width=16, keep=True),
+    "lpsa_points": lambda lines: PT.parse_dense(lines, width=8, comma_separated=True, keep=True),
 }
 
 

@@ -107,6 +107,14 @@ def test_mixtures_are_shares(spark, sf_small):
     assert text.text_topic_task(spark, sf_small).count() > 0
 
 
+def test_point_lines_are_parsed_once(spark):
+    lines = spark.createDataFrame([(1, "1 1:2"), (2, "x")], "line_id long, line string")
+    for parse in point_files.PARSERS.values():
+        parsed = parse(lines)
+        for part in (parsed.rows, parsed.quarantine):
+            assert "regexp_replace" not in part._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_loaded_point_files_keep_bad_lines(spark, sf_small, scratch):
     features, bad = f"{scratch}/features", f"{scratch}/bad"
     first = point_files.load_point_files(spark, sf_small, features, bad).collect()
