@@ -15,8 +15,8 @@ from tablelearn.sources.tables import read_table, scratch_path
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier passes."""
-    model = queries.quality_model(spark, folder, docs)
+    """Documents that the quality classifier, learned from all labels, passes."""
+    model = pairwise_quality.fit_quality(docs, read_table(spark, folder, "labels").select("doc_id", "quality"))
     scored = pairwise_quality.with_quality(docs, model, queries.PASSING_SCORE, "_score")
     return scored.where(scored["_score"] >= queries.PASSING_SCORE).select(docs.columns)
 

@@ -2,6 +2,7 @@
 
 import random
 
+import corpus_pipeline
 from tablelearn.llm.pairwise_quality import QualityModel, fit_quality, preferences, text_features, with_quality
 from tablelearn.llm.url_rules import judge_urls
 
@@ -45,6 +46,15 @@ def test_every_labelled_document_is_in_a_preference(spark):
         assert {r["rival_id"] for r in pairs} == {i for i in range(2000) if i % 20}
 
 
+def test_pipeline_learns_from_every_label(spark, tmp_path):
+    df = spark.createDataFrame(documents(), "doc_id long, text string, quality int, features string")
+    # All poor documents with a label are among those that an evaluation would hold out.
+    labels = df.where("quality = 1 OR crc32(cast(doc_id AS string)) % 5 = 0").select("doc_id", "quality")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    kept = {r["doc_id"] for r in corpus_pipeline.good_documents(spark, df.select("doc_id", "text"), str(tmp_path)).collect()}
+    assert sum(i % 5 == 0 for i in kept) < 40 and sum(i % 5 != 0 for i in kept) > 280
+
+
 def test_curated_rules(spark):
     urls = {
         "http://a.com/x": ("a.com", "/x", "com/", "allow"),
