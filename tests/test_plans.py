@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tablelearn.operators.dedup import latest_per_key
-from tablelearn.plans import points, runs, text, trips
+from tablelearn.plans import fares, points, runs, text, trips
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -64,3 +64,8 @@ def test_vocabulary_window_runs_on_capped_rows(spark, sf_small):
 def test_newest_versions_are_found_once(spark, sf_small):
     plan = trips.clean_trips(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "PushedFilters: [IsNotNull" in plan
+
+
+def test_fare_models_read_durations(spark, sf_small):
+    plan = fares.model_input(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "duration" in plan and "regexp_replace" not in plan
