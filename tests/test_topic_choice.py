@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LocalLDAModel
+from pyspark.ml.linalg import Vectors
 
 from tablelearn.operators.sampling import split_label
+from tablelearn.operators.topics import fit_lda
 from tablelearn.plans import points
 from tablelearn.plans.topic_choice import likeliest_mixtures, topic_count_choice
 
@@ -42,3 +45,21 @@ def test_the_best_number_of_topics_beats_a_single_one(spark, sf_mid, scratch):
     best = min(rows, key=lambda r: r["log_perplexity"])
     single = np.log((train.sum(axis=0) + 1e-9) / train.sum())[1::2]
     assert best["is_best"] and best["log_perplexity"] < -(test[:, 1::2] * single).sum() / test[:, 1::2].sum()
+
+
+def test_separate_topics_are_found(spark, scratch):
+    random = np.random.default_rng(5)
+    rows = []
+    for number in range(120):
+        group = number % 3
+        counts = np.bincount(random.integers(4 * group, 4 * group + 4, 30), minlength=12)
+        rows.append((Vectors.sparse(12, [(int(i), float(counts[i])) for i in np.flatnonzero(counts)]),))
+    documents = spark.createDataFrame([*rows, (Vectors.sparse(12, []),)], ["vec"])
+    # Passes add up whole documents, so ten are enough to tell groups without common terms apart.
+    fit = fit_lda(documents, 3, max_iter=10)
+    weights = fit.model.topicsMatrix().toArray().T
+    own = (weights / weights.sum(axis=1, keepdims=True)).reshape(3, 3, 4).sum(axis=2)
+    assert sorted(own.argmax(axis=1)) == [0, 1, 2] and (own.max(axis=1) > 0.95).all()
+    assert weights.sum() == pytest.approx(120 * 30 + 12, rel=1e-4)
+    fit.model.save(f"{scratch}/separate-topics")
+    assert np.allclose(LocalLDAModel.load(f"{scratch}/separate-topics").topicsMatrix().toArray().T, weights)
