@@ -30,12 +30,16 @@ from .dedup import latest_per_key
 from .key_index import add_to_index, indexed_keys
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, whose files are listed once; None where there is none."""
     try:
-        spark.read.parquet(path).schema
-        return True
+        return spark.read.parquet(path)
     except AnalysisException:
-        return False
+        return None
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return stored_table(spark, path) is not None
 
 
 @dataclass
@@ -123,14 +127,21 @@ def merge_latest(
     columns = list(columns)
     finish_merge(spark, path, partition)
     batch = latest_per_key(incoming.select(*columns), key, version, columns)
-    existing = spark.read.parquet(path).select(*columns) if table_exists(spark, path) else batch.limit(0)
-    winners = checkpointed(newer_rows(batch, stored_keys(existing, path, key, version, partition), key, version, partition))
+    existing = stored_table(spark, path)
+    if existing is None:
+        winners = batch.withColumn("_stored_part", F.lit(None).cast(batch.schema[partition].dataType))
+    else:
+        existing = existing.select(*columns)
+        winners = newer_rows(batch, stored_keys(existing, path, key, version, partition), key, version, partition)
+    winners = checkpointed(winners)
     touched = winners.select(F.explode(F.array(partition, "_stored_part")).alias("p")).where("p IS NOT NULL")
     days = [r["p"] for r in touched.distinct().collect()]
     if not days:
         return MergeResult(0, [])
-    affected = existing.where(F.col(partition).isin(days))
-    merged = latest_per_key(affected.unionByName(winners.select(*columns)), key, version, columns)
+    merged = winners.select(*columns)
+    if existing is not None:
+        affected = existing.where(F.col(partition).isin(days))
+        merged = latest_per_key(affected.unionByName(merged), key, version, columns)
     rows = scratch_path(spark, "merge")
     merged.write.parquet(rows)
     winners.select(key, version, partition).write.parquet(rows + "-new")

@@ -15,23 +15,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import trips as TR
 from ..operators.key_index import index_keys
-from ..operators.tables import MergeResult, merge_latest, table_exists, write_batch_partition
+from ..operators.tables import MergeResult, merge_latest, stored_table, table_exists, write_batch_partition
 from ..sources.csv import read_trip_csv
 
 TABLE_KEY = "trip_id"
 TABLE_VERSION = "ingest_ts"
 TABLE_PARTITION = "pickup_day"
-QUARANTINE_COLUMNS = ["trip_id", "ingest_ts", "pickup_date", "pickup_time", "dropoff_date", "dropoff_time", "reason"]
 
 
-def merge_trips(
-    spark: SparkSession, delivered: DataFrame, table_path: str, before_write: Callable[[list], None] | None = None
+def load_batch(
+    spark: SparkSession,
+    delivered: DataFrame,
+    table_path: str,
+    quarantine_path: str,
+    batch_label: str,
+    before_write: Callable[[list], None] | None = None,
 ) -> MergeResult:
-    """Merge the valid rows of a delivered batch into the typed trip table."""
-    rows = TR.typed_valid_rows(delivered)
-    return merge_latest(
-        spark, rows, table_path, TABLE_KEY, TABLE_VERSION, TABLE_PARTITION, TR.TYPED_COLUMNS, before_write
-    )
+    """Record a batch's rejected rows and merge its valid ones into the typed trip table.
+
+    Loading the same label again replaces its rejected rows.
+    """
+    checked = TR.checked_rows(delivered).persist()
+    try:
+        write_batch_partition(TR.rejected_rows(checked), quarantine_path, batch_label)
+        rows = TR.valid_rows(checked)
+        return merge_latest(
+            spark, rows, table_path, TABLE_KEY, TABLE_VERSION, TABLE_PARTITION, TR.TYPED_COLUMNS, before_write
+        )
+    finally:
+        checked.unpersist()
 
 
 def index_trips(spark: SparkSession, table_path: str) -> None:
@@ -39,19 +51,15 @@ def index_trips(spark: SparkSession, table_path: str) -> None:
     index_keys(spark, table_path, TABLE_KEY, TABLE_VERSION, TABLE_PARTITION)
 
 
-def quarantine_batch(delivered: DataFrame, quarantine_path: str, batch_label: str) -> None:
-    """Record a batch's rejected rows; rewriting the same label replaces them."""
-    write_batch_partition(TR.quarantine_rows(delivered), quarantine_path, batch_label)
-
-
 def read_trip_table(spark: SparkSession, table_path: str) -> DataFrame:
-    if not table_exists(spark, table_path):
+    stored = stored_table(spark, table_path)
+    if stored is None:
         return spark.createDataFrame(
             [],
             "trip_id long, pickup_ts timestamp_ntz, dropoff_ts timestamp_ntz, pickup_day date, "
             "distance double, fare double, tip double, ingest_ts timestamp",
         )
-    return spark.read.parquet(table_path).select(*TR.TYPED_COLUMNS)
+    return stored.select(*TR.TYPED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
@@ -61,13 +69,11 @@ def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
             "trip_id long, ingest_ts timestamp, pickup_date string, pickup_time string, "
             "dropoff_date string, dropoff_time string, reason string",
         )
-    return spark.read.parquet(quarantine_path).select(*QUARANTINE_COLUMNS)
+    return spark.read.parquet(quarantine_path).select(*TR.QUARANTINE_COLUMNS)
 
 
 def ingest_trip_files(
     spark: SparkSession, csv_path: str, table_path: str, quarantine_path: str, batch_label: str
 ) -> MergeResult:
     """Read delivered CSV files, quarantine invalid rows, and merge valid ones."""
-    delivered = read_trip_csv(spark, csv_path)
-    quarantine_batch(delivered, quarantine_path, batch_label)
-    return merge_trips(spark, delivered, table_path)
+    return load_batch(spark, read_trip_csv(spark, csv_path), table_path, quarantine_path, batch_label)

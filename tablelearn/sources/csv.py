@@ -8,8 +8,9 @@ NULL; ``NaN`` reads as NaN.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 TRIP_CSV_SCHEMA = (
     "trip_id long, pickup_date string, pickup_time string, dropoff_date string, dropoff_time string, "
@@ -29,6 +30,10 @@ CSV_OPTIONS = {
 }
 
 
+# The usual text of ingest_ts.  A cast reads it several times as fast as parsing by layout.
+USUAL_TIMESTAMP = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{6}(Z|[+-]\d\d:\d\d)\z"
+
+
 def trip_csv_options(**overrides: str) -> dict[str, str]:
     opts = dict(CSV_OPTIONS)
     opts.update(overrides)
@@ -37,8 +42,22 @@ def trip_csv_options(**overrides: str) -> dict[str, str]:
 
 def read_trip_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Typed trip rows from every CSV file under ``path`` (a folder or glob)."""
-    raw = spark.read.schema(TRIP_CSV_SCHEMA).options(**trip_csv_options(**options)).csv(path)
-    return normalize_text(raw)
+    return delivered_rows(spark.read, path, **options)
+
+
+def delivered_rows(reader: DataFrameReader | DataStreamReader, path: str, **options: str) -> DataFrame:
+    """Typed trip rows of the CSV files under ``path``, read at once or as a stream."""
+    reader = reader.options(**trip_csv_options(**options))
+    if options:
+        return normalize_text(reader.schema(TRIP_CSV_SCHEMA).csv(path))
+    rows = reader.schema(TRIP_CSV_SCHEMA.replace("ingest_ts timestamp", "ingest_ts string")).csv(path)
+    return normalize_text(rows.withColumn("ingest_ts", ingest_moment("ingest_ts")))
+
+
+def ingest_moment(text: str) -> Column:
+    """The moment that a text in ``TIMESTAMP_FORMAT`` names; NULL for any other text."""
+    usual = F.when(F.col(text).rlike(USUAL_TIMESTAMP), F.col(text).try_cast("timestamp"))
+    return F.coalesce(usual, F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT)))
 
 
 def normalize_text(df: DataFrame) -> DataFrame:

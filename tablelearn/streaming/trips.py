@@ -22,22 +22,24 @@ nothing left to merge and could not tell which windows are still due.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.tables import empty_partitions, table_exists, write_partitions
-from ..plans.ingest import merge_trips, quarantine_batch, read_trip_table
-from ..sources.csv import TRIP_CSV_SCHEMA, normalize_text, trip_csv_options
+from ..plans.ingest import load_batch, read_trip_table
+from ..sources.csv import delivered_rows
 
 WINDOW_PARTITION = "window_day"
 
 
 def trip_file_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(TRIP_CSV_SCHEMA).options(**trip_csv_options())
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return normalize_text(reader.csv(source_dir))
+    return delivered_rows(reader, source_dir)
 
 
 def hourly_windows(trips: DataFrame) -> DataFrame:
@@ -94,16 +96,12 @@ def start_trip_ingest(
     def process(batch: DataFrame, number: int) -> None:
         # Another stream, or this one with a new checkpoint, counts its batches from 0 again.
         batch_id = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}"
-        batch = batch.persist()
-        try:
-            quarantine_batch(batch, quarantine_path, batch_id)
-            if windows_path is None:
-                merge_trips(spark, batch, table_path)
-            else:
-                merge_trips(spark, batch, table_path, lambda days: note_days(spark, windows_path, batch_id, days))
-                refresh_windows(spark, table_path, windows_path, noted_days(spark, windows_path, batch_id))
-        finally:
-            batch.unpersist()
+        if windows_path is None:
+            load_batch(spark, batch, table_path, quarantine_path, batch_id)
+        else:
+            due = partial(note_days, spark, windows_path, batch_id)
+            load_batch(spark, batch, table_path, quarantine_path, batch_id, due)
+            refresh_windows(spark, table_path, windows_path, noted_days(spark, windows_path, batch_id))
 
     writer = (
         trip_file_stream(spark, source_dir, max_files_per_trigger)

@@ -171,6 +171,34 @@ def test_windows_survive_a_stop_after_the_merge(spark, scratch, monkeypatch):
     assert [r["trip_count"] for r in stream.read_windows(spark, paths[4]).collect()] == [1]
 
 
+def test_a_load_parses_its_rows_once(spark, scratch, monkeypatch):
+    from tablelearn.plans import ingest
+    from tablelearn.sources.csv import TRIP_CSV_SCHEMA, write_trip_csv
+
+    plans = []
+    monkeypatch.setattr(ingest, "write_batch_partition", lambda df, *rest: plans.append(df._jdf.queryExecution().executedPlan().toString()))
+    monkeypatch.setattr(ingest, "merge_latest", lambda spark_, df, *rest: plans.append(df._jdf.queryExecution().executedPlan().toString()))
+    path = os.path.join(scratch, "parsed-once")
+    write_trip_csv(spark.createDataFrame([], TRIP_CSV_SCHEMA), path)
+    ingest.ingest_trip_files(spark, path, f"{path}-table", f"{path}-bad", "first")
+    assert ["InMemoryTableScan" in plan for plan in plans] == [True, True]
+
+
+def test_ingest_moments_have_the_layout_of_the_files(spark, scratch):
+    from tablelearn.sources.csv import read_trip_csv
+
+    # Made-up texts: the first three have the layout, the others do not.
+    texts = ["2017-01-05T09:00:00.123456Z", "2017-01-05T11:00:00.123456+02:00", "2017-01-05T09:00:00.12Z", "2017-01-05", "2017-02-30T09:00:00.000000Z", "soon", ""]
+    path = os.path.join(scratch, "moments.csv")
+    with open(path, "w") as file:
+        file.write("trip_id,pickup_date,pickup_time,dropoff_date,dropoff_time,distance,fare,tip,ingest_ts\n")
+        file.writelines(f"{i},1/5/2017,9:05,1/5/2017,9:15,1.5,2.5,0.5,{text}\n" for i, text in enumerate(texts))
+    rows = read_trip_csv(spark, path).orderBy("trip_id").select(F.unix_micros("ingest_ts").alias("micros"), "distance").collect()
+    first = 1483606800123456
+    assert [r["micros"] for r in rows] == [first, first, first - 3456, None, None, None, None]
+    assert {r["distance"] for r in rows} == {1.5}
+
+
 def test_stream_restart_neither_loses_nor_doubles(spark, scratch):
     from tablelearn.plans import ingest
     from tablelearn.sources.csv import write_trip_csv
