@@ -75,6 +75,13 @@ def test_valid_rows_read_each_text_only_a_few_times(spark):
     assert 2 <= plan.count("regexp_replace") <= 4
 
 
+def test_known_durations_read_each_text_once(spark):
+    df = spark.createDataFrame([(1, "1/1/2017", "9:05", "1/1/2017", "9:20"), (2, "1/1/2017", "9:05", None, "9:20")], "trip_id long, pickup_date string, pickup_time string, dropoff_date string, dropoff_time string")
+    known = TR.known_durations(TR.with_duration(df)).select("trip_id", "duration")
+    assert [tuple(r) for r in known.collect()] == [(1, 15.0)]
+    assert known._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 2
+
+
 def test_iso_weekday(spark):
     df = spark.createDataFrame([(dt.date(2017, 1, 2),), (dt.date(2017, 1, 8),)], "d date")
     assert [r[0] for r in df.select(tt.iso_weekday("d")).collect()] == [1, 7]
