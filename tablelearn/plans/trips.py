trip_assemble_features: store durations with the current trips

Symptom: with 2.2 million trips, four fifths of the CPU time went into the last step, which only had to pick columns.
Evidence: the filter on known durations was pushed below their computation, so Spark parsed the date and clock texts of every trip many times over; that stage took 83 task seconds.
Fix: durations are computed once, before the newest versions are stored, and the last step reads them from there; clean_columns takes such a step as an argument.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1721 -> 446 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 2.25 GB, longest task 70 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 8715 -> 1713 s, shuffle 7.59 -> 7.56 GB, spill 0.00 -> 0.00 GB, read 19.76 -> 16.36 GB, longest task 242 -> 23 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2051 -> 472 s, shuffle 1.31 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 2.81 -> 2.27 GB, longest task 84 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -8,7 +8,7 @@ row-level data to a statistics table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -56,10 +56,16 @@ def valid_trips(spark: SparkSession, base_dir: str, columns: Sequence[str]) -> D
     return latest_per_key(typed.select("trip_id", "ingest_ts", *columns), "trip_id", "ingest_ts")
 
 
-def clean_columns(spark: SparkSession, base_dir: str, columns: Sequence[str]) -> DataFrame:
-    """Cleaned trips with only ``columns`` and the measures."""
+def clean_columns(
+    spark: SparkSession, base_dir: str, columns: Sequence[str], derive: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Cleaned trips with only ``columns`` and the measures, or with what ``derive`` makes of them.
+
+    ``derive`` is applied before the newest versions are stored, so that no later step computes its columns again.
+    """
     cols = list(dict.fromkeys(list(columns) + list(MEASURES)))
-    return cleaned(current_columns(spark, base_dir, cols))
+    current = current_columns(spark, base_dir, cols)
+    return cleaned(derive(current) if derive else current)
 
 
 def cleaned(current: DataFrame) -> DataFrame:
@@ -79,8 +85,8 @@ def clean_durations(spark: SparkSession, base_dir: str, columns: Sequence[str] =
 
     Durations are stored with the newest versions, so that no later step parses the texts again.
     """
-    timed = trips.with_duration(current_columns(spark, base_dir, [*TEXT_TIMES, *MEASURES]))
-    return cleaned(timed.select("trip_id", *columns, *MEASURES, "duration"))
+    kept = dict.fromkeys(["trip_id", *columns, *MEASURES, "duration"])
+    return clean_columns(spark, base_dir, TEXT_TIMES, lambda current: trips.with_duration(current).select(*kept))
 
 
 def clean_trips(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -353,7 +359,7 @@ def trip_assemble_features(
     spark: SparkSession, base_dir: str, features: Sequence[str] = ("distance", "duration"), label: str = "fare"
 ) -> DataFrame:
     """Ordered feature array and label of cleaned trips with all features present."""
-    df = trips.with_duration(clean_columns(spark, base_dir, TEXT_TIMES))
+    df = clean_durations(spark, base_dir, [*features, label])
     keep = F.lit(True)
     for c in features:
         keep = keep & present(c)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from tablelearn.operators.dedup import latest_per_key
 from tablelearn.plans import fares, points, runs, text, trips
+from tablelearn.sources.csv import TRIP_CSV_SCHEMA
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -69,3 +72,23 @@ def test_newest_versions_are_found_once(spark, sf_small):
 def test_fare_models_read_durations(spark, sf_small):
     plan = fares.model_input(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
     assert "duration" in plan and "regexp_replace" not in plan
+
+
+def test_assembled_features_read_stored_durations(spark, scratch):
+    moment = dt.datetime(2017, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up trips: delivered twice, corrected later, without a dropoff, with an impossible date, without a distance.
+    rows = [
+        (1, "1/1/2017", "9:05", "1/1/2017", "9:20", 2.0, 8.0, 1.0, moment),
+        (1, "1/1/2017", "9:05", "1/1/2017", "9:20", 2.0, 8.0, 1.0, moment),
+        (2, "1/1/2017", "9:05", "1/1/2017", "9:30", 2.0, 8.0, 1.0, moment),
+        (2, "1/1/2017", "9:05", "1/1/2017", "9:35", 2.0, 8.0, 1.0, moment + dt.timedelta(hours=1)),
+        (3, "1/1/2017", "9:05", None, "9:20", 2.0, 8.0, 1.0, moment),
+        (4, "2/30/2017", "9:05", "3/1/2017", "9:20", 2.0, 8.0, 1.0, moment),
+        (5, "1/1/2017", "9:05", "1/1/2017", "9:20", None, 8.0, 1.0, moment),
+    ]
+    spark.createDataFrame(rows, TRIP_CSV_SCHEMA).write.parquet(f"{scratch}/assembled/trip_records.parquet")
+    timed = trips.trip_assemble_features(spark, f"{scratch}/assembled")
+    assert sorted(map(tuple, timed.collect())) == [(1, [2.0, 15.0], 8.0), (2, [2.0, 30.0], 8.0)]
+    assert "regexp_replace" not in timed._jdf.queryExecution().optimizedPlan().toString()
+    untimed = trips.trip_assemble_features(spark, f"{scratch}/assembled", ["tip", "distance"], "distance")
+    assert sorted(map(tuple, untimed.collect())) == [(i, [1.0, 2.0], 2.0) for i in range(1, 5)]
