fare_models_in_force: store durations with the current trips

Symptom: most of the CPU time of pricing 2.2 million trips went into the step that keeps the cleaned trips for the fits.
Evidence: the filter on known durations made Spark parse the date and clock texts of every trip many times over; that stage took 55 task seconds.
Fix: the trips come with durations that were computed once, before the newest versions were stored.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1673 -> 710 s, shuffle 1.66 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 2.28 GB, longest task 61 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 7799 -> 2638 s, shuffle 9.98 -> 7.56 GB, spill 0.70 -> 0.00 GB, read 19.76 -> 16.55 GB, longest task 237 -> 27 s, peak JVM execution memory of a task 772 -> 604 MB; with hot keys, at 1 GB of input CPU 1608 -> 709 s, shuffle 1.72 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 2.81 -> 2.30 GB, longest task 53 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timetext import parse_date_text
-from ..operators import trips
 from ..operators.linear import determines_weights, fit_from_moments, grouped_moments
 from ..sources.tables import checkpointed, scratch_path
 from .fares import M2_FEATURES
-from .trips import TEXT_TIMES, clean_columns
+from .trips import clean_durations
 
 MONTH_TRIPS = 30
 VERSION_SCHEMA = "model_month date, in_force_from date, train_rows long, intercept double, w_distance double, w_duration double"
@@ -54,7 +53,7 @@ def price_in_force(priced: DataFrame, versions: DataFrame) -> DataFrame:
 def fare_models_in_force(spark: SparkSession, base_dir: str, versions_path: str | None = None) -> DataFrame:
     """Fit and keep a model for every month, and price each cleaned trip with the one in force."""
     month = F.trunc(parse_date_text("pickup_date"), "month").alias("month")
-    cleaned = trips.with_duration(clean_columns(spark, base_dir, TEXT_TIMES)).where(F.col("duration").isNotNull())
+    cleaned = clean_durations(spark, base_dir, ["pickup_date"]).where(F.col("duration").isNotNull())
     priced = checkpointed(cleaned.select("trip_id", month, "distance", "duration", "fare"))
     path = versions_path or scratch_path(spark, "fare-versions")
     fit_monthly_models(priced).coalesce(1).write.parquet(path)

@@ -66,6 +66,13 @@ def test_months_that_determine_no_weights_have_no_model(spark):
     assert {(r["model_month"], r["prediction"] and round(r["prediction"], 6)) for r in got} == {(None, None), (dt.date(2016, 12, 1), 7.0)}
 
 
+def test_monthly_models_read_stored_durations(spark, sf_small, monkeypatch):
+    plans, keep = [], fare_versions.checkpointed
+    monkeypatch.setattr(fare_versions, "checkpointed", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or keep(df))
+    rows = fare_versions.fare_models_in_force(spark, sf_small).collect()
+    assert rows and plans[0].count("regexp_replace") == 1  # the month
+
+
 def huber_gradient(x, error, limit):
     return np.abs(np.clip(error, -limit, limit) @ np.column_stack([np.ones(len(x)), x]) / len(x))
 
