fare_models_in_force: send the monthly models to the trips

Symptom: the last step shuffled and sorted all cleaned trips by month only to look up one of a few dozen models.
Evidence: a sort-merge join on the month wrote 41 MB of shuffle for 2 million trips, and a month's trips all met in one task.
Fix: the table with one model per month is broadcast, and the trips stay where they are. It grows with the months covered, not with the trips.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1673 -> 710 s, shuffle 1.66 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 2.28 GB, longest task 61 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 7799 -> 2638 s, shuffle 9.98 -> 7.56 GB, spill 0.70 -> 0.00 GB, read 19.76 -> 16.55 GB, longest task 237 -> 27 s, peak JVM execution memory of a task 772 -> 604 MB; with hot keys, at 1 GB of input CPU 1608 -> 709 s, shuffle 1.72 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 2.81 -> 2.30 GB, longest task 53 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -40,14 +40,15 @@ def price_in_force(priced: DataFrame, versions: DataFrame) -> DataFrame:
     """Each trip's fare beside the prediction of the model in force in its ``month``.
 
     The model of each month is looked up once among the versions.  Trips then find
-    theirs by the month, so that no task has to hold the trips of a range of time.
+    theirs by the month.  There are few months however many trips, so every task gets
+    them all, and no task has to hold the trips of a range of time.
     """
     months = priced.select("month").distinct()
     latest = months.join(versions, F.col("in_force_from") <= F.col("month")).groupBy("month").agg(
         F.max(F.struct("model_month", "intercept", "w_distance", "w_duration")).alias("model")
     )
     prediction = F.col("model.intercept") + F.col("model.w_distance") * F.col("distance") + F.col("model.w_duration") * F.col("duration")
-    return priced.join(latest, "month", "left").select("trip_id", "fare", "model.model_month", prediction.alias("prediction"))
+    return priced.join(F.broadcast(latest), "month", "left").select("trip_id", "fare", "model.model_month", prediction.alias("prediction"))
 
 
 def fare_models_in_force(spark: SparkSession, base_dir: str, versions_path: str | None = None) -> DataFrame:

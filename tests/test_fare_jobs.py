@@ -73,6 +73,21 @@ def test_monthly_models_read_stored_durations(spark, sf_small, monkeypatch):
     assert rows and plans[0].count("regexp_replace") == 1  # the month
 
 
+def test_trips_stay_in_place_to_be_priced(spark):
+    schema = "trip_id long, month date, distance double, duration double, fare double"
+    priced = spark.createDataFrame([(1, dt.date(2017, 2, 1), 2.0, 3.0, 9.0), (1, dt.date(2017, 2, 1), 2.0, 3.0, 9.0), (2, None, 2.0, 3.0, 9.0)], schema)
+    versions = spark.createDataFrame([(dt.date(2016, 12, 1), dt.date(2017, 1, 1), 40, 3.0, 2.0, 1.0)], fare_versions.VERSION_SCHEMA)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = fare_versions.price_in_force(priced, versions)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        rows = sorted(map(tuple, found.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert rows == [(1, 9.0, dt.date(2016, 12, 1), 10.0)] * 2 + [(2, 9.0, None, None)]
+
+
 def huber_gradient(x, error, limit):
     return np.abs(np.clip(error, -limit, limit) @ np.column_stack([np.ones(len(x)), x]) / len(x))
 
