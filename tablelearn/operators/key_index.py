@@ -27,6 +27,10 @@ def _spec(spark: SparkSession, path: str):
         return None
 
 
+def is_indexed(spark: SparkSession, path: str) -> bool:
+    return _spec(spark, path) is not None
+
+
 def _index_table(spark: SparkSession, path: str, spec) -> str:
     """The catalog name of the index, which a new session does not know yet."""
     name = "keys_" + hashlib.md5(path.rstrip("/").encode()).hexdigest()

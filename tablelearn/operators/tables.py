@@ -18,7 +18,7 @@ which rows of a batch are new; only the partitions to rewrite are.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,7 @@ from pyspark.sql.utils import AnalysisException
 
 from ..sources.tables import checkpointed, scratch_path
 from .dedup import latest_per_key
-from .key_index import add_to_index, indexed_keys
+from .key_index import add_to_index, indexed_keys, is_indexed
 
 
 def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
@@ -55,17 +55,20 @@ class MergeResult:
 ROWS_PER_FILE = 1_000_000
 
 
-def write_partitions(df: DataFrame, path: str, partition: str, sized: bool = False) -> None:
+def write_partitions(df: DataFrame, path: str, partition: str, sized: bool = False) -> list | None:
     """Replace exactly the partitions present in ``df``; others stay untouched.
 
     With ``sized``, rows are first shuffled by (partition value, salt), where
     each value gets as many salts as it needs files of about
     ``ROWS_PER_FILE`` rows.  The salt counts come from one small aggregate
     (a row per partition value), so a value holding a third of all rows is
-    still written by many tasks, and a small value by one.
+    still written by many tasks, and a small value by one.  The values are
+    returned, as they are known then.
     """
+    values = None
     if sized:
         counts = df.groupBy(partition).agg(F.count("*").alias("n")).collect()
+        values = [r[partition] for r in counts]
         salts = {r[partition]: -(-r["n"] // ROWS_PER_FILE) for r in counts if r["n"] > ROWS_PER_FILE}
         salt = F.lit(0)
         if salts:
@@ -80,13 +83,20 @@ def write_partitions(df: DataFrame, path: str, partition: str, sized: bool = Fal
         .partitionBy(partition)
         .parquet(path)
     )
+    return values
 
 
-def empty_partitions(written: DataFrame, path: str, partition: str, values: list) -> None:
-    """Replace those of the partitions ``values`` that ``written`` has no rows for by empty ones."""
-    filled = {r[0] for r in written.select(partition).distinct().collect()}
+def empty_partitions(
+    written: DataFrame, path: str, partition: str, values: list, filled: Collection | None = None
+) -> None:
+    """Replace those of the partitions ``values`` that ``written`` has no rows for by empty ones.
+
+    ``filled`` are the partitions it has rows for; they are looked up where the caller does not know them.
+    """
+    if filled is None:
+        filled = [r[0] for r in written.select(partition).distinct().collect()]
     nothing = written.drop(partition).limit(0)
-    for value in set(values) - filled - {None}:
+    for value in set(values) - set(filled) - {None}:
         nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition}={value}")
 
 
@@ -103,9 +113,11 @@ def finish_merge(spark: SparkSession, path: str, partition: str) -> None:
     if not due:
         return
     merged = spark.read.parquet(due[0]["rows"])
-    write_partitions(merged, path, partition, sized=True)
-    empty_partitions(merged, path, partition, [r["value"] for r in due])
-    add_to_index(spark, path, spark.read.parquet(due[0]["rows"] + "-new"))
+    filled = write_partitions(merged, path, partition, sized=True)
+    empty_partitions(merged, path, partition, [r["value"] for r in due], filled)
+    new = stored_table(spark, due[0]["rows"] + "-new")
+    # An index that was made after the merge had stopped gets all of its rows.
+    add_to_index(spark, path, merged if new is None else new)
     note_merge(spark, path, "", merged.schema[partition].dataType.simpleString(), [])
 
 
@@ -134,8 +146,10 @@ def merge_latest(
         existing = existing.select(*columns)
         winners = newer_rows(batch, stored_keys(existing, path, key, version, partition), key, version, partition)
     winners = checkpointed(winners)
-    touched = winners.select(F.explode(F.array(partition, "_stored_part")).alias("p")).where("p IS NOT NULL")
-    days = [r["p"] for r in touched.distinct().collect()]
+    # Every row enters its partition and leaves the one it was stored in.
+    moves = winners.select(F.posexplode(F.array(partition, "_stored_part")).alias("leaves", "p"))
+    touched = moves.groupBy("p").agg(F.count_if(F.col("leaves") == 0).alias("entering")).collect()
+    days = [r["p"] for r in touched if r["p"] is not None]
     if not days:
         return MergeResult(0, [])
     merged = winners.select(*columns)
@@ -144,12 +158,13 @@ def merge_latest(
         merged = latest_per_key(affected.unionByName(merged), key, version, columns)
     rows = scratch_path(spark, "merge")
     merged.write.parquet(rows)
-    winners.select(key, version, partition).write.parquet(rows + "-new")
+    if is_indexed(spark, path):
+        winners.select(key, version, partition).write.parquet(rows + "-new")
     if before_write:
         before_write(days)
     note_merge(spark, path, rows, merged.schema[partition].dataType.simpleString(), days)
     finish_merge(spark, path, partition)
-    return MergeResult(winners.count(), days)
+    return MergeResult(sum(r["entering"] for r in touched), days)
 
 
 def stored_keys(existing: DataFrame, path: str, key: str, version: str, partition: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablelearn.operators import tables
 from tablelearn.operators.key_index import index_keys
@@ -66,6 +67,44 @@ def test_a_stopped_merge_is_finished_with_its_index(spark, scratch, monkeypatch,
     assert sorted(stored(spark, path)) == sorted(newest((() if first else tuple(old)) + tuple(new) + tuple(later)))
 
 
+def test_an_index_made_after_a_stopped_merge_is_complete(spark, scratch, monkeypatch):
+    path, (old, new, later, _) = f"{scratch}/indexed-late", batches(4)
+    merge(spark, path, old)
+
+    def stop(*args, **kwargs):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "write_partitions", stop)
+        with pytest.raises(OSError):
+            merge(spark, path, new)
+    index_keys(spark, path, "id", "version", "day")
+    merge(spark, path, later)
+    seen = [*old, *new, *later]
+    assert sorted(stored(spark, path)) == sorted(newest(seen))
+    assert merge(spark, path, seen).written_rows == 0
+
+
+def test_new_keys_are_kept_for_an_index_only(spark, scratch, monkeypatch):
+    path, (first, second, third, _) = f"{scratch}/kept-keys", batches(5)
+    kept, place = [], tables.scratch_path
+    monkeypatch.setattr(tables, "scratch_path", lambda *args: kept.append(place(*args)) or kept[-1])
+    written = [merge(spark, path, rows).written_rows for rows in (first, second)]
+    index_keys(spark, path, "id", "version", "day")
+    written.append(merge(spark, path, third).written_rows)
+    assert [tables.table_exists(spark, f"{rows}-new") for rows in kept] == [False, False, True]
+    best = [newest(first), newest(first + second), newest(first + second + third)]
+    assert written == [len(best[0]), len(best[1] - best[0]), len(best[2] - best[1])]
+
+
+def test_known_partitions_are_not_looked_up(spark, scratch):
+    path = f"{scratch}/emptied"
+    spark.createDataFrame([(1, "a"), (2, "b")], "id long, day string").write.partitionBy("day").parquet(path)
+    unread = spark.range(1).select("id", F.raise_error(F.lit("read again")).cast("string").alias("day"))
+    tables.empty_partitions(unread, path, "day", ["a", "b", None], ["b"])
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(2, "b")]
+
+
 def test_only_the_batch_is_shuffled(spark, scratch):
     path = f"{scratch}/planned"
     merge(spark, path, batches(3)[0])
