@@ -6,6 +6,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablelearn.operators.quantiles import approx_quantiles, exact_quantiles, target_position
 
@@ -79,3 +80,13 @@ def test_quantiles_with_a_value_in_a_third_of_the_rows(spark):
     got = exact_quantiles(df, ["v"], probabilities, accuracy=20)
     ordered = sorted(values)
     assert [got["v", p] for p in probabilities] == [ordered[max(1, math.ceil(round(p * 12000, 6))) - 1] for p in probabilities]
+
+
+def test_quantiles_of_a_column_share_its_approximation(spark, monkeypatch):
+    df = spark.createDataFrame([(float(i % 7), None if i % 3 else float(i)) for i in range(500)], "a double, b double")
+    asked, approximate = [], F.percentile_approx
+    monkeypatch.setattr(F, "percentile_approx", lambda v, shares, accuracy: asked.append(len(shares)) or approximate(v, shares, accuracy))
+    got = exact_quantiles(df, ["a", "b"], [0.25, 0.5, 0.75])
+    assert asked[:2] == [6, 6]
+    assert [got["a", p] for p in (0.25, 0.5, 0.75)] == [1.0, 3.0, 5.0]
+    assert [got["b", p] for p in (0.25, 0.5, 0.75)] == [123.0, 249.0, 375.0]
